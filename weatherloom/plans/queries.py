@@ -8,12 +8,15 @@ published table gets.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import upsert_latest, with_position, keep_last
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
-from weatherloom.operators.medians import approx_grouped_medians
+from weatherloom.operators import profiles
+from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
 from weatherloom.plans import star as star_plan
 from weatherloom.plans.history import merge_archive_history as fold_archive
 from weatherloom.plans.history import merge_current_history as fold_current
@@ -146,3 +149,81 @@ def latest_current_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("_pos.run_date").alias("run_date"),
         F.col("_pos.ingested_at").alias("ingested_at"),
     )
+
+
+# Profiles of the three histories, as the exploration notebook reads them.
+
+PLOTTED = ["temperature_2m_min", "temperature_2m_max", "rain_sum"]
+# The notebook asks for ``rain`` in the archive, which only has ``rain_sum``.
+ASKED_FOR = ["temperature_2m_min", "temperature_2m_max", "rain"]
+
+
+def _positioned_histories(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {
+        "archive": fold_archive(read_raw(spark, tables_dir, "archive")),
+        "forecast": fold_forecast(read_raw(spark, tables_dir, "forecast")),
+        "current": fold_current(read_raw(spark, tables_dir, "current")),
+    }
+
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of the three merged histories."""
+    hist = _positioned_histories(spark, tables_dir)
+    return profiles.table_shape(
+        {name: (df.select(*DATASETS[name].columns), len(DATASETS[name].columns)) for name, df in hist.items()}
+    )
+
+
+def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First five forecast history rows in history (file) order."""
+    history = fold_forecast(read_raw(spark, tables_dir, "forecast"))
+    return profiles.preview_rows(history, FORECAST.columns)
+
+
+def describe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max of every numeric history column."""
+    hist = _positioned_histories(spark, tables_dir)
+    parts = [profiles.describe_columns(df, name, DATASETS[name].numeric) for name, df in hist.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def approx_describe_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact counts and approximate quartiles (1% rank error) of every numeric history column."""
+    hist = _positioned_histories(spark, tables_dir)
+    parts = [
+        profiles.describe_columns(df, name, DATASETS[name].numeric, approx=APPROX_ACCURACY)
+        for name, df in hist.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def first_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first three archive cities by first appearance in history order."""
+    history = fold_archive(read_raw(spark, tables_dir, "archive"))
+    return profiles.first_distinct_keys(history, "city", 3)
+
+
+def _archive_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history = fold_archive(read_raw(spark, tables_dir, "archive")).select(*ARCHIVE.columns)
+    return profiles.measure_long(history, "city", PLOTTED)
+
+
+def measure_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-missing archive values of the plotted measures, for every city."""
+    return _archive_long(spark, tables_dir)
+
+
+def measure_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per archive city and plotted measure: data, no_data, or absent column."""
+    history = fold_archive(read_raw(spark, tables_dir, "archive")).select(*ARCHIVE.columns)
+    return profiles.measure_availability(history, "city", ASKED_FOR)
+
+
+def grouped_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Automatic equal-width histograms of the plotted measures per archive city."""
+    return profiles.grouped_histogram(_archive_long(spark, tables_dir), ["city", "measure"])
+
+
+def grouped_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaussian density curves (200 points) of the plotted measures per archive city."""
+    return profiles.grouped_kde(_archive_long(spark, tables_dir), ["city", "measure"])
