@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import upsert_latest, with_position, keep_last
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
-from weatherloom.operators import profiles
+from weatherloom.operators import payloads, profiles
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
 from weatherloom.plans import star as star_plan
 from weatherloom.plans.history import merge_archive_history as fold_archive
@@ -227,3 +227,37 @@ def grouped_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grouped_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaussian density curves (200 points) of the plotted measures per archive city."""
     return profiles.grouped_kde(_archive_long(spark, tables_dir), ["city", "measure"])
+
+
+# API responses: classification and flattening.
+
+CALLS = ("geocode", "archive", "forecast")
+
+
+def _responses(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {c: read_table(spark, tables_dir, f"{c}_responses") for c in CALLS}
+
+
+def extract_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify every API response as usable or by error class."""
+    return payloads.extract_status(_responses(spark, tables_dir))
+
+
+def geocode_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of the first match of each usable geocoding response."""
+    return payloads.geocode_first_match(read_table(spark, tables_dir, "geocode_responses"))
+
+
+def unnest_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per day of each usable daily-archive response."""
+    return payloads.unnest_archive(read_table(spark, tables_dir, "archive_responses"))
+
+
+def unnest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per hour of each usable forecast response."""
+    return payloads.unnest_forecast(read_table(spark, tables_dir, "forecast_responses"))
+
+
+def flatten_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current-conditions row per usable forecast response."""
+    return payloads.flatten_current(read_table(spark, tables_dir, "forecast_responses"))
