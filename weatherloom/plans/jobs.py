@@ -6,13 +6,20 @@ a new version; nothing is overwritten in place.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
 
 from weatherloom.operators.dedup import history_schema, merge_history
-from weatherloom.plans.star import build_star
+from weatherloom.operators.dimension import extend_dimension, new_dimension_members
+from weatherloom.plans.star import star_tables
 from weatherloom.schemas import DATASETS, DIM_SCHEMA, Dataset
 from weatherloom.sources.versioned import TableStore
 
+T = TypeVar("T")
+
 HISTORY_TABLES = {"archive": "archive_history", "forecast": "forecast_history", "current": "current_history"}
 
 
@@ -40,15 +47,19 @@ def merge_into_store(store: TableStore, dataset: str, batch: DataFrame, version:
     return store.read(HISTORY_TABLES[dataset], published, schema=history_schema(ds))
 
 
-def load_dimension(store: TableStore, seed: DataFrame | None = None) -> DataFrame:
-    """The saved dimension, else ``seed`` (the initial dimension), else an empty one."""
-    if store.exists("dim_ville"):
-        return store.read("dim_ville", schema=DIM_SCHEMA)
+def load_dimension(store: TableStore, seed: DataFrame | None = None, below: int | None = None) -> DataFrame:
+    """The saved dimension (latest version, or latest below ``below``), else ``seed``, else empty."""
+    version = store.latest_version("dim_ville", below=below)
+    if version is not None:
+        return store.read("dim_ville", version, schema=DIM_SCHEMA)
     if seed is not None:
         return seed.select("city_id", "city")
     return store.spark.createDataFrame([], DIM_SCHEMA)
 
 
+STAR_FACTS = ("archive_fact_weather", "forecast_fact_weather", "current_fact_weather", "tourism_fact")
+
+
 def build_and_publish_star(
     store: TableStore,
     archive: DataFrame,
@@ -57,16 +68,30 @@ def build_and_publish_star(
     seed_dim: DataFrame | None = None,
     version: int | None = None,
 ) -> dict[str, DataFrame]:
-    """Build the star schema from histories and the saved dimension, then publish it."""
-    dim = load_dimension(store, seed_dim)
-    star = build_star(archive, forecast, current, dim)
-    if not star.new_members.isEmpty():
-        store.publish(star.dim_ville, "dim_ville", version=version)
-        dim = store.read("dim_ville", schema=DIM_SCHEMA)
-        star = build_star(archive, forecast, current, dim)
-    out = {"dim_ville": star.dim_ville}
-    for name, table in star.tables().items():
-        if name != "dim_ville":
-            store.publish(table, name, version=version)
-            out[name] = store.read(name)
+    """Extend the saved dimension by archive cities, publish it, then publish facts and medians.
+
+    The dimension is written first and only when it gained members; facts
+    are joined against the written dimension, so every published id is
+    readable.  Returns the published tables.
+    """
+    dim = load_dimension(store, seed_dim, below=version)
+    added = new_dimension_members(archive.select("city"), dim)
+    if not added.isEmpty():
+        extended = extend_dimension(dim, archive.select("city"))
+        published = store.publish(extended, "dim_ville", version=version)
+        dim = store.read("dim_ville", published, schema=DIM_SCHEMA)
+    star = star_tables(archive, forecast, current, dim)
+    tables = star.tables()
+    written = parallel({name: (lambda n=name: store.publish(tables[n], n, version=version)) for name in STAR_FACTS})
+    out = {"dim_ville": dim}
+    out.update({name: store.read(name, v) for name, v in written.items()})
     return out
+
+
+def parallel(jobs: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from several driver threads so their stages share the cluster."""
+    if len(jobs) <= 1:
+        return {k: f() for k, f in jobs.items()}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {k: pool.submit(f) for k, f in jobs.items()}
+        return {k: fut.result() for k, fut in futures.items()}

@@ -8,22 +8,25 @@ published table gets.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import upsert_latest, with_position, keep_last
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
-from weatherloom.operators import payloads, profiles
+from weatherloom.operators import batches, payloads, profiles
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
+from weatherloom.plans import daily
 from weatherloom.plans import star as star_plan
 from weatherloom.plans.history import merge_archive_history as fold_archive
 from weatherloom.plans.history import merge_current_history as fold_current
 from weatherloom.plans.history import merge_forecast_history as fold_forecast
 from weatherloom.plans.jobs import build_and_publish_star, merge_into_store
 from weatherloom.schemas import ARCHIVE, CURRENT, DATASETS, FORECAST
-from weatherloom.session import run_folder
+from weatherloom.session import run_folder, work_root
+from weatherloom.sources import landing
 from weatherloom.sources.raw import read_raw, read_table
 from weatherloom.sources.versioned import TableStore
 
@@ -261,3 +264,95 @@ def unnest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flatten_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current-conditions row per usable forecast response."""
     return payloads.flatten_current(read_table(spark, tables_dir, "forecast_responses"))
+
+
+# Landing, batches, publishing and the daily job.
+
+def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: read_raw(spark, tables_dir, name) for name in ("archive", "forecast", "current")}
+
+
+def validate_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and rows landed per run date and dataset, and whether each is present."""
+    return batches.batch_report(_raw(spark, tables_dir))
+
+
+def latest_complete_date(raw: dict[str, DataFrame]) -> dt.date:
+    """The latest run date on which every dataset landed files."""
+    ready = batches.mergeable_dates(batches.batch_report(raw))
+    latest = ready.agg(F.max("run_date").alias("d")).collect()[0]["d"]
+    if latest is None:
+        raise batches.IncompleteBatch("no run date has files for every dataset")
+    return latest
+
+
+def run_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily job for the latest complete run date, from the state saved before it.
+
+    The saved state is the histories of every earlier landed row and the
+    stored dimension; the result is the published per-city-id median table.
+    """
+    raw = _raw(spark, tables_dir)
+    run_date = latest_complete_date(raw)
+    store = TableStore(spark, run_folder(spark, "run_daily"))
+    daily.seed_histories(store, raw, run_date)
+    seed = read_table(spark, tables_dir, "dim_ville")
+    return daily.run_daily(store, raw, run_date, seed)["tourism_fact"]
+
+
+def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every complete run date through the daily job; return the resulting dimension.
+
+    Incomplete dates are skipped whole and published as ``skipped_run_dates``.
+    """
+    raw = _raw(spark, tables_dir)
+    store = TableStore(spark, run_folder(spark, "backfill_history"))
+    dim, skipped = daily.backfill(store, raw, read_table(spark, tables_dir, "dim_ville"))
+    skipped_df = spark.createDataFrame([(d,) for d in skipped], "run_date date")
+    store.publish(skipped_df, "skipped_run_dates")
+    return dim
+
+
+def scan_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest run date's landed forecast rows, columns bound by name and typed as declared."""
+    path = f"{tables_dir.rstrip('/')}/raw_forecast.parquet"
+    latest = spark.read.parquet(path).agg(F.max("run_date").alias("d")).collect()[0]["d"]
+    return landing.scan_raw_batch(spark, path, "forecast", latest)
+
+
+def write_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every forecast extraction, in landing order, into the run-date/city layout; read it back.
+
+    Extractions for one run date and city are written in waves of increasing
+    ``ingested_at``, each a dynamic partition overwrite, so a later write
+    replaces the earlier file of that city and day and nothing else.
+    """
+    raw = read_raw(spark, tables_dir, "forecast")
+    files = raw.dropDuplicates(["source_file", "ingested_at", "line"])
+    wave = F.dense_rank().over(Window.partitionBy("run_date", "city").orderBy("ingested_at"))
+    waved = files.withColumn("_wave", wave)
+    root = run_folder(spark, "write_raw")
+    work_root(spark)
+    waved = waved.checkpoint()
+    waves = waved.agg(F.max("_wave").alias("n")).collect()[0]["n"] or 0
+    for w in range(1, waves + 1):
+        landing.write_raw(waved.where(F.col("_wave") == w), root, "forecast")
+    back = landing.read_landed(spark, root, "forecast")
+    return back.select(*FORECAST.columns, "run_date")
+
+
+def publish_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the forecast history twice to one table name; return what a reader then gets.
+
+    The first version folds rows landed before the last run date, the second
+    all rows; each version goes to a new folder with a CSV export, and the
+    first stays readable.
+    """
+    raw = read_raw(spark, tables_dir, "forecast")
+    last = raw.agg(F.max("run_date")).scalar()
+    store = TableStore(spark, run_folder(spark, "publish_table"))
+    first = fold_forecast(raw.where(F.col("run_date") < last)).select(*FORECAST.columns)
+    store.publish(first, "forecast_history", csv_export=True)
+    second = fold_forecast(raw).select(*FORECAST.columns)
+    store.publish(second, "forecast_history", csv_export=True)
+    return store.read("forecast_history")
