@@ -180,41 +180,59 @@ def _minute_timestamp(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
 
-def unnest_archive(archive: DataFrame) -> DataFrame:
-    """One row per day of each usable daily-archive response, zipping its parallel arrays."""
+LANDING = ["run_date", "ingested_at"]
+
+
+def _exploded(usable: DataFrame, zipped: Column, with_line: bool) -> DataFrame:
+    keep = ["request_id", "city", "latitude", "longitude"] + (LANDING if with_line else [])
+    if not with_line:
+        return usable.select(*keep, F.inline(zipped))
+    pos = usable.select(*keep, F.posexplode(zipped).alias("_pos", "_row"))
+    return pos.select(*keep, (F.col("_pos") + 1).cast("int").alias("line"), "_row.*")
+
+
+def unnest_archive(archive: DataFrame, with_line: bool = False) -> DataFrame:
+    """One row per day of each usable daily-archive response, zipping its parallel arrays.
+
+    With ``with_line`` the input's ``run_date`` and ``ingested_at`` are kept
+    and ``line`` numbers the days from 1, as in a landed file.
+    """
     parent, fields = ARCHIVE_NEEDED
     usable = archive.where(archive_error(F.col("status"), F.col("body")).isNull())
     daily = F.from_json(F.col("body"), ARCHIVE_PAYLOAD)[parent]
     zipped = F.arrays_zip(*[daily[f].alias(f) for f in fields])
-    rows = usable.select("request_id", "city", "latitude", "longitude", F.inline(zipped))
+    rows = _exploded(usable, zipped, with_line)
     return rows.select(
         "request_id", "city", "latitude", "longitude",
         F.col("time").try_cast("date").alias("date"),
         _minute_timestamp(F.col("sunrise")).alias("sunrise"),
         _minute_timestamp(F.col("sunset")).alias("sunset"),
         "rain_sum", "snowfall_sum", "temperature_2m_min", "temperature_2m_max",
+        *((LANDING + ["line"]) if with_line else []),
     )
 
 
-def unnest_forecast(forecast: DataFrame) -> DataFrame:
+def unnest_forecast(forecast: DataFrame, with_line: bool = False) -> DataFrame:
     """One row per hour of each forecast response with usable hourly arrays."""
     parent, fields = FORECAST_HOURLY_NEEDED
     usable = forecast.where(hourly_error(F.col("status"), F.col("body")).isNull())
     hourly = F.from_json(F.col("body"), FORECAST_PAYLOAD)[parent]
     zipped = F.arrays_zip(*[hourly[f].alias(f) for f in fields])
-    rows = usable.select("request_id", "city", "latitude", "longitude", F.inline(zipped))
+    rows = _exploded(usable, zipped, with_line)
     return rows.select(
         "request_id", "city", "latitude", "longitude",
         _minute_timestamp(F.col("time")).alias("time"),
         "weather_code", "rain", "temperature_2m", "cloud_cover",
+        *((LANDING + ["line"]) if with_line else []),
     )
 
 
-def flatten_current(forecast: DataFrame) -> DataFrame:
+def flatten_current(forecast: DataFrame, with_line: bool = False) -> DataFrame:
     """One row per forecast response whose current record has the five needed keys."""
     parent, fields = FORECAST_CURRENT_NEEDED
     usable = forecast.where(current_error(F.col("status"), F.col("body")).isNull())
     current = F.from_json(F.col("body"), FORECAST_PAYLOAD)[parent]
+    landing = [*LANDING, F.lit(1).alias("line")] if with_line else []
     return usable.select(
-        "request_id", "city", "latitude", "longitude", *[current[f].alias(f) for f in fields]
+        "request_id", "city", "latitude", "longitude", *[current[f].alias(f) for f in fields], *landing
     )

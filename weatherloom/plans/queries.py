@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import upsert_latest, with_position, keep_last
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
-from weatherloom.operators import batches, payloads, profiles
+from weatherloom.operators import batches, payloads, profiles, requests
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
-from weatherloom.plans import daily
+from weatherloom.plans import daily, extract
 from weatherloom.plans import star as star_plan
 from weatherloom.plans.history import merge_archive_history as fold_archive
 from weatherloom.plans.history import merge_current_history as fold_current
@@ -356,3 +356,24 @@ def publish_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     second = fold_forecast(raw).select(*FORECAST.columns)
     store.publish(second, "forecast_history", csv_export=True)
     return store.read("forecast_history")
+
+
+# Extraction and requests.
+
+def extract_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify each location-day's latest responses, land the successful ones, return the status table."""
+    responses = _responses(spark, tables_dir)
+    root = run_folder(spark, "extract_weather")
+    store = TableStore(spark, f"{root}/store")
+    store.publish(extract.extraction_status(responses), "extraction_status")
+    status = store.read("extraction_status")
+    extract.land_extraction(status, responses, f"{root}/raw")
+    return status.select("location_id", "run_date", "ok", "failed_call", "error_kind")
+
+
+def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call parameters for every active location, as of the latest geocoding run date."""
+    locations = read_table(spark, tables_dir, "locations")
+    geocode = read_table(spark, tables_dir, "geocode_responses")
+    as_of = geocode.agg(F.max("run_date")).scalar()
+    return requests.build_requests(locations, geocode, as_of)
