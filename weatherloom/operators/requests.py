@@ -9,6 +9,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weatherloom.operators.payloads import geocode_first_match
 
@@ -29,7 +30,7 @@ FORECAST_URL = "https://api.open-meteo.com/v1/forecast"
 URLS = {"geocode": GEOCODE_URL, "archive": ARCHIVE_URL, "forecast": FORECAST_URL}
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def shortest_decimal(values: pd.Series) -> pd.Series:
     """The shortest text that reads back as the same double (Python's ``repr``), as sent in URLs."""
     return values.map(lambda v: None if v is None or pd.isna(v) else repr(float(v)))
@@ -39,8 +40,8 @@ def _param(name: str, value: Column) -> Column:
     return F.struct(F.lit(name).alias("param"), value.cast("string").alias("value"))
 
 
-def _rows(df: DataFrame, call: str, params: list[Column]) -> DataFrame:
-    return df.select("location_id", F.lit(call).alias("call"), F.inline(F.array(*params)))
+def _rows(df: DataFrame, call: str, params: list[Column], keys: list[str]) -> DataFrame:
+    return df.select(*keys, F.lit(call).alias("call"), F.inline(F.array(*params)))
 
 
 def latest_coordinates(geocode: DataFrame) -> DataFrame:
@@ -56,48 +57,69 @@ def latest_coordinates(geocode: DataFrame) -> DataFrame:
     )
 
 
-def build_requests(locations: DataFrame, geocode: DataFrame, as_of: Column) -> DataFrame:
-    """``(location_id, call, param, value)`` for every active location as of ``as_of``.
-
-    Every active location gets a geocoding call with its name as stored;
-    those with a usable geocoding response also get archive and forecast
-    calls at that response's first match.
-    """
-    active = locations.where(F.col("active"))
-    geo = _rows(active, "geocode", [
+def geocode_params(locations: DataFrame, keys: list[str]) -> DataFrame:
+    """Geocoding call parameters: the name exactly as stored, count, language, format."""
+    return _rows(locations, "geocode", [
         _param("name", F.col("city")),
         _param("count", F.lit(GEOCODE_COUNT)),
         _param("language", F.lit(GEOCODE_LANGUAGE)),
         _param("format", F.lit(GEOCODE_FORMAT)),
-    ])
-    located = active.select("location_id").join(latest_coordinates(geocode), on="location_id").select(
-        "location_id",
-        shortest_decimal("latitude").alias("lat"),
-        shortest_decimal("longitude").alias("lon"),
+    ], keys)
+
+
+def _coordinates(located: DataFrame, keys: list[str]) -> DataFrame:
+    return located.select(
+        *keys, *[c for c in ("end_date",) if c in located.columns],
+        shortest_decimal("latitude").alias("lat"), shortest_decimal("longitude").alias("lon"),
     )
-    archive = _rows(located, "archive", [
+
+
+def archive_params(located: DataFrame, keys: list[str]) -> DataFrame:
+    """Daily-archive call parameters from 2023-01-01 to ``end_date`` at each row's coordinates."""
+    return _rows(_coordinates(located, keys), "archive", [
         _param("latitude", F.col("lat")),
         _param("longitude", F.col("lon")),
         _param("start_date", F.lit(ARCHIVE_START)),
-        _param("end_date", F.date_format(as_of, "yyyy-MM-dd")),
+        _param("end_date", F.date_format("end_date", "yyyy-MM-dd")),
         _param("daily", F.lit(ARCHIVE_DAILY)),
         _param("timezone", F.lit(TIMEZONE)),
-    ])
-    forecast = _rows(located, "forecast", [
+    ], keys)
+
+
+def forecast_params(located: DataFrame, keys: list[str]) -> DataFrame:
+    """Forecast call parameters: five days of hourly and current values at each row's coordinates."""
+    return _rows(_coordinates(located, keys), "forecast", [
         _param("latitude", F.col("lat")),
         _param("longitude", F.col("lon")),
         _param("current", F.lit(FORECAST_CURRENT)),
         _param("hourly", F.lit(FORECAST_HOURLY)),
         _param("timezone", F.lit(TIMEZONE)),
         _param("forecast_days", F.lit(FORECAST_DAYS)),
-    ])
-    return geo.unionByName(archive).unionByName(forecast)
+    ], keys)
+
+
+def build_requests(locations: DataFrame, geocode: DataFrame, as_of: Column) -> DataFrame:
+    """``(location_id, call, param, value)`` for every active location as of ``as_of``.
+
+    Every active location gets a geocoding call with its name as stored;
+    those with a usable geocoding response also get archive and forecast
+    calls at that response's first match.
+    """
+    keys = ["location_id"]
+    active = locations.where(F.col("active"))
+    located = active.select("location_id").join(latest_coordinates(geocode), on="location_id")
+    located = located.withColumn("end_date", as_of)
+    return (
+        geocode_params(active, keys)
+        .unionByName(archive_params(located, keys))
+        .unionByName(forecast_params(located, keys))
+    )
 
 
-def request_urls(params: DataFrame) -> DataFrame:
-    """One URL per location and call: the service address with URL-encoded parameters."""
+def request_urls(params: DataFrame, keys: list[str]) -> DataFrame:
+    """One URL per request (``keys`` plus call): the service address with URL-encoded parameters."""
     pair = F.concat(F.url_encode("param"), F.lit("="), F.url_encode(F.coalesce("value", F.lit(""))))
-    grouped = params.groupBy("location_id", "call").agg(F.sort_array(F.collect_list(F.struct("param", pair.alias("kv")))).alias("_kv"))
+    grouped = params.groupBy(*keys, "call").agg(F.collect_list(F.struct("param", pair.alias("kv"))).alias("_kv"))
     base = F.create_map(*[x for k, v in URLS.items() for x in (F.lit(k), F.lit(v))])[F.col("call")]
-    query = F.array_join(F.transform("_kv", lambda s: s["kv"]), "&")
-    return grouped.select("location_id", "call", F.concat(base, F.lit("?"), query).alias("url"))
+    query = F.array_join(F.transform(F.sort_array("_kv"), lambda s: s["kv"]), "&")
+    return grouped.select(*keys, "call", F.concat(base, F.lit("?"), query).alias("url"))
