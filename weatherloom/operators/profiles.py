@@ -225,3 +225,53 @@ def grouped_kde(long: DataFrame, keys: list[str], grid: int = KDE_GRID) -> DataF
         density.alias("density"),
         (density * F.col("n") * F.col("r") / F.col("k")).alias("scaled"),
     )
+
+
+def _section(df: DataFrame, section: str, history: Column, subject: Column, item: Column, value: Column) -> DataFrame:
+    return df.select(
+        F.lit(section).alias("section"),
+        history.cast("string").alias("history"),
+        subject.cast("string").alias("subject"),
+        item.cast("string").alias("item"),
+        value.cast("double").alias("value"),
+    )
+
+
+STATISTICS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+
+
+def profile_report(
+    shapes: DataFrame,
+    statistics: DataFrame,
+    first_cities: DataFrame,
+    series: DataFrame,
+    availability: DataFrame,
+    histogram: DataFrame,
+    density: DataFrame,
+) -> DataFrame:
+    """Union the profile tables into ``section, history, subject, item, value`` rows."""
+    lit = F.lit
+    archive = lit("archive")
+    stats_long = statistics.select(
+        "history", "column_name", F.inline(F.array(*[F.struct(lit(s).alias("stat"), F.col(s).cast("double").alias("v")) for s in STATISTICS]))
+    )
+    parts = [
+        _section(shapes, "shape", F.col("history"), lit(None), lit("rows"), F.col("rows")),
+        _section(shapes, "shape", F.col("history"), lit(None), lit("columns"), F.col("columns")),
+        _section(stats_long, "statistics", F.col("history"), F.col("column_name"), F.col("stat"), F.col("v")),
+        _section(first_cities, "first_cities", archive, F.col("city"), lit("rank"), F.col("rank")),
+        _section(series, "series", archive, F.col("city"), F.col("measure"), F.col("n")),
+        _section(
+            availability, "availability", archive, F.col("city"),
+            F.concat_ws(":", F.col("measure"), F.col("status")), F.col("n"),
+        ),
+        _section(
+            histogram, "histogram", archive, F.concat_ws(":", F.col("city"), F.col("measure")),
+            F.format_string("%d:[%s,%s)", F.col("bin"), F.col("lo"), F.col("hi")), F.col("count"),
+        ),
+        _section(
+            density, "density", archive, F.concat_ws(":", F.col("city"), F.col("measure")),
+            F.format_string("%d:%s", F.col("i"), F.col("x")), F.col("density"),
+        ),
+    ]
+    return reduce(DataFrame.unionByName, parts)

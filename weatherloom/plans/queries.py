@@ -14,16 +14,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weatherloom.operators.dedup import upsert_latest, with_position, keep_last
+from weatherloom.operators.dedup import history_schema, keep_last, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
 from weatherloom.operators import batches, payloads, profiles, requests
+from weatherloom.operators import recommend as recommender
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
 from weatherloom.plans import daily, extract
 from weatherloom.plans import star as star_plan
 from weatherloom.plans.history import merge_archive_history as fold_archive
 from weatherloom.plans.history import merge_current_history as fold_current
 from weatherloom.plans.history import merge_forecast_history as fold_forecast
-from weatherloom.plans.jobs import build_and_publish_star, merge_into_store
+from weatherloom.plans.jobs import HISTORY_TABLES, build_and_publish_star, merge_into_store
 from weatherloom.schemas import ARCHIVE, CURRENT, DATASETS, FORECAST
 from weatherloom.session import run_folder, work_root
 from weatherloom.sources import landing
@@ -377,3 +378,41 @@ def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     geocode = read_table(spark, tables_dir, "geocode_responses")
     as_of = geocode.agg(F.max("run_date")).scalar()
     return requests.build_requests(locations, geocode, as_of)
+
+
+def history_presence(store: TableStore) -> DataFrame:
+    """Per history: whether the store holds it, and its row count (0 when it starts empty)."""
+    rows = []
+    for name, table in HISTORY_TABLES.items():
+        df, present = store.load_or_empty(table, history_schema(DATASETS[name]))
+        rows.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("history"), F.lit(present).alias("present"), "rows"
+        ))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def recommend_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destinations ranked by expected comfort: forecast hours first, archive climate second."""
+    star = _star(spark, tables_dir)
+    return recommender.recommend(star.forecast_fact_weather, star.archive_fact_weather, star.dim_ville)
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exploration notebook's whole profile as one long table.
+
+    Columns ``section, history, subject, item, value``: shapes, summary
+    statistics, first cities, series sizes, availability, histogram bins and
+    density points.  Preview rows are the ``preview_rows`` job.
+    """
+    hist = _positioned_histories(spark, tables_dir)
+    data = {name: df.select(*DATASETS[name].columns) for name, df in hist.items()}
+    long = profiles.measure_long(data["archive"], "city", PLOTTED)
+    return profiles.profile_report(
+        shapes=profiles.table_shape({n: (df, len(DATASETS[n].columns)) for n, df in data.items()}),
+        statistics=reduce(DataFrame.unionByName, [profiles.describe_columns(df, n, DATASETS[n].numeric) for n, df in data.items()]),
+        first_cities=profiles.first_distinct_keys(hist["archive"], "city", 3),
+        series=long.groupBy("city", "measure").agg(F.count(F.lit(1)).alias("n")),
+        availability=profiles.measure_availability(data["archive"], "city", ASKED_FOR),
+        histogram=profiles.grouped_histogram(long, ["city", "measure"]),
+        density=profiles.grouped_kde(long, ["city", "measure"]),
+    )
