@@ -38,6 +38,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("recursiveFileLookup", True)
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
     )
