@@ -82,10 +82,8 @@ def build_and_publish_star(
         dim = store.read("dim_ville", published, schema=DIM_SCHEMA)
     star = star_tables(archive, forecast, current, dim)
     tables = star.tables()
-    written = parallel({name: (lambda n=name: store.publish(tables[n], n, version=version)) for name in STAR_FACTS})
-    out = {"dim_ville": dim}
-    out.update({name: store.read(name, v) for name, v in written.items()})
-    return out
+    parallel({name: (lambda n=name: store.publish(tables[n], n, version=version)) for name in STAR_FACTS})
+    return {"dim_ville": dim, **{name: store.read(name, version) for name in STAR_FACTS}}
 
 
 def parallel(jobs: dict[str, Callable[[], T]]) -> dict[str, T]:
