@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import history_schema, keep_last, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
-from weatherloom.operators import batches, payloads, profiles, requests
+from weatherloom.operators import batches, outlook, payloads, profiles, requests
 from weatherloom.operators import recommend as recommender
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
 from weatherloom.plans import daily, extract
@@ -416,3 +416,23 @@ def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         histogram=profiles.grouped_histogram(long, ["city", "measure"]),
         density=profiles.grouped_kde(long, ["city", "measure"]),
     )
+
+
+# Dashboard tables.
+
+def response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rejected API response with its error class and body, kept for inspection."""
+    return payloads.quarantine(_responses(spark, tables_dir))
+
+
+def monthly_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Climate normals per archive city and calendar month from the archive history."""
+    history = fold_archive(read_raw(spark, tables_dir, "archive")).select(*ARCHIVE.columns)
+    return outlook.monthly_climate(history)
+
+
+def daily_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place and day, the outlook from the latest forecast of each hour."""
+    rows = read_raw(spark, tables_dir, "forecast")
+    latest = upsert_latest(rows, ["city", "latitude", "longitude", "time"], FORECAST.columns)
+    return outlook.daily_outlook(latest)
