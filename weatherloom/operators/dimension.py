@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weatherloom.session import work_root
+
 
 def new_dimension_members(source: DataFrame, dim: DataFrame, key: str = "city") -> DataFrame:
     """Distinct ``key`` values of ``source`` that no dimension row holds."""
@@ -28,12 +30,16 @@ def number_in_order(df: DataFrame, order: list[Column | str], id_col: str, base:
     and sorted by ``order``, each partition numbers its rows locally, and a
     per-partition offset (one small row per partition, a proven size bound)
     shifts the local numbers.  ``base`` is a scalar such as :func:`next_id`.
+    The locally numbered rows are checkpointed, so offsets and rows always come
+    from the same partitioning, also when a task is retried.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = (
         ordered.withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
     )
+    work_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

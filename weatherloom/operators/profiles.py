@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import POS
+from weatherloom.session import work_root
 
 # Number of points of a density curve, from the group's minimum to its maximum.
 KDE_GRID = 200
@@ -125,20 +126,39 @@ def _log2_exact(n: Column) -> Column:
     return F.when(F.pow(F.lit(2.0), rounded) == n.cast("double"), rounded).otherwise(approx)
 
 
-def group_stats(long: DataFrame, keys: list[str]) -> DataFrame:
+def value_counts(long: DataFrame, keys: list[str]) -> DataFrame:
+    """``(keys..., value, cnt)``: each group's distinct values with their counts, materialised.
+
+    This is the only pass over the full rows; histogram, statistics and
+    density all read it.  A checkpoint in the session's shared checkpoint
+    folder cuts the lineage, so the branches never recompute the history.
+    """
+    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
+    work_root(long.sparkSession)
+    return counts.checkpoint(eager=True)
+
+
+def group_stats(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: n, min, max, sample std, interpolated quartiles and the automatic bin count ``k``.
 
-    Bin width follows NumPy's ``auto`` rule: the smaller of the
-    Freedman-Diaconis width (floored at half the square-root width) and the
-    Sturges width.  A constant group has one bin.
+    ``counts`` comes from :func:`value_counts`.  The standard deviation is
+    computed in two passes (mean, then squared deviations), and quartiles
+    weight each value by its count.  Bin width follows NumPy's ``auto`` rule:
+    the smaller of the Freedman-Diaconis width (floored at half the
+    square-root width) and the Sturges width.  A constant group has one bin.
     """
-    stats = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
+    first = counts.groupBy(*keys).agg(
+        F.sum("cnt").alias("n"),
         F.min("value").alias("lo_v"),
         F.max("value").alias("hi_v"),
-        F.stddev_samp("value").alias("s"),
-        F.percentile("value", [0.25, 0.75]).alias("_q"),
+        (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("_mean"),
+        F.percentile("value", [0.25, 0.75], F.col("cnt")).alias("_q"),
+    )
+    spread = counts.join(first.select(*keys, "_mean"), on=keys).groupBy(*keys).agg(
+        F.sum(F.col("cnt") * F.pow(F.col("value") - F.col("_mean"), 2)).alias("_ss")
     )
+    stats = first.join(spread, on=keys)
+    s = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
     r = F.col("hi_v") - F.col("lo_v")
     n = F.col("n").cast("double")
     iqr = F.col("_q")[1] - F.col("_q")[0]
@@ -147,7 +167,7 @@ def group_stats(long: DataFrame, keys: list[str]) -> DataFrame:
     sturges = r / (_log2_exact(F.col("n")) + F.lit(1.0))
     width = F.least(F.greatest(fd, sqrt_half), sturges)
     k = F.when(r == 0, F.lit(1)).otherwise(F.ceil(r / width)).cast("int")
-    return stats.select(*keys, "n", "lo_v", "hi_v", "s", r.alias("r"), k.alias("k"))
+    return stats.select(*keys, "n", "lo_v", "hi_v", s.alias("s"), r.alias("r"), k.alias("k"))
 
 
 def _edge(i: Column) -> Column:
@@ -162,8 +182,8 @@ def grouped_histogram(long: DataFrame, keys: list[str]) -> DataFrame:
     bin is first estimated arithmetically, then moved by one when it falls
     outside that bin's edges, so counts agree exactly with the edges shown.
     """
-    reduced = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    stats = group_stats(long, keys)
+    reduced = value_counts(long, keys)
+    stats = group_stats(reduced, keys)
     valued = reduced.join(stats, on=keys)
     guess = F.least(
         F.greatest(F.floor((F.col("value") - F.col("lo_v")) * (F.col("k") / F.col("r"))), F.lit(0)),
@@ -203,8 +223,8 @@ def grouped_kde(long: DataFrame, keys: list[str], grid: int = KDE_GRID) -> DataF
     than two values or no spread have no curve.  Each distinct value meets each
     grid point once, weighted by its count; the sum is combined map-side.
     """
-    reduced = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    stats = group_stats(long, keys).where((F.col("n") >= 2) & (F.col("s") > 0))
+    reduced = value_counts(long, keys)
+    stats = group_stats(reduced, keys).where((F.col("n") >= 2) & (F.col("s") > 0))
     h = F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     stats = stats.withColumn("h", h)
     step = F.col("r") / F.lit(float(grid - 1))

@@ -24,7 +24,7 @@ from weatherloom.plans import star as star_plan
 from weatherloom.plans.history import merge_archive_history as fold_archive
 from weatherloom.plans.history import merge_current_history as fold_current
 from weatherloom.plans.history import merge_forecast_history as fold_forecast
-from weatherloom.plans.jobs import HISTORY_TABLES, build_and_publish_star, merge_into_store
+from weatherloom.plans.jobs import HISTORY_TABLES, build_and_publish_star, merge_into_store, parallel
 from weatherloom.schemas import ARCHIVE, CURRENT, DATASETS, FORECAST
 from weatherloom.session import run_folder, work_root
 from weatherloom.sources import landing
@@ -62,11 +62,16 @@ def merge_current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish dimension, three facts and medians from all landed rows; return the medians."""
-    archive, forecast, current = _histories(spark, tables_dir)
+    """Publish histories, then dimension, three facts and medians; return the published medians.
+
+    The histories are written once and the star is built from the written
+    versions, so no history is recomputed for each table that depends on it.
+    """
     store = TableStore(spark, run_folder(spark, "build_star_schema"))
+    raw = _raw(spark, tables_dir)
+    hist = parallel({n: (lambda n=n: merge_into_store(store, n, raw[n]).select(*DATASETS[n].columns)) for n in raw})
     seed = read_table(spark, tables_dir, "dim_ville")
-    published = build_and_publish_star(store, archive, forecast, current, seed_dim=seed)
+    published = build_and_publish_star(store, hist["archive"], hist["forecast"], hist["current"], seed_dim=seed)
     return published["tourism_fact"]
 
 
