@@ -7,7 +7,7 @@ plain DataFrame and the fetch stage can build URLs from it.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,11 +49,9 @@ def latest_coordinates(geocode: DataFrame) -> DataFrame:
     matches = geocode_first_match(geocode).join(
         geocode.select("request_id", "requested_at"), on="request_id"
     )
-    latest = Window.partitionBy("location_id").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
-    return (
-        matches.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .select("location_id", "latitude", "longitude")
+    latest = F.max(F.struct("requested_at", "request_id", "latitude", "longitude")).alias("_m")
+    return matches.groupBy("location_id").agg(latest).select(
+        "location_id", F.col("_m.latitude").alias("latitude"), F.col("_m.longitude").alias("longitude")
     )
 
 

@@ -8,7 +8,7 @@ failed one lands nothing, and no failure affects another location.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.operators import payloads
@@ -19,9 +19,14 @@ CALL_ORDER = ("geocode", "archive", "forecast")
 
 
 def latest_per_pair(responses: DataFrame) -> DataFrame:
-    """The response with the latest ``requested_at`` for each location and run date."""
-    w = Window.partitionBy(*PAIR).orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
-    return responses.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    """The response with the latest ``requested_at`` (then request id) for each location and run date.
+
+    A ``max`` over a struct, combined map-side, so a location asked very
+    often never brings all its responses into one task.
+    """
+    others = [c for c in responses.columns if c not in PAIR]
+    latest = F.max(F.struct("requested_at", "request_id", *[c for c in others if c not in ("requested_at", "request_id")]))
+    return responses.groupBy(*PAIR).agg(latest.alias("_r")).select(*PAIR, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
 def _chosen(responses: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -77,7 +77,8 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _star(spark: SparkSession, tables_dir: str) -> star_plan.StarSchema:
     archive, forecast, current = _histories(spark, tables_dir)
-    return star_plan.build_star(archive, forecast, current, read_table(spark, tables_dir, "dim_ville"))
+    cities = read_table(spark, tables_dir, "raw_archive").select("city")
+    return star_plan.build_star(archive, forecast, current, read_table(spark, tables_dir, "dim_ville"), cities)
 
 
 def archive_fact_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,8 +110,9 @@ def extended_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_fact_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast and current cities without a dimension id, with their history row counts."""
-    archive, forecast, current = _histories(spark, tables_dir)
-    dim = extend_dimension(read_table(spark, tables_dir, "dim_ville"), archive.select("city"))
+    _, forecast, current = _histories(spark, tables_dir)
+    cities = read_table(spark, tables_dir, "raw_archive").select("city")
+    dim = extend_dimension(read_table(spark, tables_dir, "dim_ville"), cities)
     return star_plan.unmatched_cities(forecast, dim, "forecast").unionByName(
         star_plan.unmatched_cities(current, dim, "current")
     )
@@ -334,9 +336,10 @@ def write_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     replaces the earlier file of that city and day and nothing else.
     """
     raw = read_raw(spark, tables_dir, "forecast")
-    files = raw.dropDuplicates(["source_file", "ingested_at", "line"])
+    rows = raw.dropDuplicates(["source_file", "ingested_at", "line"])
+    landings = raw.select("run_date", "city", "ingested_at").distinct()
     wave = F.dense_rank().over(Window.partitionBy("run_date", "city").orderBy("ingested_at"))
-    waved = files.withColumn("_wave", wave)
+    waved = rows.join(landings.withColumn("_wave", wave), on=["run_date", "city", "ingested_at"])
     root = run_folder(spark, "write_raw")
     work_root(spark)
     waved = waved.checkpoint()
