@@ -18,24 +18,22 @@ PAIR = ["location_id", "run_date"]
 CALL_ORDER = ("geocode", "archive", "forecast")
 
 
-def latest_per_pair(responses: DataFrame) -> DataFrame:
-    """The response with the latest ``requested_at`` (then request id) for each location and run date.
+def latest_per_pair(responses: DataFrame, call: str) -> DataFrame:
+    """Per location and run date: the latest response (by ``requested_at``, then id) and its error class.
 
-    A ``max`` over a struct, combined map-side, so a location asked very
-    often never brings all its responses into one task.
+    Each response is classified where it is read, and only
+    ``(requested_at, request_id, error)`` is aggregated, so bodies never cross
+    a shuffle, and a ``max`` over that struct combines map-side, so a location
+    asked very often never brings all its responses into one task.
     """
-    others = [c for c in responses.columns if c not in PAIR]
-    latest = F.max(F.struct("requested_at", "request_id", *[c for c in others if c not in ("requested_at", "request_id")]))
-    return responses.groupBy(*PAIR).agg(latest.alias("_r")).select(*PAIR, *[F.col(f"_r.{c}").alias(c) for c in others])
+    err = payloads.ERROR_OF[call](F.col("status"), F.col("body"))
+    classified = responses.select(*PAIR, F.struct("requested_at", "request_id", err.alias("error")).alias("_r"))
+    latest = classified.groupBy(*PAIR).agg(F.max("_r").alias("_r"))
+    return latest.select(*PAIR, F.col("_r.request_id").alias(f"{call}_request"), F.col("_r.error").alias(f"{call}_error"))
 
 
 def _chosen(responses: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    out = {}
-    for call in CALL_ORDER:
-        latest = latest_per_pair(responses[call])
-        err = payloads.ERROR_OF[call](F.col("status"), F.col("body"))
-        out[call] = latest.select(*PAIR, F.col("request_id").alias(f"{call}_request"), err.alias(f"{call}_error"))
-    return out
+    return {call: latest_per_pair(responses[call], call) for call in CALL_ORDER}
 
 
 def extraction_status(responses: dict[str, DataFrame]) -> DataFrame:

@@ -54,12 +54,14 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def _complete(self, name: str) -> list[tuple[int, str]]:
+        """(version, folder) of every complete version: one glob listing of the success markers."""
+        fs, pattern = _fs(self.spark, f"{self.table_dir(name)}/v*_*/{SUCCESS}")
         found = []
-        base = self.table_dir(name)
-        for entry in list_names(self.spark, base):
-            m = _VERSION_DIR.match(entry)
-            if m and path_exists(self.spark, f"{base}/{entry}/{SUCCESS}"):
-                found.append((int(m.group(1)), entry))
+        for status in fs.globStatus(pattern) or []:
+            folder = status.getPath().getParent().getName()
+            m = _VERSION_DIR.match(folder)
+            if m:
+                found.append((int(m.group(1)), folder))
         return sorted(found)
 
     def versions(self, name: str) -> list[int]:
