@@ -1,4 +1,4 @@
--- Per archive city: non-null counts of the measures the notebook plots; the
+-- Per archive city: non-null counts of the plotted measures; the
 -- archive has no rain column, so rain is absent.
 WITH archive_clean AS (
     SELECT city,

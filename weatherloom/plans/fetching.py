@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from weatherloom.operators.payloads import geocode_first_match
 from weatherloom.operators.requests import archive_params, forecast_params, geocode_params, request_urls
 from weatherloom.sources.fetch import Transport, fetch
+from weatherloom.sources.versioned import TableStore
 
 # Calls in flight at once: one per task.
 DEFAULT_PARALLELISM = 8
@@ -47,3 +48,13 @@ def forecast_fetch(geocode: DataFrame, transport: Transport, parallelism: int =
     """One five-day forecast call per geocoded location-day."""
     keys = ["location_id", "run_date"]
     return fetch(request_urls(forecast_params(_geocoded(geocode), keys), keys), transport, parallelism)
+
+
+def keep_responses(store: TableStore, name: str, fetched: DataFrame) -> DataFrame:
+    """Publish fetched responses once and return the stored rows.
+
+    Everything downstream reads the stored rows, so no call is repeated when
+    Spark recomputes or when several jobs read the responses.
+    """
+    version = store.publish(fetched, name)
+    return store.read(name, version)

@@ -162,10 +162,11 @@ def latest_current_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Profiles of the three histories, as the exploration notebook reads them.
+# Profiles of the three histories for exploring the data.
 
 PLOTTED = ["temperature_2m_min", "temperature_2m_max", "rain_sum"]
-# The notebook asks for ``rain`` in the archive, which only has ``rain_sum``.
+# Availability is also reported for ``rain``, which the archive lacks (it has ``rain_sum``),
+# so a chart asking for it shows the column as absent rather than empty.
 ASKED_FOR = ["temperature_2m_min", "temperature_2m_max", "rain"]
 
 
@@ -406,7 +407,7 @@ def recommend_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The exploration notebook's whole profile as one long table.
+    """The whole exploration profile as one long table.
 
     Columns ``section, history, subject, item, value``: shapes, summary
     statistics, first cities, series sizes, availability, histogram bins and
