@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weatherloom.operators.payloads import geocode_first_match
+from weatherloom.session import python_workers_can_import
 
 # Request constants of the weather service, as the job has always sent them.
 GEOCODE_COUNT = 10
@@ -66,6 +67,7 @@ def geocode_params(locations: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _coordinates(located: DataFrame, keys: list[str]) -> DataFrame:
+    python_workers_can_import(located.sparkSession)
     return located.select(
         *keys, *[c for c in ("end_date",) if c in located.columns],
         shortest_decimal("latitude").alias("lat"), shortest_decimal("longitude").alias("lon"),

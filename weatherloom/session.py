@@ -8,8 +8,10 @@ folder of its own.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,19 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the working folder."""
     return f"{work_root(spark)}/weatherloom/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def python_workers_can_import(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package (and its siblings).
+
+    Workers of a local session start from the session's environment, which
+    need not list the folder this package lives in.  Clusters ship the package
+    with ``--py-files`` or an installed wheel instead, so nothing changes there.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return
+    root = str(Path(__file__).resolve().parent.parent)
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from weatherloom.session import python_workers_can_import
+
 Transport = Callable[[str], tuple[int | None, str | None, str | None]]
 
 DEFAULT_TIMEOUT = 10.0
@@ -57,6 +59,7 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int) -> DataFra
     Adds ``requested_at`` (UTC wall clock when the call started), ``status``,
     ``body`` and ``error``.
     """
+    python_workers_can_import(requests.sparkSession)
     schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
