@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import history_schema, keep_last, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
-from weatherloom.operators import batches, outlook, payloads, profiles, requests
+from weatherloom.operators import batches, names, outlook, payloads, profiles, requests
 from weatherloom.operators import recommend as recommender
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
 from weatherloom.plans import daily, extract
@@ -445,3 +445,9 @@ def daily_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_raw(spark, tables_dir, "forecast")
     latest = upsert_latest(rows, ["city", "latitude", "longitude", "time"], FORECAST.columns)
     return outlook.daily_outlook(latest)
+
+
+def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City spellings across the dimension and landed data that differ only by case, spaces or Unicode form."""
+    sources = {name: read_table(spark, tables_dir, f"raw_{name}") for name in ("archive", "forecast", "current")}
+    return names.name_variants(read_table(spark, tables_dir, "dim_ville"), sources)
