@@ -40,106 +40,102 @@ def _status_ok(status: Column) -> Column:
     return status.isNotNull() & (status >= 200) & (status <= 299)
 
 
-def _keys(json_text: Column) -> Column:
-    """Keys of a JSON object, or null when the text is not a JSON object."""
-    return F.json_object_keys(json_text)
-
-
 def _has_all(keys: Column, names: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.coalesce(F.array_contains(keys, n), F.lit(False)) for n in names])
 
 
-def _is_object(json_text: Column) -> Column:
-    return _keys(json_text).isNotNull()
-
-
 def _same_sizes(arrays: list[Column]) -> Column:
     sizes = [F.size(a) for a in arrays]
     first = sizes[0]
     return reduce(lambda a, b: a & b, [s.isNotNull() & (s == first) for s in sizes])
 
 
-def _classify(status: Column, body: Column, missing: Column, other: Column) -> Column:
+# What each call kind needs: typed payload, needed objects (parent, fields), and
+# which needed object holds parallel arrays that must share one length.
+PAYLOADS = {
+    "geocode": (GEOCODE_PAYLOAD, [], None),
+    "archive": (ARCHIVE_PAYLOAD, [ARCHIVE_NEEDED], ARCHIVE_NEEDED),
+    "forecast": (FORECAST_PAYLOAD, [FORECAST_HOURLY_NEEDED, FORECAST_CURRENT_NEEDED], FORECAST_HOURLY_NEEDED),
+    "hourly": (FORECAST_PAYLOAD, [FORECAST_HOURLY_NEEDED], FORECAST_HOURLY_NEEDED),
+    "current": (FORECAST_PAYLOAD, [FORECAST_CURRENT_NEEDED], None),
+}
+
+
+def parsed(responses: DataFrame, kind: str) -> DataFrame:
+    """Responses with their body parsed once: ``_top`` keys, typed ``_p``, sub-object texts and keys.
+
+    Parsing happens in projections of its own, so Spark evaluates each JSON
+    function once per row instead of once per use in the classification.
+    """
+    schema, needed, _ = PAYLOADS[kind]
+    subs = [F.get_json_object("body", f"$.{parent}").alias(f"_sub_{parent}") for parent, _ in needed]
+    if kind == "geocode":
+        subs += [
+            F.get_json_object("body", "$.results").alias("_results"),
+            F.get_json_object("body", "$.results[0]").alias("_first"),
+        ]
+    stage = responses.select("*", F.json_object_keys("body").alias("_top"), F.from_json("body", schema).alias("_p"), *subs)
+    sub_keys = [F.json_object_keys(f"_sub_{parent}").alias(f"_keys_{parent}") for parent, _ in needed]
+    if kind == "geocode":
+        sub_keys += [F.json_array_length("_results").alias("_n_results"), F.json_object_keys("_first").alias("_keys_first")]
+    return stage.select("*", *sub_keys)
+
+
+def error_of(kind: str) -> Column:
+    """Error class of a :func:`parsed` response (null when usable)."""
+    _, needed, arrays = PAYLOADS[kind]
+    network = ~_status_ok(F.col("status")) | F.col("_top").isNull()
+    if kind == "geocode":
+        parent, fields = GEOCODE_NEEDED
+        first_is_object = F.col("_keys_first").isNotNull()
+        missing = ~_has_all(F.col("_top"), [parent]) | (
+            (F.col("_n_results") > 0) & first_is_object & ~_has_all(F.col("_keys_first"), fields)
+        )
+        other = F.col("_n_results").isNull() | (F.col("_n_results") == 0) | ~first_is_object
+    else:
+        missing, other = F.lit(False), F.lit(False)
+        for parent, fields in needed:
+            keys = F.col(f"_keys_{parent}")
+            absent = ~_has_all(F.col("_top"), [parent])
+            missing = missing | absent | (keys.isNotNull() & ~_has_all(keys, fields))
+            other = other | (~absent & keys.isNull())
+        if arrays is not None:
+            parent, fields = arrays
+            other = other | ~_same_sizes([F.col("_p")[parent][f] for f in fields])
     return (
-        F.when(~_status_ok(status) | ~_is_object(body), F.lit(NETWORK_API))
+        F.when(network, F.lit(NETWORK_API))
         .when(missing, F.lit(MISSING_FIELD))
         .when(other, F.lit(OTHER))
     )
 
 
-def _object_check(body: Column, parent: str, fields: list[str]) -> tuple[Column, Column]:
-    """(missing, other) for a needed object: key absent or field absent; object null or not an object."""
-    sub = F.get_json_object(body, f"$.{parent}")
-    parent_absent = ~_has_all(_keys(body), [parent])
-    not_object = ~_is_object(sub)
-    fields_absent = ~not_object & ~_has_all(_keys(sub), fields)
-    return parent_absent | fields_absent, ~parent_absent & not_object
-
-
-def geocode_error(status: Column, body: Column) -> Column:
-    """Error class of a geocoding response (null when usable)."""
-    parent, fields = GEOCODE_NEEDED
-    results_absent = ~_has_all(_keys(body), [parent])
-    n = F.json_array_length(F.get_json_object(body, f"$.{parent}"))
-    first = F.get_json_object(body, f"$.{parent}[0]")
-    first_is_object = _is_object(first)
-    fields_absent = (n > 0) & first_is_object & ~_has_all(_keys(first), fields)
-    empty_or_bad = n.isNull() | (n == 0) | ~first_is_object
-    return _classify(status, body, results_absent | fields_absent, empty_or_bad)
-
-
-def archive_error(status: Column, body: Column) -> Column:
-    """Error class of a daily-archive response (null when usable)."""
-    parent, fields = ARCHIVE_NEEDED
-    missing, bad = _object_check(body, parent, fields)
-    parsed = F.from_json(body, ARCHIVE_PAYLOAD)
-    unequal = ~_same_sizes([parsed[parent][f] for f in fields])
-    return _classify(status, body, missing, bad | unequal)
-
-
-def forecast_error(status: Column, body: Column) -> Column:
-    """Error class of a forecast response: hourly arrays and the current record (null when usable)."""
-    h_parent, h_fields = FORECAST_HOURLY_NEEDED
-    c_parent, c_fields = FORECAST_CURRENT_NEEDED
-    h_missing, h_bad = _object_check(body, h_parent, h_fields)
-    c_missing, c_bad = _object_check(body, c_parent, c_fields)
-    parsed = F.from_json(body, FORECAST_PAYLOAD)
-    unequal = ~_same_sizes([parsed[h_parent][f] for f in h_fields])
-    return _classify(status, body, h_missing | c_missing, h_bad | c_bad | unequal)
+def classify(responses: DataFrame, kind: str) -> DataFrame:
+    """Responses with ``_error`` (error class, null when usable) and the parsed payload ``_p``."""
+    return parsed(responses, kind).withColumn("_error", error_of(kind))
 
 
-def hourly_error(status: Column, body: Column) -> Column:
-    """Error class of a forecast response's hourly arrays alone."""
-    parent, fields = FORECAST_HOURLY_NEEDED
-    missing, bad = _object_check(body, parent, fields)
-    parsed = F.from_json(body, FORECAST_PAYLOAD)
-    unequal = ~_same_sizes([parsed[parent][f] for f in fields])
-    return _classify(status, body, missing, bad | unequal)
-
-
-def current_error(status: Column, body: Column) -> Column:
-    """Error class of a forecast response's current record alone."""
-    parent, fields = FORECAST_CURRENT_NEEDED
-    missing, bad = _object_check(body, parent, fields)
-    return _classify(status, body, missing, bad)
-
+def _only_usable(staged: DataFrame, value: Column, keep: list[str]) -> DataFrame:
+    """Rows of ``staged`` whose ``_error`` is null, with ``value`` as ``_v``.
 
-ERROR_OF = {"geocode": geocode_error, "archive": archive_error, "forecast": forecast_error}
+    The value is wrapped in a one-element array and exploded (outer), so the
+    optimizer never copies the JSON work into a pushed-down filter.
+    """
+    wrapped = staged.select(*keep, F.when(F.col("_error").isNull(), F.array(value)).alias("_a"))
+    return wrapped.select(*keep, F.posexplode_outer("_a").alias("_i", "_v")).where(F.col("_i").isNotNull())
 
 
 def extract_status(responses: dict[str, DataFrame]) -> DataFrame:
     """One row per response of each call kind: ``call, request_id, location_id, run_date, ok, error_kind``."""
     parts = []
     for call, df in responses.items():
-        err = ERROR_OF[call](F.col("status"), F.col("body"))
         parts.append(
-            df.select(
+            classify(df, call).select(
                 F.lit(call).alias("call"),
                 "request_id",
                 "location_id",
                 "run_date",
-                err.isNull().alias("ok"),
-                err.alias("error_kind"),
+                F.col("_error").isNull().alias("ok"),
+                F.col("_error").alias("error_kind"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
@@ -147,15 +143,15 @@ def extract_status(responses: dict[str, DataFrame]) -> DataFrame:
 
 def quarantine(responses: dict[str, DataFrame]) -> DataFrame:
     """Rejected responses with their error class and body, kept rather than lost."""
+    cols = ["request_id", "location_id", "city", "run_date", "requested_at", "status"]
     parts = []
     for call, df in responses.items():
-        err = ERROR_OF[call](F.col("status"), F.col("body"))
-        parts.append(
-            df.select(
-                F.lit(call).alias("call"), "request_id", "location_id", "city", "run_date", "requested_at",
-                "status", err.alias("error_kind"), "body",
-            ).where(F.col("error_kind").isNotNull())
+        staged = classify(df, call)
+        wrapped = staged.select(*cols, "body", F.when(F.col("_error").isNotNull(), F.array("_error")).alias("_a"))
+        rejected = wrapped.select(*cols, "body", F.posexplode_outer("_a").alias("_i", "error_kind")).where(
+            F.col("_i").isNotNull()
         )
+        parts.append(rejected.select(F.lit(call).alias("call"), *cols, "error_kind", "body"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -165,14 +161,10 @@ def geocode_first_match(geocode: DataFrame) -> DataFrame:
     ``city`` is the requested name as stored; ``matched_name`` is the first
     match's name, unchanged even when it differs in case or Unicode form.
     """
-    usable = geocode.where(geocode_error(F.col("status"), F.col("body")).isNull())
-    first = F.from_json(F.col("body"), GEOCODE_PAYLOAD)["results"][0]
-    return usable.select(
-        "request_id", "location_id", "city",
-        first["name"].alias("matched_name"),
-        first["latitude"].alias("latitude"),
-        first["longitude"].alias("longitude"),
-    )
+    first = F.col("_p")["results"][0]
+    keep = ["request_id", "location_id", "city"]
+    match = F.struct(first["name"].alias("matched_name"), first["latitude"].alias("latitude"), first["longitude"].alias("longitude"))
+    return _only_usable(classify(geocode, "geocode"), match, keep).select(*keep, "_v.*")
 
 
 def _minute_timestamp(text: Column) -> Column:
@@ -183,12 +175,18 @@ def _minute_timestamp(text: Column) -> Column:
 LANDING = ["run_date", "ingested_at"]
 
 
-def _exploded(usable: DataFrame, zipped: Column, with_line: bool) -> DataFrame:
+def _exploded(staged: DataFrame, zipped: Column, with_line: bool) -> DataFrame:
+    """One row per array position of the usable responses of ``staged`` (see :func:`classify`).
+
+    An unusable response yields a null array; the outer explode keeps the
+    optimizer from re-deriving (and re-parsing) a filter on it, and its
+    padding row has no position.
+    """
     keep = ["request_id", "city", "latitude", "longitude"] + (LANDING if with_line else [])
-    if not with_line:
-        return usable.select(*keep, F.inline(zipped))
-    pos = usable.select(*keep, F.posexplode(zipped).alias("_pos", "_row"))
-    return pos.select(*keep, (F.col("_pos") + 1).cast("int").alias("line"), "_row.*")
+    arrays = staged.select(*keep, F.when(F.col("_error").isNull(), zipped).alias("_zipped"))
+    pos = arrays.select(*keep, F.posexplode_outer("_zipped").alias("_pos", "_row")).where(F.col("_pos").isNotNull())
+    line = [(F.col("_pos") + 1).cast("int").alias("line")] if with_line else []
+    return pos.select(*keep, *line, "_row.*")
 
 
 def unnest_archive(archive: DataFrame, with_line: bool = False) -> DataFrame:
@@ -198,10 +196,8 @@ def unnest_archive(archive: DataFrame, with_line: bool = False) -> DataFrame:
     and ``line`` numbers the days from 1, as in a landed file.
     """
     parent, fields = ARCHIVE_NEEDED
-    usable = archive.where(archive_error(F.col("status"), F.col("body")).isNull())
-    daily = F.from_json(F.col("body"), ARCHIVE_PAYLOAD)[parent]
-    zipped = F.arrays_zip(*[daily[f].alias(f) for f in fields])
-    rows = _exploded(usable, zipped, with_line)
+    zipped = F.arrays_zip(*[F.col("_p")[parent][f].alias(f) for f in fields])
+    rows = _exploded(classify(archive, "archive"), zipped, with_line)
     return rows.select(
         "request_id", "city", "latitude", "longitude",
         F.col("time").try_cast("date").alias("date"),
@@ -215,10 +211,8 @@ def unnest_archive(archive: DataFrame, with_line: bool = False) -> DataFrame:
 def unnest_forecast(forecast: DataFrame, with_line: bool = False) -> DataFrame:
     """One row per hour of each forecast response with usable hourly arrays."""
     parent, fields = FORECAST_HOURLY_NEEDED
-    usable = forecast.where(hourly_error(F.col("status"), F.col("body")).isNull())
-    hourly = F.from_json(F.col("body"), FORECAST_PAYLOAD)[parent]
-    zipped = F.arrays_zip(*[hourly[f].alias(f) for f in fields])
-    rows = _exploded(usable, zipped, with_line)
+    zipped = F.arrays_zip(*[F.col("_p")[parent][f].alias(f) for f in fields])
+    rows = _exploded(classify(forecast, "hourly"), zipped, with_line)
     return rows.select(
         "request_id", "city", "latitude", "longitude",
         _minute_timestamp(F.col("time")).alias("time"),
@@ -230,9 +224,8 @@ def unnest_forecast(forecast: DataFrame, with_line: bool = False) -> DataFrame:
 def flatten_current(forecast: DataFrame, with_line: bool = False) -> DataFrame:
     """One row per forecast response whose current record has the five needed keys."""
     parent, fields = FORECAST_CURRENT_NEEDED
-    usable = forecast.where(current_error(F.col("status"), F.col("body")).isNull())
-    current = F.from_json(F.col("body"), FORECAST_PAYLOAD)[parent]
+    keep = ["request_id", "city", "latitude", "longitude"] + (LANDING if with_line else [])
+    record = F.struct(*[F.col("_p")[parent][f].alias(f) for f in fields])
+    rows = _only_usable(classify(forecast, "current"), record, keep)
     landing = [*LANDING, F.lit(1).alias("line")] if with_line else []
-    return usable.select(
-        "request_id", "city", "latitude", "longitude", *[current[f].alias(f) for f in fields], *landing
-    )
+    return rows.select("request_id", "city", "latitude", "longitude", *[F.col(f"_v.{f}").alias(f) for f in fields], *landing)

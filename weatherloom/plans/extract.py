@@ -26,8 +26,9 @@ def latest_per_pair(responses: DataFrame, call: str) -> DataFrame:
     a shuffle, and a ``max`` over that struct combines map-side, so a location
     asked very often never brings all its responses into one task.
     """
-    err = payloads.ERROR_OF[call](F.col("status"), F.col("body"))
-    classified = responses.select(*PAIR, F.struct("requested_at", "request_id", err.alias("error")).alias("_r"))
+    classified = payloads.classify(responses, call).select(
+        *PAIR, F.struct("requested_at", "request_id", F.col("_error").alias("error")).alias("_r")
+    )
     latest = classified.groupBy(*PAIR).agg(F.max("_r").alias("_r"))
     return latest.select(*PAIR, F.col("_r.request_id").alias(f"{call}_request"), F.col("_r.error").alias(f"{call}_error"))
 
