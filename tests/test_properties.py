@@ -76,3 +76,37 @@ def test_forecast_fold_matches_brute_force_in_any_batching(spark, rows, split, c
     for part in parts:
         history = merge_forecast_history(part, history)
     assert key_sort(result(history)) == expected
+
+
+def test_results_ignore_partitioning(spark):
+    import os
+
+    from weatherloom.plans import queries
+
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    jobs = [queries.merge_forecast_history, queries.city_medians, queries.extended_dimension, queries.grouped_histogram]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for partitions in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append([job(spark, tables).toPandas() for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for one, seven in zip(*results):
+        cols = list(one.columns)
+        a = one.sort_values(cols).reset_index(drop=True)
+        b = seven.sort_values(cols).reset_index(drop=True)
+        assert a.equals(b)
+
+
+def test_facts_keep_the_row_count_of_their_history(spark):
+    import os
+
+    from weatherloom.plans import queries
+
+    tables = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    shapes = {r["history"]: r["rows"] for r in queries.table_shape(spark, tables).collect()}
+    assert queries.archive_fact_weather(spark, tables).count() == shapes["archive"]
+    assert queries.forecast_fact_weather(spark, tables).count() == shapes["forecast"]
+    assert queries.current_fact_weather(spark, tables).count() == shapes["current"]
