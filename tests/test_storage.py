@@ -91,3 +91,33 @@ def test_batch_report_lists_every_dataset_for_every_date(spark):
         ("2026-02-03", "archive", 0, 0, False), ("2026-02-03", "forecast", 1, 1, True),
     ]
     assert mergeable_dates(report).count() == 0
+
+
+def test_csv_batch_routes_files_by_prefix_and_binds_by_header(spark, scratch):
+    from weatherloom.schemas import FORECAST_SCHEMA
+
+    day = f"{scratch}/raw/forecast/2026-02-02"
+    forecast = spark.createDataFrame(
+        [("Bree", 1.0, 2.0, dt.datetime(2026, 2, 2, 0), 3, -0.0, 5.5, 10),
+         ("Bree", 1.0, 2.0, dt.datetime(2026, 2, 2, 1), None, float("nan"), 6.5, None)], FORECAST_SCHEMA)
+    current = spark.createDataFrame([("Bree", 1.0, 2.0, 3, 5.5, 0.0, 0.0, 10)], CURRENT_SCHEMA)
+    write_csv(forecast.limit(1).coalesce(1), f"{day}/a")
+    write_csv(forecast.select(*reversed(forecast.columns)).coalesce(1), f"{day}/b")
+    write_csv(current.coalesce(1), f"{day}/c")
+    for sub, prefix in (("a", "forecast_meteo_"), ("b", "forecast_meteo_"), ("c", "current_meteo_")):
+        parts = [n for n in os.listdir(f"{day}/{sub}") if n.endswith(".csv")]
+        assert len(parts) == 1
+        os.rename(f"{day}/{sub}/{parts[0]}", f"{day}/{sub}/{prefix}Bree {sub}.csv")
+    rows = landing.scan_csv_batch(spark, scratch, "forecast", DAY).collect()
+    assert len(rows) == 3 and {r["run_date"] for r in rows} == {DAY}
+    assert sorted(r["temperature_2m"] for r in rows) == [5.5, 5.5, 6.5]
+    assert {r["rain"] for r in rows} == {0.0, None}
+    assert landing.scan_csv_batch(spark, scratch, "current", DAY).count() == 1
+
+
+def test_landed_batch_prunes_partitions(spark, scratch):
+    landing.write_raw(forecast_file(spark, "Bree", 1, [1.0]).unionByName(forecast_file(spark, "Bree", 1, [2.0], DAY + dt.timedelta(days=1))), scratch, "forecast")
+    day = landing.scan_landed_batch(spark, scratch, "forecast", DAY)
+    assert [r["temperature_2m"] for r in day.collect()] == [1.0]
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan

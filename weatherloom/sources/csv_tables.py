@@ -21,12 +21,13 @@ def _is_text(t: T.DataType) -> bool:
     return isinstance(t, T.StringType)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None) -> DataFrame:
     """Read CSV files with a header under ``path`` into ``schema``, binding each file by its header.
 
     A header line is recognised by holding more declared column names than
     the schema has text columns, which no data line can.  One extra field
-    catches headers with more columns than declared.
+    catches headers with more columns than declared.  ``glob`` keeps only
+    files whose names match it (for folders shared by several datasets).
     """
     names = [f.name for f in schema.fields]
     width = len(names) + 1
@@ -39,6 +40,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
+        .options(**({"pathGlobFilter": glob} if glob else {}))
         .csv(path)
         .withColumn("_file", F.col("_metadata.file_path"))
     )
