@@ -1,10 +1,13 @@
-"""Dashboard tables: monthly climate per city and a daily outlook from the latest forecasts."""
+"""Dashboard tables: monthly climate, a daily outlook from the latest forecasts, forecast skill."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weatherloom.operators.dedup import upsert_latest
+from weatherloom.schemas import FORECAST
+
 # A day counts as rainy from this much rain (mm), as snowy from any snowfall.
 RAINY_DAY_MM = 1.0
 
@@ -40,3 +43,39 @@ def daily_outlook(latest_hours: DataFrame) -> DataFrame:
         F.avg("cloud_cover").alias("mean_cloud_cover"),
         F.max("weather_code").alias("worst_weather_code"),
     )
+
+
+def forecast_skill(forecast_rows: DataFrame, archive_latest: DataFrame) -> DataFrame:
+    """Per city and lead time in days: how far forecast daily maxima were from observed maxima.
+
+    ``forecast_rows`` are cleaned landed forecast rows with ``run_date``; a
+    rerun of a run date replaces the earlier landing of the same hour.
+    ``archive_latest`` holds the latest archive values per place and day.
+    Places sharing a name are pooled by averaging their daily values, on both
+    sides, before the join, so the join sees one row per city and day.
+    Output: ``city, lead_days, days, bias, mean_abs_error`` (forecast minus
+    observed, degrees C).
+    """
+    per_run = upsert_latest(
+        forecast_rows.withColumn("_run", F.col("run_date")),
+        ["city", "latitude", "longitude", "time", "_run"],
+        FORECAST.columns + ["_run"],
+    )
+    day = F.to_date("time")
+    place_max = per_run.groupBy("city", "latitude", "longitude", F.col("_run").alias("run_date"), day.alias("day")).agg(
+        F.max("temperature_2m").alias("forecast_max")
+    )
+    forecast = place_max.groupBy("city", "run_date", "day").agg(F.avg("forecast_max").alias("forecast_max"))
+    observed = archive_latest.groupBy("city", F.col("date").alias("day")).agg(
+        F.avg("temperature_2m_max").alias("observed_max")
+    )
+    paired = forecast.join(observed, on=["city", "day"]).where(
+        F.col("forecast_max").isNotNull() & F.col("observed_max").isNotNull()
+    )
+    error = F.col("forecast_max") - F.col("observed_max")
+    lead = F.datediff("day", "run_date").alias("lead_days")
+    return paired.groupBy("city", lead).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mean_abs_error"),
+    )

@@ -451,3 +451,12 @@ def city_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City spellings across the dimension and landed data that differ only by case, spaces or Unicode form."""
     sources = {name: read_table(spark, tables_dir, f"raw_{name}") for name in ("archive", "forecast", "current")}
     return names.name_variants(read_table(spark, tables_dir, "dim_ville"), sources)
+
+
+def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast error of daily maximum temperature per city and lead time, against the archive."""
+    forecast_rows = read_raw(spark, tables_dir, "forecast")
+    archive_latest = upsert_latest(
+        read_raw(spark, tables_dir, "archive"), ["city", "latitude", "longitude", "date"], ARCHIVE.columns
+    )
+    return outlook.forecast_skill(forecast_rows, archive_latest)
