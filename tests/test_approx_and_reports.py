@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from weatherloom.plans import queries as q
@@ -72,3 +73,40 @@ def test_profile_report_has_every_section(spark, scale):
     series = report[report.section == "series"]["value"].sum()
     bins = report[report.section == "histogram"]["value"].sum()
     assert series == bins
+
+
+def test_recommendation_scores_match_a_pandas_brute_force(spark):
+    got = q.recommend_destinations(spark, tables("sf0.001")).toPandas().set_index("city_id")
+    forecast = q.forecast_fact_weather(spark, tables("sf0.001")).toPandas().dropna(subset=["city_id"])
+    archive = q.archive_fact_weather(spark, tables("sf0.001")).toPandas().dropna(subset=["city_id"])
+
+    def temperature(t):
+        return np.where(pd.isna(t), np.nan, np.maximum(1 - np.maximum.reduce([20 - t, t - 26, np.zeros_like(t)]) / 10, 0))
+
+    def rain(r):
+        return np.where(pd.isna(r), np.nan, np.maximum(1 - r / 5, 0))
+
+    def sky(code):
+        table = [(0, 1, 1.0), (2, 3, 0.8), (45, 48, 0.5), (51, 57, 0.4), (61, 67, 0.2), (71, 77, 0.1),
+                 (80, 82, 0.2), (85, 86, 0.1), (95, 99, 0.0)]
+        out = np.full(len(code), np.nan)
+        for lo, hi, score in table:
+            out = np.where(np.isnan(out) & (code >= lo) & (code <= hi), score, out)
+        return out
+
+    t = forecast["temperature_2m"].to_numpy(float)
+    r = forecast["rain"].to_numpy(float)
+    c = forecast["weather_code"].to_numpy(float)
+    parts = [(temperature(t), 0.5), (rain(r), 0.25), (sky(c), 0.25)]
+    num = sum(np.nan_to_num(s * w) for s, w in parts)
+    den = sum(np.where(np.isnan(s), 0.0, w) for s, w in parts)
+    forecast["comfort"] = np.where(den > 0, num / np.where(den > 0, den, 1), np.nan)
+    expected_forecast = forecast.groupby("city_id")["comfort"].mean()
+    days = archive.dropna(subset=["rain_sum", "temperature_2m_max"])
+    pleasant = (days["rain_sum"] < 1.0) & (temperature(days["temperature_2m_max"].to_numpy(float)) >= 0.5)
+    expected_climate = pleasant.groupby(days["city_id"]).mean()
+    for city_id, row in got.iterrows():
+        assert row["forecast_score"] == pytest.approx(expected_forecast[city_id], rel=1e-9, nan_ok=True)
+        if city_id in expected_climate.index:
+            assert row["climate_score"] == pytest.approx(expected_climate[city_id], rel=1e-9)
+            assert row["score"] == pytest.approx(0.7 * expected_forecast[city_id] + 0.3 * expected_climate[city_id], rel=1e-9)

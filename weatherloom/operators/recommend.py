@@ -47,13 +47,18 @@ SKY_SCORES = [
 
 
 def temperature_score(t: Column) -> Column:
+    """1 inside the comfortable band, falling linearly to 0; null when the temperature is unknown.
+
+    ``greatest`` skips nulls, so an unknown reading is guarded explicitly.
+    """
     lo, hi = TEMPERATURE_BAND
     outside = F.greatest(F.lit(lo) - t, t - F.lit(hi), F.lit(0.0))
-    return F.greatest(F.lit(1.0) - outside / F.lit(TEMPERATURE_FALLOFF), F.lit(0.0))
+    return F.when(t.isNotNull(), F.greatest(F.lit(1.0) - outside / F.lit(TEMPERATURE_FALLOFF), F.lit(0.0)))
 
 
 def rain_score(r: Column) -> Column:
-    return F.greatest(F.lit(1.0) - r / F.lit(RAIN_LIMIT), F.lit(0.0))
+    """1 when dry, falling linearly to 0 at ``RAIN_LIMIT`` mm; null when rain is unknown."""
+    return F.when(r.isNotNull(), F.greatest(F.lit(1.0) - r / F.lit(RAIN_LIMIT), F.lit(0.0)))
 
 
 def sky_score(code: Column) -> Column:
@@ -89,3 +94,24 @@ def recommend(forecast_fact: DataFrame, archive_fact: DataFrame, dim: DataFrame)
     scored = joined.withColumn("score", score).withColumn("_order", F.coalesce(F.col("score"), F.lit(-1.0)))
     ranked = number_in_order(scored, [F.col("_order").desc(), F.col("city_id")], "rank", F.lit(0))
     return ranked.select("rank", "city_id", "city", "forecast_score", "climate_score", "score")
+
+
+def destination_calendar(archive_latest: DataFrame) -> DataFrame:
+    """Per city and ISO week of the year: archive days and their mean comfort.
+
+    A day's comfort is the weighted mean of the temperature score of its
+    maximum temperature and its rain score (dry below ``DRY_DAY_MM``), with
+    the temperature and rain weights of the hourly score; missing readings
+    are left out.  Travellers read it as "how pleasant is this place in this
+    week of the year".
+    """
+    t, r = F.col("temperature_2m_max"), F.col("rain_sum")
+    parts = [(temperature_score(t), WEIGHTS["temperature"]), ((r < DRY_DAY_MM).cast("double"), WEIGHTS["rain"])]
+    num = sum((F.coalesce(s * F.lit(w), F.lit(0.0)) for s, w in parts), F.lit(0.0))
+    den = sum((F.when(s.isNotNull(), F.lit(w)).otherwise(F.lit(0.0)) for s, w in parts), F.lit(0.0))
+    comfort = F.when(den > 0, num / den)
+    week = F.weekofyear("date").alias("week")
+    return archive_latest.groupBy("city", week).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(comfort).alias("comfort"),
+    )

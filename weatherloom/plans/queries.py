@@ -460,3 +460,11 @@ def forecast_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_raw(spark, tables_dir, "archive"), ["city", "latitude", "longitude", "date"], ARCHIVE.columns
     )
     return outlook.forecast_skill(forecast_rows, archive_latest)
+
+
+def destination_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily comfort per city and week of the year, from the latest archive values."""
+    archive_latest = upsert_latest(
+        read_raw(spark, tables_dir, "archive"), ["city", "latitude", "longitude", "date"], ARCHIVE.columns
+    )
+    return recommender.destination_calendar(archive_latest)
