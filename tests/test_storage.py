@@ -121,3 +121,15 @@ def test_landed_batch_prunes_partitions(spark, scratch):
     assert [r["temperature_2m"] for r in day.collect()] == [1.0]
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_date" in plan
+
+
+def test_landing_keeps_very_long_and_odd_city_names(spark, scratch):
+    long_name = "Lake " + "Vellysa " * 40 + "Heights"  # made up: 330 bytes, longer than a folder name may be
+    odd = ["Santa/Orvela", "Qu%enwen=kes ", "Anwén", long_name]
+    rows = forecast_file(spark, odd[0], 1, [1.0])
+    for i, name in enumerate(odd[1:], start=2):
+        rows = rows.unionByName(forecast_file(spark, name, 1, [float(i)]))
+    landing.write_raw(rows, scratch, "forecast")
+    landing.write_raw(forecast_file(spark, long_name, 2, [9.0]), scratch, "forecast")
+    back = {r["city"]: r["temperature_2m"] for r in landing.read_landed(spark, scratch, "forecast").collect()}
+    assert back == {"Santa/Orvela": 1.0, "Qu%enwen=kes ": 2.0, "Anwén": 3.0, long_name: 9.0}
