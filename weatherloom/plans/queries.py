@@ -306,7 +306,8 @@ def run_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, run_folder(spark, "run_daily"))
     daily.seed_histories(store, raw, run_date)
     seed = read_table(spark, tables_dir, "dim_ville")
-    return daily.run_daily(store, raw, run_date, seed)["tourism_fact"]
+    daily.run_daily(store, raw, run_date, seed, read_back=False)
+    return store.read("tourism_fact", daily.version_of(run_date))
 
 
 def backfill_history(spark: SparkSession, tables_dir: str) -> DataFrame:
