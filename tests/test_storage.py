@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from weatherloom.operators.batches import batch_report, mergeable_dates
 from weatherloom.schemas import CURRENT_SCHEMA, RAW_FORECAST_SCHEMA
@@ -133,3 +134,11 @@ def test_landing_keeps_very_long_and_odd_city_names(spark, scratch):
     landing.write_raw(forecast_file(spark, long_name, 2, [9.0]), scratch, "forecast")
     back = {r["city"]: r["temperature_2m"] for r in landing.read_landed(spark, scratch, "forecast").collect()}
     assert back == {"Santa/Orvela": 1.0, "Qu%enwen=kes ": 2.0, "Anwén": 3.0, long_name: 9.0}
+
+
+def test_scan_raw_batch_rejects_a_single_file_lacking_a_column(spark, scratch):
+    good = forecast_file(spark, "Bree", 1, [1.0, 2.0])
+    good.write.parquet(f"{scratch}/t")
+    good.drop("time").withColumn("source_file", F.lit("raw/Dale.csv")).write.mode("append").parquet(f"{scratch}/t")
+    with pytest.raises(ValueError, match=r"lacks columns \['time'\]"):
+        landing.scan_raw_batch(spark, f"{scratch}/t", "forecast", DAY)
