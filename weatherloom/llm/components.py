@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.llm.joins import spread_join
-from weatherloom.session import work_root
+from weatherloom.llm.joins import spread_join, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +13,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round first hangs the larger neighbours of every node under the node's smallest neighbour, then the
     smaller ones, until each component is one star.  Only two columns of ids move, a node's neighbours are never
-    gathered, and every round is checkpointed in the shared folder.  Edges with a null end and loops are ignored.
+    gathered, and every round is stored in the shared folder.  Edges with a null end and loops are ignored.
     """
-    work_root(edges.sparkSession)
     links = edges.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
-    links = links.where("a is not null and b is not null and a <> b").distinct().checkpoint()
+    links = stored(links.where("a is not null and b is not null and a <> b").distinct())
     before = None
     while True:
         least = links.groupBy("v").agg(F.min("u").alias("least"))
@@ -28,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Small star: the smaller neighbours of v hang under the smallest of them, and so does v.
         least = raised.groupBy("v").agg(F.min("u").alias("least"))
         side = spread_join(raised, least, "v", F.col("u")).where("u <> least").select(F.col("u").alias("v"), F.col("least").alias("u"))
-        links = side.union(least.select("v", F.col("least").alias("u"))).distinct().checkpoint()
+        links = stored(side.union(least.select("v", F.col("least").alias("u"))).distinct())
         state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(v, u))")).first()
         if state == before:
             break

@@ -1,10 +1,12 @@
-"""Joins whose left side may have keys that hold a large part of all rows."""
+"""Joins whose left side may have keys that hold a large part of all rows, and stored steps of repeated joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherloom.session import run_folder
+
 
 def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: Column, *, parts: int = 8, how: str = "left") -> DataFrame:
     """Join ``rows`` with ``lookup``, which has one row for each ``key``, so that a frequent key meets in no single task.
@@ -15,3 +17,14 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: Column, *, par
     salted = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
     repeated = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     return salted.join(repeated, [key, "_part"], how).drop("_part")
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read back.
+
+    For results that are joined again and again: a checkpoint passes on the planner's size estimate, which multiplies
+    with every join, while a stored table has its true size.
+    """
+    folder = run_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

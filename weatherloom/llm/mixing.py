@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weatherloom.llm.joins import stored
 from weatherloom.operators.dimension import number_in_order
 from weatherloom.session import work_root
 
@@ -90,7 +91,7 @@ def whole_copies(units: DataFrame, *, group: int = 300, seed: int = 1) -> DataFr
         groups = counts.agg(F.max("_groups")).first()[0] or 0
         counted = left.join(counts, F.col("source").eqNullSafe(F.col("_s")))
         dealt = counted.withColumn("_group", F.pmod(F.xxhash64("key", F.lit(level)), F.col("_groups")))
-        rounded = dealt.groupBy("source", "_group").applyInPandas(pairs, schema).checkpoint()
+        rounded = stored(dealt.groupBy("source", "_group").applyInPandas(pairs, schema))
         is_whole = F.col("_part").isin(0.0, 1.0)
         settled, left, level = settled.unionByName(rounded.where(is_whole)), rounded.where(~is_whole), level + 1
     return settled.unionByName(left).select("source", "key", (F.col("_whole") + F.round("_part")).cast("int").alias("copies"))

@@ -123,7 +123,8 @@ def write_shards(documents: DataFrame, ranks: bytes, folder: str, *, key: int, l
     """
     spark = documents.sparkSession
     work_root(spark)
-    packed(documents, ranks, layout).write.option("compression", "zstd").parquet(f"{folder}/sequences")
+    stored = packed(documents, ranks, layout).write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "9")
+    stored.parquet(f"{folder}/sequences")  # kept beside the shards, so it is packed tightly
     stored = spark.read.parquet(f"{folder}/sequences")
     sizes = stored.groupBy("part").agg(F.count("*").alias("n"))  # one row for each partition of the corpus
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.llm.joins import spread_join
+from weatherloom.llm.joins import spread_join, stored
 from weatherloom.session import work_root
 
 HIS = r"Mr|Sir|Herr|Herrn|M|Monsieur|Señor|Sr|Don|Господин|Г-н"
@@ -148,7 +148,7 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         real = drawn.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("_real"))
         judged = drawn.join(shared, ["kind", "surrogate"], "left").join(real, ["kind", "surrogate"], "left")
         again = F.coalesce("_real", F.lit(False)) | F.coalesce(F.col("_owner") != F.col("value"), F.lit(False))
-        judged = judged.select("kind", "value", "surrogate", "attempt", again.alias("_again")).checkpoint()
+        judged = stored(judged.select("kind", "value", "surrogate", "attempt", again.alias("_again")))
         if not judged.where("_again").limit(1).count():
             return judged.select("kind", "value", "surrogate")
         drawn = judged.select("kind", "value", (F.col("attempt") + F.col("_again").cast("int")).alias("attempt"))
