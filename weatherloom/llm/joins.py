@@ -14,9 +14,16 @@ def spread_join(rows: DataFrame, lookup: DataFrame, key: str, by: Column, *, par
     Every lookup row is repeated ``parts`` times, and each left row picks one of the repeats by the hash of ``by``
     (a column that differs between the rows of a key).
     """
-    salted = rows.withColumn("_part", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
-    repeated = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return salted.join(repeated, [key, "_part"], how).drop("_part")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def join_source(rows: DataFrame, by_source: DataFrame, by: Column) -> DataFrame:
+    """``rows`` with the columns of ``by_source``, which has one row for each ``source``, null included."""
+    key = F.struct(F.col("source").isNull(), F.coalesce("source", F.lit("")))
+    lookup = by_source.withColumn("_source", key).drop("source")
+    return spread_join(rows.withColumn("_source", key), lookup, "_source", by).drop("_source")
 
 
 def stored(rows: DataFrame) -> DataFrame:

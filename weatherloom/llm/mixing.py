@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.llm.joins import stored
+from weatherloom.llm.joins import join_source, stored
 from weatherloom.operators.dimension import number_in_order
 from weatherloom.session import work_root
 
@@ -87,10 +87,9 @@ def whole_copies(units: DataFrame, *, group: int = 300, seed: int = 1) -> DataFr
 
     groups, level = 2, 0
     while groups > 1:
-        counts = left.groupBy("source").agg(F.ceil(F.count("*") / group).alias("_groups")).withColumnRenamed("source", "_s").checkpoint()
+        counts = left.groupBy("source").agg(F.ceil(F.count("*") / group).alias("_groups")).checkpoint()
         groups = counts.agg(F.max("_groups")).first()[0] or 0
-        counted = left.join(counts, F.col("source").eqNullSafe(F.col("_s")))
-        dealt = counted.withColumn("_group", F.pmod(F.xxhash64("key", F.lit(level)), F.col("_groups")))
+        dealt = join_source(left, counts, F.col("key")).withColumn("_group", F.pmod(F.xxhash64("key", F.lit(level)), F.col("_groups")))
         rounded = stored(dealt.groupBy("source", "_group").applyInPandas(pairs, schema))
         is_whole = F.col("_part").isin(0.0, 1.0)
         settled, left, level = settled.unionByName(rounded.where(is_whole)), rounded.where(~is_whole), level + 1
@@ -115,13 +114,11 @@ def mix(documents: DataFrame, *, weights: tuple[int, ...] = WEIGHTS, total: floa
     targets = source_targets(sizes, weights=weights, total=total, most=most).checkpoint()
     due = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     units = rows.groupBy("source", "_key").agg(F.sum("size").alias("size"))
-    # One row for each source, so the planner broadcasts it while it is small.
-    paid = units.withColumnRenamed("source", "_s").join(targets, F.col("_s").eqNullSafe(F.col("source")), "left")
-    copies = whole_copies(paid.select(F.col("_s").alias("source"), F.col("_key").alias("key"), "size", due.alias("copies")), seed=seed)
+    paid = join_source(units, targets, F.col("_key"))
+    copies = whole_copies(paid.select("source", F.col("_key").alias("key"), "size", due.alias("copies")), seed=seed)
     decided = copies.select(F.col("source").alias("_s"), F.col("key").alias("_k"), "copies")
     joined = rows.join(decided, (F.col("_key") == F.col("_k")) & F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s", "_k")
-    named = targets.withColumnRenamed("source", "_s")
-    return joined.join(named, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
+    return join_source(joined, targets, F.col("_key"))
 
 
 def take(documents: DataFrame, **how) -> DataFrame:
