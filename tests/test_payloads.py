@@ -107,3 +107,11 @@ def test_quarantine_keeps_bodies(spark):
     frame = geo_frame(spark, [(200, "{}"), (200, json.dumps({"results": [{"name": "a", "latitude": 1, "longitude": 2}]}))])
     q = payloads.quarantine({"geocode": frame}).collect()
     assert [(r["request_id"], r["error_kind"], r["body"]) for r in q] == [(0, "missing_field", "{}")]
+
+
+def test_json_without_the_needed_keys_is_not_a_broken_response(spark):
+    bodies = [(200, b) for b in ("[]", "null", '"text"', "7", "{}", "", None, "{", "<html>")]
+    expected = ["missing_field"] * 5 + ["network_api"] * 4
+    complete = {"geocode": '{"results": []}', "archive": daily(), "forecast": forecast()}
+    for call, frame in (("geocode", geo_frame), ("archive", resp_frame), ("forecast", resp_frame)):
+        assert classes(spark, call, frame(spark, [*bodies, (200, complete[call] + " trailing")])) == [*expected, "network_api"]

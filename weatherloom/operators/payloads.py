@@ -62,7 +62,7 @@ PAYLOADS = {
 
 
 def parsed(responses: DataFrame, kind: str) -> DataFrame:
-    """Responses with their body parsed once: ``_top`` keys, typed ``_p``, sub-object texts and keys.
+    """Responses with their body parsed once: whether it is ``_valid`` JSON, ``_top`` keys, typed ``_p``, sub-object texts and keys.
 
     Parsing happens in projections of its own, so Spark evaluates each JSON
     function once per row instead of once per use in the classification.
@@ -74,7 +74,9 @@ def parsed(responses: DataFrame, kind: str) -> DataFrame:
             F.get_json_object("body", "$.results").alias("_results"),
             F.get_json_object("body", "$.results[0]").alias("_first"),
         ]
-    stage = responses.select("*", F.json_object_keys("body").alias("_top"), F.from_json("body", schema).alias("_p"), *subs)
+    # Only a single complete JSON value makes an array of one; lenient parsing would accept text behind it.
+    valid = F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1, F.lit(False)).alias("_valid")
+    stage = responses.select("*", valid, F.json_object_keys("body").alias("_top"), F.from_json("body", schema).alias("_p"), *subs)
     sub_keys = [F.json_object_keys(f"_sub_{parent}").alias(f"_keys_{parent}") for parent, _ in needed]
     if kind == "geocode":
         sub_keys += [F.json_array_length("_results").alias("_n_results"), F.json_object_keys("_first").alias("_keys_first")]
@@ -84,7 +86,7 @@ def parsed(responses: DataFrame, kind: str) -> DataFrame:
 def error_of(kind: str) -> Column:
     """Error class of a :func:`parsed` response (null when usable)."""
     _, needed, arrays = PAYLOADS[kind]
-    network = ~_status_ok(F.col("status")) | F.col("_top").isNull()
+    network = ~_status_ok(F.col("status")) | ~F.col("_valid")
     if kind == "geocode":
         parent, fields = GEOCODE_NEEDED
         first_is_object = F.col("_keys_first").isNotNull()

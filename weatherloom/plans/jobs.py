@@ -57,6 +57,8 @@ def load_dimension(store: TableStore, seed: DataFrame | None = None, below: int
     return store.spark.createDataFrame([], DIM_SCHEMA)
 
 
+# Published after all other tables of a version, so a version that has it is complete.
+COMPLETION_TABLE = "tourism_fact"
 STAR_FACTS = ("archive_fact_weather", "forecast_fact_weather", "current_fact_weather", "tourism_fact")
 
 
@@ -82,7 +84,9 @@ def build_and_publish_star(
         dim = store.read("dim_ville", published, schema=DIM_SCHEMA)
     star = star_tables(archive, forecast, current, dim)
     tables = star.tables()
-    parallel({name: (lambda n=name: store.publish(tables[n], n, version=version)) for name in STAR_FACTS})
+    facts = [name for name in STAR_FACTS if name != COMPLETION_TABLE]
+    parallel({name: (lambda n=name: store.publish(tables[n], n, version=version)) for name in facts})
+    store.publish(tables[COMPLETION_TABLE], COMPLETION_TABLE, version=version)
     return {"dim_ville": dim, **{name: store.read(name, version) for name in STAR_FACTS}}
 
 

@@ -306,7 +306,7 @@ def run_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark, run_folder(spark, "run_daily"))
     daily.seed_histories(store, raw, run_date)
     seed = read_table(spark, tables_dir, "dim_ville")
-    daily.run_daily(store, raw, run_date, seed, read_back=False)
+    daily.run_daily(store, raw, run_date, seed, read_back=False, catch_up=False)  # the seeded histories hold all earlier rows
     return store.read("tourism_fact", daily.version_of(run_date))
 
 
