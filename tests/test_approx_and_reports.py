@@ -66,10 +66,11 @@ def test_recommendations_rank_every_forecast_city_once(spark):
 def test_profile_report_has_every_section(spark, scale):
     report = q.profile_history(spark, tables(scale)).toPandas()
     assert set(report["section"]) == {
-        "shape", "statistics", "first_cities", "series", "availability", "histogram", "density"
+        "shape", "preview", "statistics", "first_cities", "series", "availability", "histogram", "density"
     }
     shapes = report[(report.section == "shape") & (report.item == "columns")].set_index("history")["value"]
     assert shapes.to_dict() == {"archive": 10.0, "forecast": 8.0, "current": 8.0}
+    assert report[report.section == "preview"].groupby("history")["value"].max().to_dict() == {"archive": 5.0, "forecast": 5.0, "current": 5.0}
     series = report[report.section == "series"]["value"].sum()
     bins = report[report.section == "histogram"]["value"].sum()
     assert series == bins

@@ -118,10 +118,10 @@ def test_csv_batch_routes_files_by_prefix_and_binds_by_header(spark, scratch):
 
 def test_landed_batch_prunes_partitions(spark, scratch):
     landing.write_raw(forecast_file(spark, "Bree", 1, [1.0]).unionByName(forecast_file(spark, "Bree", 1, [2.0], DAY + dt.timedelta(days=1))), scratch, "forecast")
-    day = landing.scan_landed_batch(spark, scratch, "forecast", DAY)
+    day = landing.read_landed(spark, scratch, "forecast", DAY)
     assert [r["temperature_2m"] for r in day.collect()] == [1.0]
     plan = day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(run_date" in plan
+    assert "PartitionFilters: [isnotnull(day" in plan
 
 
 def test_landing_keeps_very_long_and_odd_city_names(spark, scratch):
@@ -136,9 +136,25 @@ def test_landing_keeps_very_long_and_odd_city_names(spark, scratch):
     assert back == {"Santa/Orvela": 1.0, "Qu%enwen=kes ": 2.0, "Anwén": 3.0, long_name: 9.0}
 
 
-def test_scan_raw_batch_rejects_a_single_file_lacking_a_column(spark, scratch):
-    good = forecast_file(spark, "Bree", 1, [1.0, 2.0])
+@pytest.mark.parametrize("column", RAW_FORECAST_SCHEMA.names)
+def test_scan_raw_batch_rejects_a_single_file_lacking_a_column(spark, scratch, column):
+    good = forecast_file(spark, "Bree", 1, [1.0, None])
     good.write.parquet(f"{scratch}/t")
-    good.drop("time").withColumn("source_file", F.lit("raw/Dale.csv")).write.mode("append").parquet(f"{scratch}/t")
-    with pytest.raises(ValueError, match=r"lacks columns \['time'\]"):
+    good.drop(column).write.mode("append").parquet(f"{scratch}/t")
+    with pytest.raises(ValueError, match=rf"lacks columns \['{column}'\]"):
         landing.scan_raw_batch(spark, f"{scratch}/t", "forecast", DAY)
+
+
+def test_scan_raw_batch_looks_only_at_files_of_its_date(spark, scratch):
+    good = forecast_file(spark, "Bree", 1, [None, 2.0])
+    good.write.parquet(f"{scratch}/t")
+    later = forecast_file(spark, "Bree", 1, [3.0], DAY + dt.timedelta(days=1))
+    later.drop("rain").withColumn("humidity", F.lit(1)).write.mode("append").parquet(f"{scratch}/t")
+    assert {r["temperature_2m"] for r in landing.scan_raw_batch(spark, f"{scratch}/t", "forecast", DAY).collect()} == {None, 2.0}
+
+
+def test_csv_fields_may_hold_line_breaks(spark, scratch):
+    rows = [("Two\nlines", 1.0, 2.0, 3, 4.0, 0.0, 0.0, 10), ("One", 1.0, 2.0, 3, 4.0, 0.0, 0.0, 10)]
+    write_csv(spark.createDataFrame(rows, CURRENT_SCHEMA).coalesce(1), f"{scratch}/t")
+    back = read_csv_by_header(spark, f"{scratch}/t", CURRENT_SCHEMA, file_order=True).collect()
+    assert [(r["city"], r["line"]) for r in sorted(back, key=lambda r: r["line"])] == [("Two\nlines", 1), ("One", 2)]

@@ -262,6 +262,7 @@ STATISTICS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 def profile_report(
     shapes: DataFrame,
+    previews: dict[str, DataFrame],
     statistics: DataFrame,
     first_cities: DataFrame,
     series: DataFrame,
@@ -278,6 +279,10 @@ def profile_report(
     parts = [
         _section(shapes, "shape", F.col("history"), lit(None), lit("rows"), F.col("rows")),
         _section(shapes, "shape", F.col("history"), lit(None), lit("columns"), F.col("columns")),
+        *[
+            _section(rows, "preview", lit(name), F.to_json(F.struct(*[c for c in rows.columns if c != "rank"])), lit("rank"), F.col("rank"))
+            for name, rows in previews.items()
+        ],
         _section(stats_long, "statistics", F.col("history"), F.col("column_name"), F.col("stat"), F.col("v")),
         _section(first_cities, "first_cities", archive, F.col("city"), lit("rank"), F.col("rank")),
         _section(series, "series", archive, F.col("city"), F.col("measure"), F.col("n")),

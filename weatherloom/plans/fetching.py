@@ -12,42 +12,35 @@ from pyspark.sql import functions as F
 
 from weatherloom.operators.payloads import geocode_first_match
 from weatherloom.operators.requests import archive_params, forecast_params, geocode_params, request_urls
-from weatherloom.sources.fetch import Transport, fetch
+from weatherloom.sources.fetch import CALLS_PER_TASK, Transport, fetch
 from weatherloom.sources.versioned import TableStore
 
-# Calls in flight at once: one per task.
-DEFAULT_PARALLELISM = 8
-
-
-def geocode_fetch(locations: DataFrame, transport: Transport, parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+def geocode_fetch(locations: DataFrame, transport: Transport, calls_per_task: int = CALLS_PER_TASK) -> DataFrame:
     """One geocoding call per active location, by its name as stored."""
     active = locations.where(F.col("active")).select("location_id", "city")
     urls = request_urls(geocode_params(active, ["location_id"]), ["location_id"])
-    return fetch(urls.join(active, on="location_id"), transport, parallelism)
+    return fetch(urls.join(active, on="location_id"), transport, calls_per_task)
 
 
-def _geocoded(geocode: DataFrame) -> DataFrame:
-    """First match of each location-day's latest usable geocoding response, ending on its run date."""
+def _geocoded(geocode: DataFrame, keys: list[str]) -> DataFrame:
+    """First match of the latest usable geocoding response for each of ``keys``, ending on its run date."""
     matches = geocode_first_match(geocode).join(geocode.select("request_id", "run_date", "requested_at"), on="request_id")
-    latest = matches.groupBy("location_id", "run_date").agg(
-        F.max(F.struct("requested_at", "request_id", "latitude", "longitude")).alias("_m")
-    )
-    return latest.select(
-        "location_id", "run_date", F.col("run_date").alias("end_date"),
-        F.col("_m.latitude").alias("latitude"), F.col("_m.longitude").alias("longitude"),
+    latest = matches.groupBy(*keys).agg(
+        F.max(F.struct("requested_at", "request_id", F.col("run_date").alias("end_date"), "latitude", "longitude")).alias("_m")
     )
+    return latest.select(*keys, "_m.end_date", "_m.latitude", "_m.longitude")
 
 
-def archive_fetch(geocode: DataFrame, transport: Transport, parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+def archive_fetch(geocode: DataFrame, transport: Transport, calls_per_task: int = CALLS_PER_TASK) -> DataFrame:
     """One daily-archive call per geocoded location-day, from 2023-01-01 to the run date."""
     keys = ["location_id", "run_date"]
-    return fetch(request_urls(archive_params(_geocoded(geocode), keys), keys), transport, parallelism)
+    return fetch(request_urls(archive_params(_geocoded(geocode, keys), keys), keys), transport, calls_per_task)
 
 
-def forecast_fetch(geocode: DataFrame, transport: Transport, parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
-    """One five-day forecast call per geocoded location-day."""
-    keys = ["location_id", "run_date"]
-    return fetch(request_urls(forecast_params(_geocoded(geocode), keys), keys), transport, parallelism)
+def forecast_fetch(geocode: DataFrame, transport: Transport, calls_per_task: int = CALLS_PER_TASK) -> DataFrame:
+    """One five-day forecast call per geocoded location, at its latest coordinates."""
+    keys = ["location_id"]
+    return fetch(request_urls(forecast_params(_geocoded(geocode, keys), keys), keys), transport, calls_per_task)
 
 
 def keep_responses(store: TableStore, name: str, fetched: DataFrame) -> DataFrame:

@@ -12,15 +12,20 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from weatherloom.operators.dedup import history_schema, merge_history
+from weatherloom.operators.dedup import POS, append_batch, history_schema, merge_history, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
 from weatherloom.plans.star import star_tables
-from weatherloom.schemas import DATASETS, DIM_SCHEMA, Dataset
+from weatherloom.schemas import DATASETS, DIM_SCHEMA, FILE_ORDER_COLUMNS, Dataset
 from weatherloom.sources.versioned import TableStore
 
 T = TypeVar("T")
 
 HISTORY_TABLES = {"archive": "archive_history", "forecast": "forecast_history", "current": "current_history"}
+# What makes two landed rows values of the same thing, for tables that keep only the latest.
+UPSERT_KEYS = {
+    "archive": ["city", "latitude", "longitude", "date"],
+    "forecast": ["city", "latitude", "longitude", "time"],
+}
 
 
 def load_history(store: TableStore, dataset: Dataset, below: int | None = None) -> DataFrame | None:
@@ -47,6 +52,22 @@ def merge_into_store(store: TableStore, dataset: str, batch: DataFrame, version:
     return store.read(HISTORY_TABLES[dataset], published, schema=history_schema(ds))
 
 
+def upsert_into_store(store: TableStore, dataset: str, batch: DataFrame, version: int | None = None) -> DataFrame:
+    """Merge cleaned landed rows into the saved ``<dataset>_latest`` table and publish a new version.
+
+    The table holds the last row in file order for each of ``UPSERT_KEYS``,
+    with its ``run_date``.  Files may arrive in any batches and any order, and
+    more than once.  Returns the published table, read back.
+    """
+    ds, name = DATASETS[dataset], f"{dataset}_latest"
+    rows = with_position(batch.select(*ds.columns, *FILE_ORDER_COLUMNS))
+    saved = store.latest_version(name, below=version)
+    if saved is not None:
+        rows = append_batch(store.read(name, saved, schema=history_schema(ds)), rows)
+    published = store.publish(upsert_latest(rows, UPSERT_KEYS[dataset], ds.columns), name, version=version)
+    return store.read(name, published).select(*ds.columns, "run_date", POS)
+
+
 def load_dimension(store: TableStore, seed: DataFrame | None = None, below: int | None = None) -> DataFrame:
     """The saved dimension (latest version, or latest below ``below``), else ``seed``, else empty."""
     version = store.latest_version("dim_ville", below=below)
@@ -57,6 +78,15 @@ def load_dimension(store: TableStore, seed: DataFrame | None = None, below: int
     return store.spark.createDataFrame([], DIM_SCHEMA)
 
 
+def save_dimension(store: TableStore, cities: DataFrame, seed: DataFrame | None = None, version: int | None = None) -> DataFrame:
+    """The saved dimension extended by ``cities``; a new version is published only when it gained members."""
+    dim = load_dimension(store, seed, below=version)
+    if new_dimension_members(cities, dim).isEmpty():
+        return dim
+    published = store.publish(extend_dimension(dim, cities), "dim_ville", version=version)
+    return store.read("dim_ville", published, schema=DIM_SCHEMA)
+
+
 # Published after all other tables of a version, so a version that has it is complete.
 COMPLETION_TABLE = "tourism_fact"
 STAR_FACTS = ("archive_fact_weather", "forecast_fact_weather", "current_fact_weather", "tourism_fact")
@@ -76,12 +106,7 @@ def build_and_publish_star(
     are joined against the written dimension, so every published id is
     readable.  Returns the published tables.
     """
-    dim = load_dimension(store, seed_dim, below=version)
-    added = new_dimension_members(archive.select("city"), dim)
-    if not added.isEmpty():
-        extended = extend_dimension(dim, archive.select("city"))
-        published = store.publish(extended, "dim_ville", version=version)
-        dim = store.read("dim_ville", published, schema=DIM_SCHEMA)
+    dim = save_dimension(store, archive.select("city"), seed_dim, version)
     star = star_tables(archive, forecast, current, dim)
     tables = star.tables()
     facts = [name for name in STAR_FACTS if name != COMPLETION_TABLE]

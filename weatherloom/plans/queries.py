@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import history_schema, keep_last, upsert_latest, with_position
@@ -24,9 +24,9 @@ from weatherloom.plans import star as star_plan
 from weatherloom.plans.history import merge_archive_history as fold_archive
 from weatherloom.plans.history import merge_current_history as fold_current
 from weatherloom.plans.history import merge_forecast_history as fold_forecast
-from weatherloom.plans.jobs import HISTORY_TABLES, build_and_publish_star, merge_into_store, parallel
+from weatherloom.plans.jobs import HISTORY_TABLES, build_and_publish_star, merge_into_store, parallel, save_dimension, upsert_into_store
 from weatherloom.schemas import ARCHIVE, CURRENT, DATASETS, FORECAST
-from weatherloom.session import run_folder, work_root
+from weatherloom.session import run_folder
 from weatherloom.sources import landing
 from weatherloom.sources.raw import read_raw, read_table
 from weatherloom.sources.versioned import TableStore
@@ -103,9 +103,9 @@ def new_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extended_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved dimension plus new archive cities numbered after its maximum id."""
-    raw = read_table(spark, tables_dir, "raw_archive")
-    return extend_dimension(read_table(spark, tables_dir, "dim_ville"), raw.select("city"))
+    """The saved dimension plus new archive cities numbered after its maximum id, saved if it gained any."""
+    store = TableStore(spark, run_folder(spark, "extend_dimension"))
+    return save_dimension(store, read_table(spark, tables_dir, "raw_archive").select("city"), read_table(spark, tables_dir, "dim_ville"))
 
 
 def unmatched_fact_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,25 +130,23 @@ def approx_city_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_grouped_medians(forecast, "city", star_plan.CITY_MEDIANS)
 
 
-def _upsert_published(spark: SparkSession, tables_dir: str, dataset: str, keys: list[str]) -> DataFrame:
-    ds = DATASETS[dataset]
+def _upsert_published(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
+    """Save the latest values of all earlier run dates, then merge the last run date's files into them."""
     store = TableStore(spark, run_folder(spark, f"{dataset}_upsert"))
-    name = f"{dataset}_latest"
-    rows = with_position(read_raw(spark, tables_dir, dataset)).select(*ds.columns, "_pos")
-    if store.exists(name):
-        rows = store.read(name).select(*ds.columns, "_pos").unionByName(rows)
-    version = store.publish(upsert_latest(rows, keys, ds.columns), name)
-    return store.read(name, version).select(*ds.columns, "run_date")
+    raw = read_raw(spark, tables_dir, dataset)
+    last = F.col("run_date").eqNullSafe(F.lit(raw.agg(F.max("run_date")).first()[0]))
+    upsert_into_store(store, dataset, raw.where(~last))
+    return upsert_into_store(store, dataset, raw.where(last)).select(*DATASETS[dataset].columns, "run_date")
 
 
 def forecast_upsert_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest forecast for each place and hour, a true upsert in file order."""
-    return _upsert_published(spark, tables_dir, "forecast", ["city", "latitude", "longitude", "time"])
+    return _upsert_published(spark, tables_dir, "forecast")
 
 
 def archive_upsert_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest archive values for each place and day, a true upsert in file order."""
-    return _upsert_published(spark, tables_dir, "archive", ["city", "latitude", "longitude", "date"])
+    return _upsert_published(spark, tables_dir, "archive")
 
 
 def latest_current_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,8 +249,10 @@ def _responses(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def extract_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classify every API response as usable or by error class."""
-    return payloads.extract_status(_responses(spark, tables_dir))
+    """Classify every API response as usable or by error class; rejected ones are saved with their body."""
+    responses = _responses(spark, tables_dir)
+    TableStore(spark, run_folder(spark, "extract_status")).publish(payloads.quarantine(responses), "response_quarantine")
+    return payloads.extract_status(responses)
 
 
 def geocode_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,25 +331,14 @@ def scan_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every forecast extraction, in landing order, into the run-date/city layout; read it back.
+    """Land every forecast extraction into the run-date/city layout and read it back.
 
-    Extractions for one run date and city are written in waves of increasing
-    ``ingested_at``, each a dynamic partition overwrite, so a later write
-    replaces the earlier file of that city and day and nothing else.
+    A later landing of the same run date and city would replace the earlier
+    one, so only the last landing of each is written, in a single write.
     """
-    raw = read_raw(spark, tables_dir, "forecast")
-    rows = raw.dropDuplicates(["source_file", "ingested_at", "line"])
-    landings = raw.select("run_date", "city", "ingested_at").distinct()
-    wave = F.dense_rank().over(Window.partitionBy("run_date", "city").orderBy("ingested_at"))
-    waved = rows.join(landings.withColumn("_wave", wave), on=["run_date", "city", "ingested_at"])
     root = run_folder(spark, "write_raw")
-    work_root(spark)
-    waved = waved.checkpoint()
-    waves = waved.agg(F.max("_wave").alias("n")).collect()[0]["n"] or 0
-    for w in range(1, waves + 1):
-        landing.write_raw(waved.where(F.col("_wave") == w), root, "forecast")
-    back = landing.read_landed(spark, root, "forecast")
-    return back.select(*FORECAST.columns, "run_date")
+    landing.write_raw(landing.latest_landing(read_raw(spark, tables_dir, "forecast")), root, "forecast")
+    return landing.read_landed(spark, root, "forecast").select(*FORECAST.columns, "run_date")
 
 
 def publish_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,15 +399,19 @@ def recommend_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole exploration profile as one long table.
 
-    Columns ``section, history, subject, item, value``: shapes, summary
-    statistics, first cities, series sizes, availability, histogram bins and
-    density points.  Preview rows are the ``preview_rows`` job.
+    Columns ``section, history, subject, item, value``: shapes, first rows (as
+    JSON), summary statistics, first cities, series sizes, availability,
+    histogram bins and density points.  The histories are published first, so
+    no section merges the landed files again.
     """
-    hist = _positioned_histories(spark, tables_dir)
+    store = TableStore(spark, run_folder(spark, "profile_history"))
+    raw = _raw(spark, tables_dir)
+    hist = parallel({n: (lambda n=n: merge_into_store(store, n, raw[n])) for n in raw})
     data = {name: df.select(*DATASETS[name].columns) for name, df in hist.items()}
     long = profiles.measure_long(data["archive"], "city", PLOTTED)
     return profiles.profile_report(
         shapes=profiles.table_shape({n: (df, len(DATASETS[n].columns)) for n, df in data.items()}),
+        previews={n: profiles.preview_rows(df, DATASETS[n].columns) for n, df in hist.items()},
         statistics=reduce(DataFrame.unionByName, [profiles.describe_columns(df, n, DATASETS[n].numeric) for n, df in data.items()]),
         first_cities=profiles.first_distinct_keys(hist["archive"], "city", 3),
         series=long.groupBy("city", "measure").agg(F.count(F.lit(1)).alias("n")),

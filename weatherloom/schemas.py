@@ -125,13 +125,6 @@ CURRENT = Dataset(
 )
 DATASETS = {d.name: d for d in (ARCHIVE, FORECAST, CURRENT)}
 
-# Columns every landed row carries; a file where one is entirely null lacks it.
-REQUIRED_COLUMNS = {
-    "archive": ["city", "latitude", "longitude", "date", *FILE_ORDER_COLUMNS],
-    "forecast": ["city", "latitude", "longitude", "time", *FILE_ORDER_COLUMNS],
-    "current": ["city", "latitude", "longitude", *FILE_ORDER_COLUMNS],
-}
-
 # API payload shapes: only the fields the job reads.  Values stay nullable,
 # so JSON null inside an array is a null element.
 GEOCODE_PAYLOAD = T.StructType([

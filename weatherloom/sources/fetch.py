@@ -1,7 +1,7 @@
 """The fetch stage: call the weather services for many requests in parallel.
 
-Requests are rows; Spark spreads them over ``partitions`` tasks, which bounds
-how many calls run at once, and each task calls its transport for its rows.
+Requests are rows; Spark deals them to tasks of a few calls each, so the tasks
+grow with the requests, and the executors' cores bound how many calls run at once.
 Every call yields a row with status, body and error text, so one failure
 never stops the others.  Fetching is a side effect: write the responses
 (``TableStore.publish``) before anything else reads them, since Spark may
@@ -26,6 +26,7 @@ from weatherloom.session import python_workers_can_import
 Transport = Callable[[str], tuple[int | None, str | None, str | None]]
 
 DEFAULT_TIMEOUT = 10.0
+CALLS_PER_TASK = 5
 
 
 class HttpTransport:
@@ -53,7 +54,7 @@ RESPONSE_FIELDS = [
 ]
 
 
-def fetch(requests: DataFrame, transport: Transport, partitions: int) -> DataFrame:
+def fetch(requests: DataFrame, transport: Transport, calls_per_task: int = CALLS_PER_TASK) -> DataFrame:
     """Call ``transport`` for the ``url`` of every request row; keep the row's other columns.
 
     Adds ``requested_at`` (UTC wall clock when the call started), ``status``,
@@ -78,4 +79,5 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int) -> DataFra
                 error=errors,
             )
 
-    return requests.repartition(partitions).mapInPandas(call_all, schema)
+    tasks = max(1, -(-requests.count() // calls_per_task))
+    return requests.repartition(tasks).mapInPandas(call_all, schema)
