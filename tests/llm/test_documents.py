@@ -257,7 +257,8 @@ def test_shards_give_back_every_text(spark, scratch):
     where = sequences.write_shards(documents(spark, rows).coalesce(2), ranks, f"{scratch}/out", key=3, layout=layout).collect()
     assert sorted(r.slot for r in where) == list(range(len(where)))
     shards = {int(p.parent.name.split("=")[1]): np.fromfile(p, layout.record) for p in __import__("pathlib").Path(scratch).glob("out/shards/*/part-*")}
-    stored = spark.read.parquet(f"{scratch}/out/sequences").orderBy("part", "local").collect()
+    packed = spark.read.parquet(f"{scratch}/out/sequences").withColumn("tokens", sequences.unpacked("tokens", layout))
+    stored = packed.orderBy("part", "local").collect()
     in_shards = Counter(shards[r.shard][r.offset // layout.record.itemsize]["tokens"].tobytes() for r in where)
     assert in_shards == Counter(bytes(r.tokens) for r in stored) and sum(map(len, shards.values())) == len(where)
     tokens = np.concatenate([np.frombuffer(r.tokens, np.uint16)[: r.n_tokens] for r in stored])

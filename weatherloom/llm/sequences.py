@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weatherloom.llm.textbytes import mix
@@ -28,6 +28,8 @@ from weatherloom.session import work_root
 #: Splits a text into the pieces that byte-pair encoding works on; it belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 4
+#: Zstandard level of stored sequences.
+LEVEL = 9
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,7 @@ def permute(index: np.ndarray, total: int, key: int) -> np.ndarray:
 def packed(documents: DataFrame, ranks: bytes, layout: Layout = Layout()) -> DataFrame:
     """``(part, local, doc_ids, n_tokens, tokens)``: the sequences packed from each partition, in its order.
 
+    ``tokens`` are compressed one sequence at a time, so they stay small in storage and in shuffles; see :func:`unpacked`.
     Every text is followed by the end token and may go on in the next sequence; the last sequence of a partition is
     filled up with end tokens, which ``n_tokens`` leaves out.  ``doc_ids`` are the documents with a token in the
     sequence.  Null texts give no tokens, empty ones only the end token.
@@ -78,13 +81,14 @@ def packed(documents: DataFrame, ranks: bytes, layout: Layout = Layout()) -> Dat
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, part = _encoding(shared.value), TaskContext.get().partitionId()
+        codec = pa.Codec("zstd", LEVEL)
         waiting, ids, local = np.zeros(0, np.uint16), [], 0  # ids: documents in waiting, with where they end
         rows: list[tuple] = []
 
         def cut(tokens: np.ndarray, n: int) -> None:
             nonlocal ids, local
             inside = [doc for k, (doc, _) in enumerate(ids) if k == 0 or ids[k - 1][1] < n]
-            rows.append((part, local, [d for d in inside if d is not None], n, tokens.tobytes()))
+            rows.append((part, local, [d for d in inside if d is not None], n, codec.compress(tokens.tobytes(), asbytes=True)))
             ids, local = [(doc, end - n) for doc, end in ids if end > n], local + 1
 
         def table() -> pa.RecordBatch:
@@ -113,6 +117,18 @@ def packed(documents: DataFrame, ranks: bytes, layout: Layout = Layout()) -> Dat
     return texts.mapInArrow(pack, "part int, local long, doc_ids array<long>, n_tokens int, tokens binary")
 
 
+def unpacked(tokens: str, layout: Layout = Layout()) -> Column:
+    """The ``length`` token ids, two bytes each, of a column of compressed sequences."""
+    size = layout.record["tokens"].itemsize
+
+    @F.arrow_udf("binary")
+    def unpack(sequences: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd")
+        return pa.array([codec.decompress(s.as_buffer(), size, asbytes=True) for s in sequences], pa.binary())
+
+    return unpack(tokens)
+
+
 def write_shards(documents: DataFrame, ranks: bytes, folder: str, *, key: int, layout: Layout = Layout()) -> DataFrame:
     """Write ``documents(doc_id, text)`` as shards under ``folder`` and return where every sequence is.
 
@@ -136,7 +152,8 @@ def write_shards(documents: DataFrame, ranks: bytes, folder: str, *, key: int, l
 
     placed = stored.join(F.broadcast(offsets), "part").withColumn("slot", slot(F.col("_first") + F.col("local")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / layout.per_shard).cast("int"))
-    ordered = placed.select("shard", "slot", "tokens").repartitionById(max(1, -(-total // layout.per_shard)), "shard").sortWithinPartitions("shard", "slot")
+    dealt = placed.select("shard", "slot", "tokens").repartitionById(max(1, -(-total // layout.per_shard)), "shard")
+    ordered = dealt.withColumn("tokens", unpacked("tokens", layout)).sortWithinPartitions("shard", "slot")
     ordered.select("shard", F.col("tokens").cast("string")).write.partitionBy("shard").text(f"{folder}/shards")
     offset = (F.col("slot") % layout.per_shard * layout.record.itemsize).alias("offset")
     return placed.select("slot", "shard", offset, "n_tokens", "doc_ids")
