@@ -20,7 +20,7 @@ def long_of(spark, groups: dict[str, list]):
 
 def test_describe_example(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
-    row = profiles.describe_columns(df, "t", ["x"]).first()
+    row = profiles.describe_tables({"t": (df, ["x"])}).first()
     assert row["count"] == 4 and row["mean"] == 4.0
     assert math.isclose(row["std"], 4.082483, rel_tol=1e-6)
     assert (row["q25"], row["q50"], row["q75"]) == (1.75, 2.5, 4.75)
@@ -28,11 +28,20 @@ def test_describe_example(spark):
 
 def test_describe_empty_and_single(spark):
     df = spark.createDataFrame([(None, 1.0), (None, None)], "x double, y double")
-    rows = {r["column_name"]: r for r in profiles.describe_columns(df, "t", ["x", "y"]).collect()}
+    rows = {r["column_name"]: r for r in profiles.describe_tables({"t": (df, ["x", "y"])}).collect()}
     assert rows["x"]["count"] == 0 and rows["x"]["mean"] is None and rows["x"]["q50"] is None
     assert rows["y"]["count"] == 1 and rows["y"]["std"] is None and rows["y"]["q75"] == 1.0
 
 
+def test_describe_agrees_with_numpy_over_many_ranges(spark):
+    columns = {"x": [float(k * 7919 % 613) for k in range(2_000)], "y": [0.0] * 1_500 + [float(k) for k in range(500)]}
+    df = spark.createDataFrame(list(zip(*columns.values())), "x double, y double")
+    for row in profiles.describe_tables({"t": (df, ["x", "y"])}).collect():
+        values = np.array(columns[row["column_name"]])
+        expected = [len(values), values.mean(), values.std(ddof=1), values.min(), *np.percentile(values, [25, 50, 75]), values.max()]
+        assert np.allclose([row[c] for c in ("count", "mean", "std", "min", "q25", "q50", "q75", "max")], expected, rtol=1e-12)
+
+
 def test_medians_interpolate_and_skip_nulls(spark):
     df = spark.createDataFrame([(1, 0.0), (1, 3.0), (2, 1.0), (2, 2.0), (2, None), (None, 5.0)], "k int, v double")
     out = {r["k"]: r["m"] for r in grouped_medians(df, "k", {"v": "m"}).collect()}

@@ -81,42 +81,76 @@ def measure_availability(df: DataFrame, key: str, measures: list[str]) -> DataFr
     return long.select(key, "measure", "n", status.alias("status"))
 
 
-def _stat_row(name: str, c: Column, with_moments: bool, approx: int | None) -> list[Column]:
-    c = c.cast("double")
-    if approx:
-        quart = F.percentile_approx(c, QUARTILES, approx)
-    else:
-        quart = F.percentile(c, QUARTILES)
-    out = [F.count(c).alias(f"{name}__count")]
-    if with_moments:
-        out += [F.avg(c).alias(f"{name}__mean"), F.stddev_samp(c).alias(f"{name}__std"), F.min(c).alias(f"{name}__min")]
-    out.append(quart.alias(f"{name}__q"))
-    if with_moments:
-        out.append(F.max(c).alias(f"{name}__max"))
-    return out
-
-
-def describe_columns(df: DataFrame, label: str, columns: list[str], approx: int | None = None) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of each column, one row per column.
-
-    One pass computes every statistic of every column; quartiles interpolate
-    linearly between neighbours at position ``(count - 1) * p``.  With
-    ``approx`` set, quartiles are stored values within ``count / approx``
-    ranks instead, with bounded memory, and only counts and quartiles are kept.
+def approx_quartiles(df: DataFrame, label: str, columns: list[str], accuracy: int) -> DataFrame:
+    """Count and quartiles of each column, one row per column; quartiles are stored values within ``count / accuracy`` ranks."""
+    found = df.agg(*[
+        F.struct(F.count(c).alias("count"), F.percentile_approx(F.col(c).cast("double"), QUARTILES, accuracy).alias("q")).alias(c)
+        for c in columns
+    ])
+    rows = [
+        F.struct(
+            F.lit(label).alias("history"),
+            F.lit(c).alias("column_name"),
+            F.col(f"{c}.count").alias("count"),
+            *[F.col(f"{c}.q")[i].alias(f"q{int(p * 100)}") for i, p in enumerate(QUARTILES)],
+        )
+        for c in columns
+    ]
+    return found.select(F.inline(F.array(*rows)))
+
+
+def describe_tables(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max of the named columns of each table, one row per column.
+
+    Rows are first reduced to distinct values with their counts.  These are
+    sorted by range, and running counts over the ranges tell which value stands
+    at a quartile's rank, so a column's distinct values never meet in one task.
+    Quartiles interpolate linearly between neighbours at position
+    ``(count - 1) * p``.  A column without values has count 0 and nulls.
     """
-    moments = approx is None
-    aggs = [a for c in columns for a in _stat_row(c, F.col(c), moments, approx)]
-    wide = df.agg(*aggs)
-    rows = []
-    for c in columns:
-        fields = [F.lit(label).alias("history"), F.lit(c).alias("column_name"), F.col(f"{c}__count").alias("count")]
-        if moments:
-            fields += [F.col(f"{c}__mean").alias("mean"), F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min")]
-        fields += [F.col(f"{c}__q")[i].alias(f"q{int(p * 100)}") for i, p in enumerate(QUARTILES)]
-        if moments:
-            fields.append(F.col(f"{c}__max").alias("max"))
-        rows.append(F.struct(*fields))
-    return wide.select(F.inline(F.array(*rows)))
+    keys = ["history", "column_name"]
+
+    def values(label: str, df: DataFrame, columns: list[str]) -> DataFrame:
+        cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+        return df.select(F.lit(label).alias("history"), F.inline(F.array(*cells)))
+
+    long = reduce(DataFrame.unionByName, [values(label, *table) for label, table in tables.items()])
+    counts = value_counts(long.where("value is not null"), keys)
+    ranges = counts.repartitionByRange(*keys, "value").withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = ranges.groupBy(*keys, "_range").agg(F.sum("cnt").alias("_size"), F.sum(F.col("cnt") * F.col("value")).alias("_sum"))
+    column = Window.partitionBy(*keys)
+    earlier = column.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *keys,
+        "_range",
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(column).alias("_n"),
+        (F.sum("_sum").over(column) / F.sum("_size").over(column)).alias("_mean"),
+    )
+    up_to = F.sum("cnt").over(Window.partitionBy(*keys, "_range").orderBy("value"))
+    ranked = ranges.withColumn("_up_to", up_to).join(offsets, [*keys, "_range"]).withColumn("_end", F.col("_offset") + F.col("_up_to"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("cnt")), F.col("value")))
+
+    def quartile(p: float) -> Column:
+        position = (F.col("_n") - 1) * p
+        part = F.max(position - F.floor(position))
+        low, high = at(F.floor(position)), at(F.ceil(position))
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high).alias(f"q{int(p * 100)}")
+
+    squares = F.sum(F.col("cnt") * F.pow(F.col("value") - F.col("_mean"), 2))
+    found = ranked.groupBy(*keys).agg(
+        F.max("_n").alias("_count"),
+        F.max("_mean").alias("mean"),
+        F.when(F.max("_n") > 1, F.sqrt(squares / (F.max("_n") - 1))).alias("std"),
+        F.min("value").alias("min"),
+        *[quartile(p) for p in QUARTILES],
+        F.max("value").alias("max"),
+    )
+    names = F.array(*[F.struct(F.lit(t).alias("history"), F.lit(c).alias("column_name")) for t, (_, columns) in tables.items() for c in columns])
+    described = long.sparkSession.range(1).select(F.inline(names)).join(found, keys, "left")
+    return described.select(*keys, F.coalesce("_count", F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def _log2_exact(n: Column) -> Column:

@@ -193,15 +193,14 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def describe_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of every numeric history column."""
     hist = _positioned_histories(spark, tables_dir)
-    parts = [profiles.describe_columns(df, name, DATASETS[name].numeric) for name, df in hist.items()]
-    return reduce(DataFrame.unionByName, parts)
+    return profiles.describe_tables({name: (df, DATASETS[name].numeric) for name, df in hist.items()})
 
 
 def approx_describe_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact counts and approximate quartiles (1% rank error) of every numeric history column."""
     hist = _positioned_histories(spark, tables_dir)
     parts = [
-        profiles.describe_columns(df, name, DATASETS[name].numeric, approx=APPROX_ACCURACY)
+        profiles.approx_quartiles(df, name, DATASETS[name].numeric, APPROX_ACCURACY)
         for name, df in hist.items()
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -412,7 +411,7 @@ def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.profile_report(
         shapes=profiles.table_shape({n: (df, len(DATASETS[n].columns)) for n, df in data.items()}),
         previews={n: profiles.preview_rows(df, DATASETS[n].columns) for n, df in hist.items()},
-        statistics=reduce(DataFrame.unionByName, [profiles.describe_columns(df, n, DATASETS[n].numeric) for n, df in data.items()]),
+        statistics=profiles.describe_tables({n: (df, DATASETS[n].numeric) for n, df in data.items()}),
         first_cities=profiles.first_distinct_keys(hist["archive"], "city", 3),
         series=long.groupBy("city", "measure").agg(F.count(F.lit(1)).alias("n")),
         availability=profiles.measure_availability(data["archive"], "city", ASKED_FOR),
