@@ -191,6 +191,17 @@ def test_texts_far_from_their_language_are_rejected(spark):
     assert rules.judge(odd_documents(spark)).count() == len(ODD)
 
 
+def test_long_texts_without_function_words_are_rejected(spark):
+    def sentence(seed: int, n: int) -> str:
+        return " ".join(w for k, word in enumerate(words(seed, n)) for w in ((word, "the of and to in is".split()[k // 3 % 6]) if k % 3 == 0 else (word,)))
+
+    rows = [(k, sentence(k, 300), "en", "a") for k in range(30)]
+    strange = [(50, " ".join(words(50, 400)), "en", "a"), (51, " | ".join(words(51, 400)), "en", "a")]
+    found = {r.doc_id: r for r in rules.judge(documents(spark, rows + strange)).collect()}
+    assert all(found[k].kept for k, *_ in rows) and not found[50].kept and not found[51].kept
+    assert found[50].class_distance < 0.1 < 0.2 < found[50].word_distance
+
+
 def test_distance_of_histograms(spark):
     one, two = (F.array(*map(F.lit, x)) for x in ((0.5, 0.5, 0.0), (0.0, 0.5, 0.5)))
     row = spark.range(1).select(rules.distance(one, two), rules.distance(one, one), rules.distance(one, F.lit(None).cast("array<double>"))).first()
