@@ -158,13 +158,26 @@ def test_repeated_passages_stay_only_in_their_first_place(spark):
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 4), min_size=1, max_size=30), st.integers(1, 12))
-def test_each_window_has_its_smallest_line_picked(hashes, least):
-    h, w = np.array(hashes, np.int64), np.arange(len(hashes)) % 4 + 1
-    picked = lines.fingerprints(h, w, least)
-    for start in range(len(h)):
+def test_each_window_is_known_by_all_its_lines(hashes, least):
+    h, w = np.array(hashes, np.int64), np.arange(len(hashes)) % 4
+    found = dict(zip(*(x.tolist() for x in lines.windows(h, w, least))))
+    expected = {}
+    for start in np.flatnonzero(w).tolist():
         end = next((e for e in range(start, len(h) + 1) if w[start:e].sum() >= least), None)
         if end:
-            assert any(start <= p < end and h[p] == h[start:end].min() for p in picked)
+            expected[start] = tuple(hashes[start:end])
+    assert found.keys() == expected.keys()
+    assert all((found[a] == found[b]) == (expected[a] == expected[b]) for a in found for b in found)
+
+
+def test_passages_with_a_line_known_from_elsewhere_are_cut(spark):
+    texts = {}
+    for k in range(12):  # each run has another of its lines in an unrelated text before it
+        run = [" ".join(words(1000 + 10 * k + n, 10)) for n in range(6)]
+        texts |= {200 + k: [" ".join(words(3000 + k, 60)), *run], 300 + k: [*run, " ".join(words(4000 + k, 60))]}
+        texts |= {6 * k + n: [" ".join(words(5000 + 6 * k + n, 55)), run[n]] for n in range(6)}
+    rows = [(k, "\n".join(v), "en", "a") for k, v in texts.items()]
+    assert {r.doc_id: r.n_cut for r in lines.without_repeats(documents(spark, rows)).collect()} == {k: 6 * (k >= 300) for k in texts}
 
 
 def test_rule_counts_equal_a_brute_force(spark):

@@ -1,11 +1,11 @@
-"""Repeated passages across documents, found by winnowing over line hashes and cut from all but their first place.
+"""Repeated passages across documents, found by hashes of windows of lines and cut from all but their first place.
 
 A window is the shortest stretch of consecutive lines with at least
-``least_words`` words; the smallest line hash of every window becomes a
-fingerprint.  Two documents that share a run of whole lines with that many words
-share a window, and so a fingerprint.  Each fingerprint is joined with its first
-place in the corpus, and from there the match is extended line by line in both
-directions.  Runs of at least ``least_words`` words are cut from the later place.
+``least_words`` words, and is known by the hash of all its lines.  Two documents
+that share a run of whole lines with that many words share a window.  Each window
+is joined with its first place in the corpus, which holds the same words, and from
+there the match is extended line by line in both directions.  Runs of at least
+``least_words`` words are cut from the later place.
 """
 
 from __future__ import annotations
@@ -31,26 +31,14 @@ def line_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.array([len(line.split()) for line in lines], np.int32)
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray, least_words: int) -> list[int]:
-    """Lines picked as the last smallest hash of a window; lines without words are never picked."""
+def windows(hashes: np.ndarray, words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and hash of every window that begins with a line with words."""
     total = np.concatenate(([0], np.cumsum(words)))
     ends = np.searchsorted(total, total[:-1] + least_words)  # a window [start, end) holds least_words words or more
-    rank = np.where(words > 0, hashes, np.iinfo(np.int64).max)
-    waiting: list[int] = []  # a queue of lines with rising hashes: the first is the smallest of the window
-    picked, line, head = [], 0, 0
-    for start, end in enumerate(ends.tolist()):
-        if end > len(hashes):
-            break
-        while line < end:
-            while len(waiting) > head and rank[waiting[-1]] >= rank[line]:
-                waiting.pop()
-            waiting.append(line)
-            line += 1
-        while waiting[head] < start:
-            head += 1
-        if not picked or picked[-1] != waiting[head]:
-            picked.append(waiting[head])
-    return picked
+    starts = np.flatnonzero((words > 0) & (ends <= len(hashes)))
+    data = hashes.tobytes()
+    found = [xxhash.xxh64_intdigest(data[8 * start : 8 * end]) for start, end in zip(starts.tolist(), ends[starts].tolist())]
+    return starts, np.array(found, np.uint64).view(np.int64)
 
 
 def repeated_lines(own: np.ndarray, words: np.ndarray, first: np.ndarray, shift: int, least_words: int) -> np.ndarray:
@@ -67,22 +55,22 @@ def repeated_lines(own: np.ndarray, words: np.ndarray, first: np.ndarray, shift:
 
 
 def _lines(documents: DataFrame, least_words: int) -> DataFrame:
-    """``(doc_id, version, hashes, words, picked)`` of every text with at least ``least_words`` words."""
+    """``(doc_id, version, hashes, words)`` of every text with at least ``least_words`` words."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, version, text in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"]):
                 hashes, words = line_hashes(text.as_py())
-                if picked := fingerprints(hashes, words, least_words):
-                    rows.append((doc, version, hashes.tobytes(), words.tobytes(), picked))
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int32()))
-            columns = zip(*rows) if rows else ([], [], [], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "version", "hashes", "words", "picked"])
+                if words.sum() >= least_words:
+                    rows.append((doc, version, hashes.tobytes(), words.tobytes()))
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            columns = zip(*rows) if rows else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "version", "hashes", "words"])
 
     usable = documents.where("doc_id is not null and text is not null")
     usable = usable.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
-    return usable.mapInArrow(of, "doc_id long, version long, hashes binary, words binary, picked array<int>")
+    return usable.mapInArrow(of, "doc_id long, version long, hashes binary, words binary")
 
 
 def repeated_runs(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -93,20 +81,24 @@ def repeated_runs(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataF
     """
     work_root(documents.sparkSession)
     lines = _lines(documents, least_words)
-    lines = lines.groupBy("doc_id").agg(F.min(F.struct("version", "hashes", "words", "picked")).alias("t")).select("doc_id", "t.*").checkpoint()
+    lines = lines.groupBy("doc_id").agg(F.min(F.struct("version", "hashes", "words")).alias("t")).select("doc_id", "t.*").checkpoint()
 
-    @F.arrow_udf("array<bigint>")
-    def hash_at(hashes: pa.Array, picked: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(h.as_py(), np.int64)[p.as_py()].tolist() for h, p in zip(hashes, picked)], pa.list_(pa.int64()))
-
-    places = lines.select("doc_id", F.explode(F.arrays_zip(hash_at("hashes", "picked").alias("hash"), F.col("picked").alias("line"))).alias("p"))
-    places = places.select("doc_id", "p.hash", "p.line")
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = zip(batch["hashes"].to_pylist(), batch["words"].to_pylist())
+            each = [windows(np.frombuffer(h, np.int64), np.frombuffer(w, np.int32), least_words) for h, w in texts]
+            if each:
+                ids = np.repeat(batch["doc_id"].to_numpy(), [len(starts) for starts, _ in each])
+                starts, found = (np.concatenate(x) for x in zip(*each))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found), pa.array(starts.astype(np.int32))], ["doc_id", "hash", "line"])
+
+    places = lines.select("doc_id", "hashes", "words").mapInArrow(placed, "doc_id long, hash long, line int")
     first = places.groupBy("hash").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
     later = spread_join(places, first, "hash", F.col("doc_id"), how="inner").where(F.struct("doc_id", "line") > F.col("first"))
-    # One row for each pair of documents and distance between their lines, however many fingerprints agree.
+    # One row for each pair of documents and distance between their lines, however many windows agree.
     matches = later.select("doc_id", F.col("first.doc_id").alias("source"), (F.col("line") - F.col("first.line")).alias("shift")).distinct()
     sources = lines.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes"))
-    both = matches.join(sources, "source").join(lines.drop("picked"), "doc_id")
+    both = matches.join(sources, "source").join(lines, "doc_id")
 
     @F.arrow_udf("array<int>")
     def extend(own: pa.Array, words: pa.Array, source: pa.Array, shift: pa.Array) -> pa.Array:
