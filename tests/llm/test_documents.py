@@ -139,6 +139,18 @@ def test_alignment_equals_full_edit_distance():
         assert found == [{"item_id": 1, "edits": brute_edits(item, text)}]
 
 
+@pytest.mark.parametrize(("size", "edited"), [(60, [8]), (80, [9, 18, 27]), (60, [51]), (60, [5, 16, 27, 38]), (70, [3, 30, 66])])
+def test_edited_parts_of_items_are_found_wherever_the_edits_stand(size, edited):
+    for seed in range(8):
+        item = " ".join(words(700 + seed, 60))
+        part = list(item[100 : 100 + size])
+        for k in edited:
+            part[k] = "#"
+        text = " ".join(words(800 + seed, 30)).upper() + "!" + "".join(part) + "!" + " ".join(words(900 + seed, 30))
+        expected = min(brute_edits(item[k : k + 60], text) for k in range(90, 110 + size - 60))
+        assert leaks.PassageIndex([1], [item], leaks.Passage()).search(pa.array([text]))[0] == [{"item_id": 1, "edits": expected}]
+
+
 def test_repeated_passages_stay_only_in_their_first_place(spark):
     shared = [" ".join(words(20 + k, 20)) for k in range(4)]
     alone = [" ".join(words(40 + k, 15)) for k in range(6)]

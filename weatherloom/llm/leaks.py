@@ -5,8 +5,9 @@ It leaks into a text that holds it with at most ``edits`` single-character
 changes.  By the q-gram lemma such a place shares at least ``length + 1 - q *
 (edits + 1)`` q-grams with the item, all on diagonals (position in the text minus
 position in the item) within ``edits`` of each other.  So q-grams are counted in
-diagonal bands that overlap by half, places that reach the bound are kept, and
-each is verified by an alignment confined to its band.
+diagonal bands that overlap by half, and places that reach the bound are kept.
+From each the alignment goes on to both sides, so that every passage of the item
+that holds the shared q-gram is verified, wherever it begins.
 """
 
 from __future__ import annotations
@@ -115,26 +116,32 @@ class PassageIndex:
         begin = inside & near & (group[last] == group) & (band[last] == band)
         return row[begin], item[begin], i[begin], j[begin]
 
-    def aligned(self, data: np.ndarray, at: np.ndarray, row, item, i, j) -> np.ndarray:
-        """Fewest edits between each candidate's passage and the text, on diagonals within the edit budget."""
-        length, edits = self.length[item], self.edits[item]
-        start = np.minimum(j, self.at[item + 1] - length)
-        widest = int(edits.max(initial=0))
-        shift = np.arange(-widest, widest + 1)
-        text_at = (i - (j - start))[:, None] + shift
-        cost = np.where(np.abs(shift) <= edits[:, None], 0, 99).astype(np.int32)
-        low, high, best = at[row][:, None], at[row + 1][:, None], np.full(len(i), 99, np.int32)
-        for step in range(int(length.max(initial=0))):
-            on = step < length
-            place = text_at + step
+    def _reach(self, data: np.ndarray, at: np.ndarray, row, i, j, way: int) -> np.ndarray:
+        """Fewest edits between the next 0, 1, 2 ... bytes of the item from ``j`` and the text from ``i``, going up (1) or down (-1)."""
+        widest, steps = int(self.edits.max(initial=0)), int(self.length.max(initial=0))
+        shift = np.arange(-widest, widest + 1)  # bytes of the text passed, less those of the item
+        cost = np.tile(np.where(shift >= 0, shift, 99).astype(np.int32), (len(i), 1))
+        low, high = at[row][:, None], at[row + 1][:, None]
+        fewest = np.zeros((len(i), steps + 1), np.int32)
+        for step in range(steps):
+            place = i[:, None] + way * (step + shift)
             letter = data[np.clip(place, 0, len(data) - 1)]
-            other = (letter != self.data[np.minimum(start + step, len(self.data) - 1)][:, None]) | (place < low) | (place >= high)
+            other = (letter != self.data[np.clip(j + way * step, 0, len(self.data) - 1)][:, None]) | (place < low) | (place >= high)
             new = cost + other
             new[:, :-1] = np.minimum(new[:, :-1], cost[:, 1:] + 1)  # a character of the passage is missing
-            new = np.minimum.accumulate(new - shift, axis=1) + shift  # characters were put in
-            cost = np.where(on[:, None], new, cost)
-        best = np.where(np.abs(shift) <= edits[:, None], cost, 99).min(axis=1, initial=99)
-        return best
+            cost = np.minimum.accumulate(new - shift, axis=1) + shift  # characters were put in
+            fewest[:, step + 1] = cost.min(axis=1)
+        return fewest
+
+    def aligned(self, data: np.ndarray, at: np.ndarray, row, item, i, j) -> np.ndarray:
+        """Fewest edits between the text and any passage of the item that holds the candidate's q-gram."""
+        length = self.length[item][:, None]
+        after, before = self._reach(data, at, row, i, j, 1), self._reach(data, at, row, i - 1, j - 1, -1)
+        back = np.arange(after.shape[1])[None, :]  # how far before the q-gram the passage begins
+        start = j[:, None] - back
+        inside = (back <= length - Q) & (start >= self.at[item][:, None]) & (start + length <= self.at[item + 1][:, None])
+        total = before + np.take_along_axis(after, np.maximum(length - back, 0), axis=1)
+        return np.where(inside, total, 99).min(axis=1, initial=99)
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the items that leak into it, by position in the block, with the fewest edits found."""
@@ -145,8 +152,8 @@ class PassageIndex:
                 continue
             row, item, i, j = self.candidates(data, at)
             best: dict[tuple[int, int], int] = {}
-            for k in range(0, len(row), 50_000):
-                s = slice(k, k + 50_000)
+            for k in range(0, len(row), 20_000):
+                s = slice(k, k + 20_000)
                 edits = self.aligned(data, at, row[s], item[s], i[s], j[s])
                 good = edits <= self.edits[item[s]]
                 for r, b, e in zip(row[s][good].tolist(), item[s][good].tolist(), edits[good].tolist()):
