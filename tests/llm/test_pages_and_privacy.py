@@ -57,6 +57,25 @@ def test_surrogates_keep_type_and_identity(spark):
     assert (None, f"to {people[8]}", 1) in found
 
 
+def test_later_mentions_and_more_formats_are_replaced(spark):
+    # Invented people and numbers, made up for this test.
+    texts = [
+        "Frau Anna Schmidt came. Anna Schmidt said so, and Schmidt left.",
+        "Dr. Omar Haddad and Prof. Lena Vogt met Frau Dr. Anna Schmidt.",
+        "555-123-4567, 030 1234567, 123-45-6789, DE89370400440532013000, 2001:db8::8a2e:370:7334",
+        "On 2024-05-12 at 12:30:45 std::sort took 05/2024",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_replaced) for r in surrogates.with_surrogates(rows, "secret").collect()}
+    first = re.fullmatch(r"Frau (\w+ (\w+)) came\. (\w+ \w+) said so, and (\w+) left\.", found[0][0])
+    assert first and first[1] == first[3] and first[2] == first[4] != "Schmidt" and found[0][1] == 3
+    assert found[1][1] == 3 and found[1][0].endswith(f"met Frau Dr. {first[1]}.") and not re.search("Omar|Haddad|Lena|Vogt", found[1][0])
+    old, new = texts[2].split(", "), found[2][0].split(", ")
+    assert found[2][1] == 5 and all(a != b and re.sub(r"[0-9a-f]", "0", a) == re.sub(r"[0-9a-f]", "0", b) for a, b in zip(old, new))
+    assert int(new[3][4:] + "1314" + new[3][2:4]) % 97 == 1
+    assert found[3] == (texts[3], 0)
+
+
 def test_different_entities_stay_different(spark):
     texts = [(k, f"{k % 10}@{chr(97 + k // 10)}.de") for k in range(100)] + [(200 + k, f"Mr. {chr(65 + k)}a Bo") for k in range(26)]  # few letters to choose from
     found = surrogates.with_surrogates(spark.createDataFrame(texts, "doc_id long, text string"), "k").collect()

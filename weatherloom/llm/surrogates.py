@@ -1,7 +1,8 @@
 """Replace personal data by surrogates that look alike and keep who is who.
 
-Found are e-mail addresses, phone numbers, IPv4 addresses, card numbers, long
-hexadecimal secrets, and names behind a form of address.  A surrogate depends on
+Found are e-mail addresses, phone numbers, IP addresses, card, bank account and
+social security numbers, long hexadecimal secrets, and names behind a form of
+address, with all other mentions of such a name in its text.  A surrogate depends on
 a secret key and the entity alone, so an entity gets the same one everywhere.  It
 has the entity's type and format: digits stay digits, letters stay letters of
 their script, a card number keeps its checksum's verdict, and a given name comes
@@ -22,19 +23,31 @@ from weatherloom.session import work_root
 
 HIS = r"Mr|Sir|Herr|Herrn|M|Monsieur|Señor|Sr|Don|Господин|Г-н"
 HER = r"Mrs|Ms|Miss|Madam|Frau|Mme|Madame|Mlle|Señora|Sra|Doña|Госпожа|Г-жа"
+#: Titles that do not tell the gender; they may follow another form of address.
+ANY = r"Dr|Prof|Professor|Doctor|Docteur|Doktor|Доктор|Профессор"
+PEOPLE = ("his", "her", "any")
 #: Given names by gender and script.
 GIVEN_NAMES = {
     ("his", "latin"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Nico Oscar Paul".split(),
     ("her", "latin"): "Alma Berta Clara Diana Emma Frida Greta Helena Irene Julia Klara Laura Maria Nora Olga Paula".split(),
     ("his", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Максим Олег Павел Роман Семён Фёдор".split(),
     ("her", "cyrillic"): "Анна Вера Галина Дарья Елена Жанна Зоя Ирина Клара Лидия Мария Нина Ольга Полина Раиса София".split(),
+    ("any", "latin"): "Alex Andrea Chris Dominique Eli Jona Kim Luca Maxime Noa Robin Sam Sascha Toni Valentine Yael".split(),
+    ("any", "cyrillic"): "Валя Витя Женя Слава Саша Паша Шура Вася Тоня Лёля Мика Ника Рина Стася Ася Яся".split(),
 }
 #: Letters that stand for each other in surrogates.
 LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 
 
 def _after(titles: str) -> str:
-    return rf"(\p{{Lu}}(?<=(?<!\p{{L}})(?:{titles})\.? \p{{Lu}})[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?)"
+    more = rf"(?: (?:{ANY})\.?)?"
+    before = rf"(?<=(?<!\p{{L}})(?:{titles})\.?{more}{more} \p{{Lu}})"
+    return rf"((?!(?:{ANY})(?!\p{{L}}))\p{{Lu}}{before}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?)"
+
+
+_ALONE = r"(?<![\p{L}\p{N}.+-])"
+_ENDS = r"(?![\p{L}\p{N}]|[ .-]?\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
 
 
 PATTERN = "|".join((
@@ -42,24 +55,33 @@ PATTERN = "|".join((
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     r"(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
     r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    rf"{_ALONE}(?=\d)(?:\d{{3}}-\d\d-\d{{4}}|\d{{3}}[ .-]\d{{3}}[ .-]\d{{4}}|0\d{{2,4}}[ /-]\d{{3,4}}[ -]?\d{{2,5}}|0\d(?:[ .-]\d\d){{4}}){_ENDS}",
+    rf"[A-Z]{{2}}\d\d(?<![\p{{L}}\p{{N}}][A-Z]{{2}}\d\d)(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?![\p{{L}}\p{{N}}])",
+    rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\p{{L}}\p{{N}}:])",
     r"(?<![\p{L}\p{N}.])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*\d)[A-Fa-f0-9]{32,128}(?![\p{L}\p{N}])",
     _after(HIS),
     _after(HER),
+    _after(ANY),
 ))
-_HIS_GROUP = 1
+_HIS_GROUP, _HER_GROUP = 1, 2
 
 
-def _kind(entity: Column, his: Column) -> Column:
+def _kind(entity: Column, his: Column, her: Column) -> Column:
     """Type of a match, read off its characters; only for names does it matter whose title came before."""
     return (
         F.when(F.contains(entity, F.lit("@")), "email")
         .when(entity.rlike(r"^[+(]"), "phone")
         .when(entity.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "ip")
-        .when(entity.rlike(r"^[\d -]+$"), "card")
+        .when(entity.rlike(r"^\d{3}-\d\d-\d{4}$"), "social")
+        .when(entity.rlike(r"^\d(?:[ -]?\d){12,}$"), "card")
+        .when(entity.rlike(r"^[\d ./-]+$"), "phone")
+        .when(F.contains(entity, F.lit(":")), "ip6")
         .when(entity.rlike(r"^[A-Fa-f0-9]{32,}$"), "secret")
+        .when(entity.rlike(r"^[A-Z]{2}\d\d"), "account")
         .when(his != "", "his")
-        .otherwise("her")
+        .when(her != "", "her")
+        .otherwise("any")
     )
 
 
@@ -68,8 +90,8 @@ def _value(kind: Column, entity: Column) -> Column:
     country = F.regexp_extract(entity, r"^\+(\d+)\D", 1)
     digits = F.regexp_replace(entity, r"\D", "")
     return F.when(kind == "phone", F.concat(country, F.lit("+"), F.substr(digits, F.length(country) + 1))).when(
-        kind == "card", digits
-    ).when(kind.isin("email", "secret"), F.lower(entity)).otherwise(entity)
+        kind.isin("card", "social"), digits
+    ).when(kind == "account", F.replace(entity, F.lit(" "), F.lit(""))).when(kind.isin("email", "secret", "ip6"), F.lower(entity)).otherwise(entity)
 
 
 def _number(seed: Column, k: Column | int) -> Column:
@@ -101,6 +123,14 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda s, d: s + d) % 10
 
 
+def _account(value: Column, seed: Column) -> Column:
+    """An account number of the same country and bank letters with other digits and the check digits that fit them."""
+    body = _like(F.substr(value, F.lit(5)), seed, ("0123456789",))
+    signs = F.split(F.concat(body, F.substr(value, F.lit(1), F.lit(2)), F.lit("00")), "")
+    rest = F.aggregate(signs, F.lit(0), lambda s, c: F.when(c.rlike("[A-Z]"), s * 100 + F.ascii(c) - 55).otherwise(s * 10 + F.ascii(c) - 48) % 97)
+    return F.concat(F.substr(value, F.lit(1), F.lit(2)), F.lpad((98 - rest).cast("string"), 2, "0"), body)
+
+
 def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     """The surrogate of an entity's value at the given attempt."""
     seed = F.concat_ws("/", F.lit(key), kind, value, attempt.cast("string"))
@@ -121,7 +151,8 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     name = F.when(F.contains(value, F.lit(" ")), F.concat(lists, F.lit(" "), relatives)).otherwise(relatives)
     return (
         F.when(kind == "email", email).when(kind == "phone", phone).when(kind == "ip", octets).when(kind == "card", F.concat(body, last))
-        .when(kind == "secret", _like(value, seed, ("abcdef", *digits))).otherwise(name)
+        .when(kind.isin("secret", "ip6"), _like(value, seed, ("abcdef", *digits))).when(kind == "social", _like(value, seed, digits))
+        .when(kind == "account", _account(value, seed)).otherwise(name)
     )
 
 
@@ -136,7 +167,7 @@ def _written(entity: Column, kind: Column, surrogate: Column) -> Column:
         .otherwise(F.struct(F.concat(s["text"], c).alias("text"), s["next"].alias("next"))),
     )["text"]
     capitals = (entity == F.upper(entity)) & (entity != F.lower(entity))
-    return F.when(kind.isin("phone", "card"), filled).when(capitals, F.upper(surrogate)).otherwise(surrogate)
+    return F.when(kind.isin("phone", "card", "social", "account"), filled).when(capitals, F.upper(surrogate)).otherwise(surrogate)
 
 
 def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -154,6 +185,17 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = judged.select("kind", "value", (F.col("attempt") + F.col("_again").cast("int")).alias("attempt"))
 
 
+def _other_mentions(text: Column, people: Column) -> Column:
+    """``people(name, new)`` and their family names alone, longest first.
+
+    A single word that the text also writes small is taken for a word, not a name.
+    """
+    full = F.filter(people, lambda p: F.contains(p["name"], F.lit(" ")))
+    family = F.transform(full, lambda p: F.struct(F.substring_index(p["name"], " ", -1).alias("name"), F.substring_index(p["new"], " ", -1).alias("new")))
+    sure = F.filter(F.concat(people, family), lambda p: F.contains(p["name"], F.lit(" ")) | ~F.contains(text, F.concat(F.lit(" "), F.lower(p["name"]))))
+    return F.sort_array(F.transform(sure, lambda p: F.struct(F.length(p["name"]).alias("length"), p["name"].alias("name"), p["new"].alias("new"))), asc=False)
+
+
 def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     """``documents(doc_id, text)`` with personal data in ``text`` replaced, and ``n_replaced``, the places changed.
 
@@ -164,21 +206,37 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     has = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
     same_text = [F.xxhash64("text").alias("_text_hash"), F.length("text").alias("_text_length")]
     found = documents.where(has).select(
-        *same_text, F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("all"), F.regexp_extract_all("text", F.lit(PATTERN), F.lit(_HIS_GROUP)).alias("his")
+        *same_text, F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("all"), *[F.regexp_extract_all("text", F.lit(PATTERN), F.lit(g)).alias(n) for g, n in ((_HIS_GROUP, "his"), (_HER_GROUP, "her"))]
     ).dropDuplicates(["_text_hash", "_text_length"])  # copies of a text are looked at once
-    places = found.select("_text_hash", "_text_length", F.posexplode(F.arrays_zip("all", "his")).alias("place", "m"))
-    kind = _kind(F.col("m.all"), F.col("m.his"))
+    places = found.select("_text_hash", "_text_length", F.posexplode(F.arrays_zip("all", "his", "her")).alias("place", "m"))
+    kind = _kind(F.col("m.all"), F.col("m.his"), F.col("m.her"))
     places = places.select("_text_hash", "_text_length", "place", F.col("m.all").alias("entity"), kind.alias("kind"))
     places = places.withColumn("value", _value(F.col("kind"), F.col("entity"))).checkpoint()
+    # Who is a doctor in one place may be Mr or Mrs in another.
+    known = places.where(F.col("kind").isin("his", "her")).groupBy("value").agg(F.min("kind").alias("_known"))
+    titled = spread_join(places.where("kind = 'any'"), known, "value", F.col("_text_hash")).withColumn("kind", F.coalesce("_known", "kind")).drop("_known")
+    places = places.where("kind <> 'any'").unionByName(titled).checkpoint()
     surrogates = _distinct_surrogates(places.select("kind", "value").distinct(), key)
     keyed = F.concat_ws("/", "kind", "value").alias("_entity")
     named = spread_join(places.withColumn("_entity", keyed), surrogates.select(keyed, "surrogate"), "_entity", F.col("_text_hash"), how="inner")
-    written = F.struct("place", _written(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new"))
-    texts = named.groupBy("_text_hash", "_text_length").agg(F.sort_array(F.collect_list(written)).alias("_new"))
-    texts = texts.select(F.struct("_text_hash", "_text_length").alias("_text_key"), "_new")
+    named = named.withColumn("new", _written(F.col("entity"), F.col("kind"), F.col("surrogate")))
+    person = F.when(F.col("kind").isin(*PEOPLE), F.struct(F.col("entity").alias("name"), "new"))
+    texts = named.groupBy("_text_hash", "_text_length").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("_new"), F.collect_set(person).alias("_people"))
+    texts = texts.select(F.struct("_text_hash", "_text_length").alias("_text_key"), "_new", "_people")
     keyed_rows = documents.drop("n_replaced").where(has).withColumn("_text_key", F.struct(*same_text))
     joined = spread_join(keyed_rows, texts, "_text_key", F.col("doc_id"), how="inner")
-    between = F.split("text", PATTERN, -1)
+    joined = joined.withColumn("_people", _other_mentions(F.col("text"), F.col("_people")))
+    names = F.array_join(F.transform("_people", lambda p: p["name"]), "|")
+    joined = joined.withColumns({"_between": F.split("text", PATTERN, -1), "_names": F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), names, F.lit(r")(?![\p{L}\p{N}])"))})
+
+    def renamed(piece: Column) -> Column:
+        new = F.transform(F.regexp_extract_all(piece, F.col("_names"), F.lit(0)), lambda m: F.get(F.filter("_people", lambda p: p["name"] == m), F.lit(0))["new"])
+        return F.array_join(F.zip_with(F.split(piece, F.col("_names"), -1), F.concat(new, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+
+    some = F.size("_people") > 0
+    between = F.when(some, F.transform("_between", renamed)).otherwise(F.col("_between"))
+    more = F.when(some, F.aggregate("_between", F.lit(0), lambda n, piece: n + F.regexp_count(piece, F.col("_names")))).otherwise(0)
     filled = F.zip_with(between, F.concat(F.col("_new.new"), F.array(F.lit(""))), lambda a, b: F.concat(a, b))
-    changed = joined.withColumns({"text": F.array_join(filled, ""), "n_replaced": F.size("_new")}).drop("_text_key", "_new")
+    changed = joined.withColumns({"text": F.array_join(filled, ""), "n_replaced": F.size("_new") + more})
+    changed = changed.drop("_text_key", "_new", "_people", "_between", "_names")
     return documents.drop("n_replaced").where(~has).withColumn("n_replaced", F.lit(0)).unionByName(changed)
