@@ -19,6 +19,10 @@ LONG = "Many words of an article that goes on for a while and says a thing or tw
     ("<script>var t='<p>no</p>'</script><style>p{}</style><!-- <p>no</p> --><title>no</title>", ""),
     ("<article><p>a < b and \t\n c</article>", "a < b and c"),
     ("<article><p>open <b>tags", "open tags"),
+    (f'<div class="layout has-sidebar"><article><p>{LONG}</article><div class="sidebar"><p>{LONG}</div></div>', LONG),
+    (f'<article class="post comments-open"><p>{LONG}</article>', LONG),
+    (f"<form action=x><div><p>{LONG}</p><p>{LONG}</p></div></form>", f"{LONG}\n{LONG}"),
+    (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><a href=x>More news</a></article>", f"{LONG}\n{LONG}"),
     ("", ""),
     (None, ""),
 ])

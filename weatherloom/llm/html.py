@@ -3,9 +3,10 @@
 A page is cut into text blocks at its block elements.  A block is described by
 its number of words and the share of them in links, the same for the blocks
 before and after it, and where it stands: in an article, in page furniture
-(navigation, adverts, comments ...), outside the article of a page that has one,
-or in a page without one.  The tree is grown from the labelled blocks in
-``html_blocks.csv``.
+(navigation, adverts, comments ...), or in neither, where its words and links
+decide.  A form or a furniture word in a class does not make furniture of an
+element around the page's main article or, without one, around most of its text.
+The tree is grown from the labelled blocks in ``html_blocks.csv``.
 """
 
 from __future__ import annotations
@@ -68,13 +69,48 @@ def _place(place: str) -> tuple[float, ...]:
     return tuple(float(place == p) for p in PLACES)
 
 
-def _is_furniture(tag: str, more: str) -> bool:
-    if tag in FURNITURE:
-        return True
+def _furniture(tag: str, more: str) -> str:
+    """``sure`` or ``likely`` if the element is page furniture, else empty; what it holds may speak against ``likely``."""
+    if tag in FURNITURE and tag != "form" or tag not in ("body", "html") and _HIDDEN.search(more):
+        return "sure"
+    if tag == "form":
+        return "likely"
     if not more or tag in ("body", "html"):
-        return False
-    marks = {p.lower() for m in _MARK.findall(more) for p in _PART.findall(m)}
-    return not marks.isdisjoint(FURNITURE_WORDS) or bool(_HIDDEN.search(more))
+        return ""
+    found = " ".join(_MARK.findall(more))
+    # An article's class often tells what goes with it, as in "comments-open": there only whole names count.
+    marks = re.split(r"[\s\"']+", found) if tag in ARTICLE else _PART.findall(found)
+    return "" if FURNITURE_WORDS.isdisjoint(m.lower() for m in marks) else "likely"
+
+
+def _real_furniture(marked: list[tuple[int, str]], articles: list[int], blocks: list[tuple[str, int, float, int, int]]) -> list[bool]:
+    """For each marked element whether it, or one around it, is furniture in view of the unlinked words it holds."""
+    inside, own, total = [0.0] * len(marked), [0.0] * len(articles), 0.0
+    for _, words, share, within, article in blocks:
+        plain, around = words * (1 - share), []
+        while within >= 0:
+            around.append(within)
+            within = marked[within][0]
+        if any(marked[k][1] == "sure" for k in around):
+            continue
+        total += plain
+        for k in around:
+            inside[k] += plain
+        if article >= 0:
+            own[article] += plain
+    holds: set[int] = set()
+    main = max(range(len(own)), key=own.__getitem__, default=-1)
+    if main >= 0 and own[main] >= total / 10:
+        k = articles[main]
+        while k >= 0:
+            holds.add(k)
+            k = marked[k][0]
+    else:
+        holds = {k for k, plain in enumerate(inside) if plain > total / 2}
+    real: list[bool] = []
+    for k, (parent, kind) in enumerate(marked):
+        real.append(parent >= 0 and real[parent] or kind == "sure" or k not in holds)
+    return real
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float, str]]:
@@ -82,17 +118,19 @@ def text_blocks(html: str) -> list[tuple[str, int, float, str]]:
 
     Elements left open end with the element around them; an end tag without a start is ignored.
     """
-    blocks: list[tuple[str, int, float, str]] = []
-    stack: list[tuple[str, bool, bool, bool]] = []  # tag, and whether it is in furniture, an article, a link
+    blocks: list[tuple[str, int, float, int, int]] = []
+    marked: list[tuple[int, str]] = []  # elements that may be furniture: the one around it, and how sure it is
+    articles: list[int] = []  # the marked element around each outermost article
+    stack: list[tuple[str, int, int, bool]] = []  # tag, the marked element and the article it is in (or -1), whether in a link
     pieces: list[str] = []
     linked: list[str] = []
-    furniture, article, link = False, False, False
+    furniture, article, link = -1, -1, False
 
     def close_block() -> None:
         words = unescape("".join(pieces)).split()
         if words:
             share = len(unescape("".join(linked)).split()) / len(words)
-            blocks.append((" ".join(words), len(words), min(1.0, share), "boilerplate" if furniture else "article" if article else "outside"))
+            blocks.append((" ".join(words), len(words), min(1.0, share), furniture, article))
         pieces.clear()
         linked.clear()
 
@@ -129,24 +167,30 @@ def text_blocks(html: str) -> list[tuple[str, int, float, str]]:
             continue
         else:
             end_implied(tag)
-            own = _is_furniture(tag, token["more"])
-            if own and not furniture and tag in INLINE:
-                close_block()
-            stack.append((tag, furniture or own, article or tag in ARTICLE, link or tag == "a"))
-        before = furniture
-        inside = stack[-1][1:] if stack else (False, False, False)
-        if before and not inside[0]:
+            _, within, story, link = stack[-1] if stack else ("", -1, -1, False)
+            if own := _furniture(tag, token["more"]):
+                marked.append((within, own))
+                within = len(marked) - 1
+            if tag in ARTICLE and story < 0 and not own:
+                articles.append(within)
+                story = len(articles) - 1
+            stack.append((tag, within, story, link or tag == "a"))
+        inside = stack[-1][1:] if stack else (-1, -1, False)
+        if inside[0] != furniture:
             close_block()
         furniture, article, link = inside
     close_block()
-    return blocks
+    real = _real_furniture(marked, articles, blocks)
+    found = [(*b[:3], "boilerplate" if b[3] >= 0 and real[b[3]] else "article" if b[4] >= 0 else "bare") for b in blocks]
+    plain = {place: sum(words * (1 - share) for _, words, share, p in found if p == place) for place in PLACES}
+    if plain["article"] < plain["bare"]:  # such articles are teasers beside the story
+        found = [(*b[:3], "bare" if b[3] == "article" else b[3]) for b in found]
+    return found
 
 
 def main_text(html: str | None) -> str:
     """The blocks that the tree takes for main text, joined by line breaks; empty if there are none."""
     blocks = text_blocks(html or "")
-    if not any(b[3] == "article" for b in blocks):
-        blocks = [(*b[:3], "bare" if b[3] == "outside" else b[3]) for b in blocks]
     around = [(0, 0.0), *(b[1:3] for b in blocks), (0, 0.0)]
     tree = block_tree()
     return "\n".join(
