@@ -88,6 +88,12 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "90", "92", "None"]
 
 
+def test_texts_that_share_an_id_are_grouped_apart(spark):
+    one, two, three = (" ".join(words(k, 60)) for k in (70, 71, 72))
+    docs = documents(spark, [(1, one, "en", "a"), (5, one, "en", "a"), (5, two, "en", "a"), (5, three, "en", "a"), (6, three, "en", "a")])
+    assert sorted((r.doc_id, r.text) for r in simhash.one_of_each_group(docs).collect()) == sorted([(1, one), (5, two), (5, three)])
+
+
 def test_classifier_learns_from_labels_and_scores_the_rest(spark):
     good = [(i, " ".join(words(i, 40)), "en", "a") for i in range(60)]
     bad = [(100 + i, "!! ".join(words(i, 40)).upper(), "en", "a") for i in range(60)]

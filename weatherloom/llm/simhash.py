@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weatherloom.llm.components import connected_components
+from weatherloom.llm.joins import spread_join
 from weatherloom.session import work_root
 
 #: A difference set: the residues modulo 21 in which every non-zero difference occurs once.  Its shifts are the lines.
@@ -84,6 +85,20 @@ def close_pairs(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
     return a.join(b, same & near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
+def _grouped(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """``(doc_id, version, fingerprint, first)`` for each row: the hash of its text, and the smallest ``(doc_id, version)`` of its group."""
+    work_root(documents.sparkSession)
+    versions = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    marked = with_fingerprint(versions, shingle).select("doc_id", "version", "fingerprint").checkpoint()
+    nodes = marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min(F.struct("doc_id", "version")).alias("_own")).checkpoint()
+    found = connected_components(close_pairs(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), distance))
+    linked = nodes.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = linked.select("fingerprint", "_own", F.coalesce("component", "fingerprint").alias("component"))
+    first = linked.groupBy("component").agg(F.min("_own").alias("first"))
+    groups = spread_join(linked, first, "component", F.col("fingerprint")).select("fingerprint", "first")
+    return marked.join(groups, "fingerprint", "left").select("doc_id", "version", "fingerprint", "first")
+
+
 def near_duplicates(documents: DataFrame, *, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each row of ``documents(doc_id, text)``.
 
@@ -91,22 +106,19 @@ def near_duplicates(documents: DataFrame, *, shingle: int = 3, distance: int = 2
     ``doc_id`` that links lead to, itself included.  Texts without words have fingerprint 0 and link like any other.
     A row without ``doc_id`` stays out of the links: its component is the one its fingerprint belongs to, or null.
     """
-    work_root(documents.sparkSession)
-    marked = with_fingerprint(documents.select("doc_id", "text"), shingle).select("doc_id", "fingerprint").checkpoint()
-    nodes = marked.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    found = connected_components(close_pairs(nodes, distance))
-    groups = nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return _grouped(documents, shingle, distance).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def one_of_each_group(documents: DataFrame, *, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``documents`` without near-duplicates: of each group the row with the smallest ``doc_id`` stays.
 
-    Of rows that share the id, one stays.  Rows without ``doc_id`` all stay, since nothing names them.
+    Rows that share the id but not the text are judged apart.  Rows without ``doc_id`` all stay, since nothing names
+    them.
     """
-    found = near_duplicates(documents, shingle=shingle, distance=distance).where("doc_id is not null").checkpoint()
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = documents.join(copies.union(repeated), "doc_id", "left_anti")
-    first = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    found = _grouped(documents, shingle, distance).where("doc_id is not null").withColumn("_own", F.struct("doc_id", "version")).checkpoint()
+    copies = found.where("_own <> first").select("_own").distinct()
+    repeated = found.where("_own = first").groupBy("_own").count().where("count > 1").select("_own")
+    keyed = documents.withColumn("_own", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("version"))))
+    single = keyed.join(copies.union(repeated), "_own", "left_anti")
+    first = keyed.join(repeated, "_own", "left_semi").dropDuplicates(["_own"])
     return single.union(first).select(*documents.columns)
