@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.llm import html, leaks, lines, mixing, quality, rules, sequences, simhash, surrogates
+from weatherloom.llm import html, leaks, lines, mixing, neighbours, phrases, quality, ranking, rules, sequences, simhash, surrogates
 from weatherloom.session import run_folder
 
 #: The secret of the surrogates and of the training order, for runs that must agree with each other.
@@ -77,3 +77,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that a mix of the sources by weight takes."""
     found = mixing.mix(read(spark, tables_dir, "documents"))
     return found.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    return ranking.best_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), keep=10)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty near vectors for every twentieth vector."""
+    return neighbours.nearest(read(spark, tables_dir, "embeddings"), every=20, keep=20)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words attract each other most."""
+    found = phrases.collocations(read(spark, tables_dir, "documents"), longest=5, least=100, keep=2000)
+    return found.withColumn("rank", F.col("rank").cast("long"))
