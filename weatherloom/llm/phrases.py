@@ -15,6 +15,7 @@ counts of frequent phrases stay exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ _PLAIN[ord("A") : ord("Z") + 1] += 32
 _PLAIN[[0x09]] = _SPACE
 _PLAIN[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
 _BITS = 27  # of the table that tells frequent hashes: 16 MB, whatever the input's size
-_SLICE = 4 << 20
+_HASHES = 1 << 22  # counted together in a task
 
 
 class Words:
@@ -73,23 +74,28 @@ def _holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
-    """The words of each batch, language by language, a few megabytes at a time."""
+    """The words of each batch, language by language, about a megabyte at a time."""
     for batch in batches:
         langs = batch["lang"].dictionary_encode()
         for code, lang in enumerate(langs.dictionary.to_pylist()):
             texts = batch["text"].filter(pa.array(langs.indices.to_numpy() == code))
-            for _, part in slices(texts, _SLICE):
+            for _, part in slices(texts):
                 yield lang, Words(lang, part)
 
 
 def _hash_counts(texts: DataFrame) -> DataFrame:
-    """``(hash, n)``: occurrences of words and pairs by the upper 32 bits of their hash, summed within a few megabytes."""
+    """``(hash, n)``: occurrences of words and pairs by the upper 32 bits of their hash, summed in part."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _by_language(batches):
-            found = np.concatenate((words.word, words.pair[words.joined])) >> np.uint64(32)
-            values, n = np.unique(found.astype(np.uint32), return_counts=True)
-            yield pa.record_batch([pa.array(values.view(np.int32)), pa.array(n.astype(np.int32))], ["hash", "n"])
+        found, size = [], 0
+        for words in chain((words for _, words in _by_language(batches)), [None]):
+            if words:
+                found += [(x >> np.uint64(32)).astype(np.uint32) for x in (words.word, words.pair[words.joined])]
+                size += len(found[-1]) + len(found[-2])
+            if size > _HASHES or not words and size:
+                values, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.record_batch([pa.array(values.view(np.int32)), pa.array(n.astype(np.int32))], ["hash", "n"])
+                found, size = [], 0
 
     return texts.mapInArrow(of, "hash int, n int")
 
