@@ -12,7 +12,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-from weatherloom.operators.dedup import POS, append_batch, history_schema, merge_history, upsert_latest, with_position
+from weatherloom.operators.dedup import POS, append_batch, fold_history, history_schema, merge_history, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
 from weatherloom.plans.star import star_tables
 from weatherloom.schemas import DATASETS, DIM_SCHEMA, FILE_ORDER_COLUMNS, Dataset
@@ -28,28 +28,60 @@ UPSERT_KEYS = {
 }
 
 
+#: Change sets after which a history is written whole again, so that readers fold few of them.
+COMPACT_AFTER = 30
+
+
 def load_history(store: TableStore, dataset: Dataset, below: int | None = None) -> DataFrame | None:
-    """The saved history of ``dataset`` (optionally the latest version below ``below``), or None."""
-    name = HISTORY_TABLES[dataset.name]
-    version = store.latest_version(name, below=below)
-    if version is None:
+    """The saved history of ``dataset`` (optionally the latest version below ``below``), or None.
+
+    Merging is associative, so folding the saved change sets gives the history that one merge of all their rows gives.
+    """
+    parts = store.parts(HISTORY_TABLES[dataset.name], below=below)
+    if not parts:
         return None
-    return store.read(name, version, schema=history_schema(dataset))
+    rows = store.spark.read.schema(history_schema(dataset)).parquet(*parts)
+    return rows if len(parts) == 1 else fold_history(rows, dataset)
+
+
+def history_cities(store: TableStore) -> DataFrame:
+    """Cities of the saved archive history, some of them repeated; only that column is read."""
+    return store.spark.read.schema(history_schema(DATASETS["archive"])).parquet(*store.parts(HISTORY_TABLES["archive"])).select("city")
 
 
 def merge_into_store(store: TableStore, dataset: str, batch: DataFrame, version: int | None = None) -> DataFrame:
-    """Merge cleaned landed rows into the saved history and publish a new version.
+    """Merge cleaned landed rows into the saved history as a new version.
+
+    Only the batch is read and written: its rows are folded and saved as a
+    change set, and readers fold change sets (see :func:`load_history`).  Every
+    ``COMPACT_AFTER`` versions the history is written whole.  A missing history
+    starts empty without touching the other histories.  With an explicit
+    ``version`` the merge builds on the latest version below it, so replaying
+    that version gives the same rows.  Returns the history as of that version.
+    """
+    ds, name = DATASETS[dataset], HISTORY_TABLES[dataset]
+    saved = store.parts(name, below=version)
+    version = store.publish(merge_history(None, batch, ds), name, version=version, changes=bool(saved))
+    if len(saved) >= COMPACT_AFTER:
+        store.publish(load_history(store, ds, below=version + 1), name, version=version)
+    return load_history(store, ds, below=version + 1)
+
 
-    A missing history starts empty without touching the other histories.
-    With an explicit ``version`` the merge starts from the latest version
-    below it, so replaying that version gives the same rows.  Returns the
-    published history, read back.
+def maintain_history(store: TableStore, dataset: str, keep: int = 3) -> list[str]:
+    """Keep the ``keep`` newest versions of a history readable and free what no kept version needs.
+
+    The oldest version kept is written whole in few files before anything older goes, so an interruption leaves every
+    kept version readable, and running again finishes the work.  Returns the folders left to delete by hand (see
+    ``TableStore.keep_latest``).
     """
-    ds = DATASETS[dataset]
-    base = load_history(store, ds, below=version)
-    merged = merge_history(base, batch, ds)
-    published = store.publish(merged, HISTORY_TABLES[dataset], version=version)
-    return store.read(HISTORY_TABLES[dataset], published, schema=history_schema(ds))
+    name = HISTORY_TABLES[dataset]
+    versions = store.versions(name)
+    if len(versions) <= keep:
+        return []
+    oldest = versions[-keep]
+    if len(store.parts(name, below=oldest + 1)) > 1:
+        store.compact(load_history(store, DATASETS[dataset], below=oldest + 1), name, oldest)
+    return store.keep_latest(name, keep)
 
 
 def upsert_into_store(store: TableStore, dataset: str, batch: DataFrame, version: int | None = None) -> DataFrame:
@@ -99,14 +131,17 @@ def build_and_publish_star(
     current: DataFrame,
     seed_dim: DataFrame | None = None,
     version: int | None = None,
+    cities: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Extend the saved dimension by archive cities, publish it, then publish facts and medians.
 
+    ``cities`` may name the archive's cities more cheaply than its history does.
+
     The dimension is written first and only when it gained members; facts
     are joined against the written dimension, so every published id is
     readable.  Returns the published tables.
     """
-    dim = save_dimension(store, archive.select("city"), seed_dim, version)
+    dim = save_dimension(store, archive.select("city") if cities is None else cities, seed_dim, version)
     star = star_tables(archive, forecast, current, dim)
     tables = star.tables()
     facts = [name for name in STAR_FACTS if name != COMPLETION_TABLE]

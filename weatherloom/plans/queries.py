@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import history_schema, keep_last, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
-from weatherloom.operators import batches, names, outlook, payloads, profiles, requests
+from weatherloom.operators import batches, climate, names, outlook, payloads, places, profiles, requests
 from weatherloom.operators import recommend as recommender
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
 from weatherloom.plans import daily, extract
@@ -24,7 +24,16 @@ from weatherloom.plans import star as star_plan
 from weatherloom.plans.history import merge_archive_history as fold_archive
 from weatherloom.plans.history import merge_current_history as fold_current
 from weatherloom.plans.history import merge_forecast_history as fold_forecast
-from weatherloom.plans.jobs import HISTORY_TABLES, build_and_publish_star, merge_into_store, parallel, save_dimension, upsert_into_store
+from weatherloom.plans.jobs import (
+    HISTORY_TABLES,
+    build_and_publish_star,
+    load_history,
+    maintain_history,
+    merge_into_store,
+    parallel,
+    save_dimension,
+    upsert_into_store,
+)
 from weatherloom.schemas import ARCHIVE, CURRENT, DATASETS, FORECAST
 from weatherloom.session import run_folder
 from weatherloom.sources import landing
@@ -357,6 +366,20 @@ def publish_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("forecast_history")
 
 
+def maintained_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the forecast history once for each run date, keep the three newest versions, and tell what readers then get."""
+    raw = read_raw(spark, tables_dir, "forecast")
+    store = TableStore(spark, run_folder(spark, "maintain_history"))
+    dates = sorted(r.run_date for r in raw.select("run_date").distinct().collect())
+    for run_date in dates:
+        merge_into_store(store, "forecast", raw.where(F.col("run_date") == F.lit(run_date)), version=daily.version_of(run_date))
+    maintain_history(store, "forecast", keep=3)
+    kept = set(store.versions(HISTORY_TABLES["forecast"]))
+    rows = {v: load_history(store, FORECAST, below=v + 1).count() for v in kept}
+    published = [(d, daily.version_of(d) in kept, rows.get(daily.version_of(d))) for d in dates]
+    return spark.createDataFrame(published, "run_date date, kept boolean, rows long")
+
+
 # Extraction and requests.
 
 def extract_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,7 +405,9 @@ def history_presence(store: TableStore) -> DataFrame:
     """Per history: whether the store holds it, and its row count (0 when it starts empty)."""
     rows = []
     for name, table in HISTORY_TABLES.items():
-        df, present = store.load_or_empty(table, history_schema(DATASETS[name]))
+        df = load_history(store, DATASETS[name])
+        present = df is not None
+        df = df if present else store.load_or_empty(table, history_schema(DATASETS[name]))[0]
         rows.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("history"), F.lit(present).alias("present"), "rows"
         ))
@@ -461,3 +486,43 @@ def destination_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_raw(spark, tables_dir, "archive"), ["city", "latitude", "longitude", "date"], ARCHIVE.columns
     )
     return recommender.destination_calendar(archive_latest)
+
+
+# Places behind drifting coordinates, and what builds on them.
+
+def _saved_places(store: TableStore, raw: dict[str, DataFrame]) -> DataFrame:
+    """Resolve the places of all landed rows, save the mapping as ``places`` and read it back."""
+    store.publish(places.resolve_places(places.positions(list(raw.values()))), "places")
+    return store.read("places")
+
+
+def _at_places(spark: SparkSession, tables_dir: str, job: str) -> tuple[TableStore, DataFrame, DataFrame]:
+    """A store with the saved places, and the landed archive and forecast rows moved to them."""
+    raw, store = _raw(spark, tables_dir), TableStore(spark, run_folder(spark, job))
+    known = _saved_places(store, raw)
+    return store, places.at_places(raw["archive"], known), places.at_places(raw["forecast"], known)
+
+
+def resolve_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed position with the physical place that it belongs to."""
+    return _saved_places(TableStore(spark, run_folder(spark, "resolve_places")), _raw(spark, tables_dir))
+
+
+def outlook_vs_normal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each place's forecast days compared with its own archive of the season."""
+    _, archive, forecast = _at_places(spark, tables_dir, "outlook_vs_normal")
+    return climate.outlook_vs_normal(forecast, archive)
+
+
+def similar_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five places whose climate through the year is most like each place's."""
+    store, archive, _ = _at_places(spark, tables_dir, "similar_destinations")
+    store.publish(climate.climate_profiles(archive), "climate_profiles")
+    return climate.similar_destinations(store.read("climate_profiles"))
+
+
+def calibrate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's daily maximum temperatures, corrected by what was known of earlier errors; the corrections are saved."""
+    store, archive, forecast = _at_places(spark, tables_dir, "calibrate_forecast")
+    store.publish(climate.lead_corrections(forecast, archive), "lead_corrections")
+    return climate.calibrated(climate.daily_maxima(forecast), store.read("lead_corrections"))

@@ -1,4 +1,4 @@
-"""Versioned Parquet tables: every publish writes a new complete version.
+"""Versioned Parquet tables: every publish writes a new version.
 
 Layout: ``<root>/<table>/v<version>_<attempt>/`` holding Parquet files and the
 ``_SUCCESS`` marker that Spark's committer writes last.  A reader takes the
@@ -7,6 +7,13 @@ failed is never seen, and the version a write was computed from is never
 touched.  Each attempt gets its own folder, so retrying a version never
 deletes anything; attempts of one version hold equal rows.
 
+A version may also be a change set, ``d<version>_<attempt>/``, which holds only
+the rows that the version adds to the one before.  Its table is then read from
+the newest complete version and the change sets after it (``parts``), and the
+caller says how such rows fold into one table.
+
+A folder with a ``_RETIRED`` marker is out of use.
+
 All file-system calls go through Hadoop's ``FileSystem`` so the same code runs
 on HDFS, object stores and local disks.
 """
@@ -19,8 +26,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-SUCCESS = "_SUCCESS"
-_VERSION_DIR = re.compile(r"^v(\d{12})_([0-9a-z]+)$")
+SUCCESS, RETIRED = "_SUCCESS", "_RETIRED"
+_VERSION_DIR = re.compile(r"^([vd])(\d{12})_([0-9a-z]+)$")
+
+#: Size that compaction aims at for a file.
+FILE_BYTES = 256 << 20
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,24 +59,34 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()  # folders that this object made
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _complete(self, name: str) -> list[tuple[int, str]]:
-        """(version, folder) of every complete version: one glob listing of the success markers."""
-        fs, pattern = _fs(self.spark, f"{self.table_dir(name)}/v*_*/{SUCCESS}")
-        found = []
+    def _folders(self, name: str) -> list[tuple[int, str, str]]:
+        """(version, ``v`` or ``d``, folder) of everything written whole and in use: one listing of the markers."""
+        fs, pattern = _fs(self.spark, f"{self.table_dir(name)}/[vd]*_*/_[SR][UE][CT]*")
+        markers: dict[str, set[str]] = {}
         for status in fs.globStatus(pattern) or []:
-            folder = status.getPath().getParent().getName()
-            m = _VERSION_DIR.match(folder)
-            if m:
-                found.append((int(m.group(1)), folder))
-        return sorted(found)
+            markers.setdefault(status.getPath().getParent().getName(), set()).add(status.getPath().getName())
+        found = [(m, folder) for folder, own in markers.items() if own == {SUCCESS} and (m := _VERSION_DIR.match(folder))]
+        return sorted((int(m.group(2)), m.group(1), folder) for m, folder in found)
+
+    def _complete(self, name: str) -> list[tuple[int, str]]:
+        """(version, folder) of every version that holds all its rows."""
+        return [(version, folder) for version, kind, folder in self._folders(name) if kind == "v"]
 
     def versions(self, name: str) -> list[int]:
-        """Complete versions of ``name``, ascending."""
-        return sorted({v for v, _ in self._complete(name)})
+        """Versions of ``name`` that can be read, ascending."""
+        return sorted({v for v, _, _ in self._folders(name)})
+
+    def parts(self, name: str, below: int | None = None) -> list[str]:
+        """Folders that make up the latest version (below ``below``): a complete one, then the change sets after it."""
+        folders = [f for f in self._folders(name) if below is None or f[0] < below]
+        base = max(((v, folder) for v, kind, folder in folders if kind == "v"), default=(-1, None))
+        changes = {v: folder for v, kind, folder in folders if kind == "d" and v > base[0]}
+        return [f"{self.table_dir(name)}/{f}" for f in [base[1], *changes.values()] if f]
 
     def latest_version(self, name: str, below: int | None = None) -> int | None:
         """Highest complete version (optionally strictly below ``below``)."""
@@ -104,22 +124,57 @@ class TableStore:
             return self.spark.createDataFrame([], schema), False
         return self.spark.read.schema(schema).parquet(path), True
 
-    def publish(self, df: DataFrame, name: str, version: int | None = None, csv_export: bool = False) -> int:
+    def publish(self, df: DataFrame, name: str, version: int | None = None, csv_export: bool = False, changes: bool = False) -> int:
         """Write ``df`` as a new version of ``name`` and return its number.
 
         ``version`` defaults to one above the highest existing version.  The
         optional CSV export (header, no index) lands under ``<table>/csv/``
-        before the Parquet version becomes visible.
+        before the Parquet version becomes visible.  With ``changes``, ``df``
+        holds only what the version adds to the one before.
         """
         if version is None:
             current = self.latest_version(name)
             version = 1 if current is None else current + 1
-        folder = f"v{version:012d}_{uuid.uuid4().hex[:12]}"
+        folder = f"{'d' if changes else 'v'}{version:012d}_{uuid.uuid4().hex[:12]}"
         if csv_export:
             write_csv(df, f"{self.table_dir(name)}/csv/{folder}")
+        self._written.add(f"{self.table_dir(name)}/{folder}")
         df.write.mode("errorifexists").parquet(f"{self.table_dir(name)}/{folder}")
         return version
 
+    def compact(self, df: DataFrame, name: str, version: int) -> None:
+        """Write all rows of ``version`` in one folder, in files of about ``FILE_BYTES``; earlier folders of it go out of use."""
+        before = [(v, kind, folder) for v, kind, folder in self._folders(name) if v == version]
+        size = sum(_fs(self.spark, path)[0].getContentSummary(_fs(self.spark, path)[1]).getLength() for path in self.parts(name, below=version + 1))
+        self.publish(df.coalesce(max(1, -(-size // FILE_BYTES))), name, version=version)
+        self._retire(name, before)
+
+    def keep_latest(self, name: str, keep: int) -> list[str]:
+        """Take all but the ``keep`` newest versions out of use; return the folders that are left to delete.
+
+        Folders that this object wrote are deleted.  Others stay on disk, marked, for the owner of the storage to
+        delete.  The oldest version kept must be complete (see ``compact``), so that it needs nothing older.  The
+        newest versions go first: a version that can still be read always finds the ones it builds on.
+        """
+        folders, versions = self._folders(name), self.versions(name)
+        oldest = versions[-keep] if len(versions) > keep else 0
+        if oldest and not any(v == oldest and kind == "v" for v, kind, _ in folders):
+            raise ValueError(f"version {oldest} of {name!r} builds on older ones; compact it first")
+        return self._retire(name, [f for f in folders if f[0] < oldest])
+
+    def _retire(self, name: str, folders: list[tuple[int, str, str]]) -> list[str]:
+        left = []
+        for _, _, folder in sorted(folders, reverse=True):
+            path = f"{self.table_dir(name)}/{folder}"
+            fs, marker = _fs(self.spark, f"{path}/{RETIRED}")
+            fs.create(marker).close()
+            if path in self._written:
+                fs.delete(_fs(self.spark, path)[1], True)
+                self._written.discard(path)
+            else:
+                left.append(path)
+        return left
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header and no index column; nulls as empty fields, spaces kept."""
