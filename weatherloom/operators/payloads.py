@@ -61,6 +61,20 @@ PAYLOADS = {
 }
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt"}
+
+
+def is_json(column: str) -> Column:
+    """Whether a text is one valid JSON value and nothing else.
+
+    The strict parser refuses single quotes and raw line breaks, but ignores what follows the value.  A value
+    followed by text does not make an array of two with another element behind it.
+    """
+    read = F.from_json(F.concat(F.lit('{"value":'), column, F.lit("}")), "other string, _corrupt string", STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), column, F.lit(",0]"))) == 2
+    return F.coalesce(read.isNotNull() & read["_corrupt"].isNull() & alone, F.lit(False))
+
+
 def parsed(responses: DataFrame, kind: str) -> DataFrame:
     """Responses with their body parsed once: whether it is ``_valid`` JSON, ``_top`` keys, typed ``_p``, sub-object texts and keys.
 
@@ -74,9 +88,7 @@ def parsed(responses: DataFrame, kind: str) -> DataFrame:
             F.get_json_object("body", "$.results").alias("_results"),
             F.get_json_object("body", "$.results[0]").alias("_first"),
         ]
-    # Only a single complete JSON value makes an array of one; lenient parsing would accept text behind it.
-    valid = F.coalesce(F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1, F.lit(False)).alias("_valid")
-    stage = responses.select("*", valid, F.json_object_keys("body").alias("_top"), F.from_json("body", schema).alias("_p"), *subs)
+    stage = responses.select("*", is_json("body").alias("_valid"), F.json_object_keys("body").alias("_top"), F.from_json("body", schema).alias("_p"), *subs)
     sub_keys = [F.json_object_keys(f"_sub_{parent}").alias(f"_keys_{parent}") for parent, _ in needed]
     if kind == "geocode":
         sub_keys += [F.json_array_length("_results").alias("_n_results"), F.json_object_keys("_first").alias("_keys_first")]

@@ -95,6 +95,17 @@ def landed_rows(status: DataFrame, responses: dict[str, DataFrame]) -> dict[str,
     }
 
 
+def last_asked(status: DataFrame, geocode: DataFrame) -> DataFrame:
+    """Successful location-days, of those that share a run date and city only the one whose geocoding came last.
+
+    They would land files of the same names, and the last replaces the others' files whole.
+    """
+    asked = geocode.groupBy(*PAIR).agg(F.max(F.struct("requested_at", "request_id", "location_id", "city")).alias("asked"))
+    usable = status.where("ok").select(*PAIR).join(asked, PAIR)
+    last = usable.groupBy("run_date", "asked.city").agg(F.max("asked").alias("asked")).select("run_date", "asked.location_id")
+    return status.join(last, PAIR, "left_semi")
+
+
 def land_extraction(status: DataFrame, responses: dict[str, DataFrame], root: str) -> None:
     """Land the raw rows of every successful location-day under ``root`` (run date / city layout)."""
     for dataset, rows in landed_rows(status, responses).items():

@@ -393,6 +393,25 @@ def extract_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.select("location_id", "run_date", "ok", "failed_call", "error_kind")
 
 
+def responses_to_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From API responses to published medians: reject or land each, merge the landed files, build the star schema.
+
+    Rejected responses, the outcome of each extraction, histories, dimension and facts are all saved.
+    """
+    return star_from_responses(spark, _responses(spark, tables_dir), read_table(spark, tables_dir, "dim_ville"), run_folder(spark, "responses_to_star"))
+
+
+def star_from_responses(spark: SparkSession, responses: dict[str, DataFrame], seed_dim: DataFrame, root: str) -> DataFrame:
+    """The median table built from ``responses``; files land under ``<root>/raw``, tables under ``<root>/store``."""
+    store = TableStore(spark, f"{root}/store")
+    outcomes = {"response_quarantine": payloads.quarantine(responses), "extraction_status": extract.extraction_status(responses)}
+    parallel({name: (lambda n=name: store.publish(outcomes[n], n)) for name in outcomes})
+    extract.land_extraction(extract.last_asked(store.read("extraction_status"), responses["geocode"]), responses, f"{root}/raw")
+    landed = {name: landing.read_landed(spark, f"{root}/raw", name) for name in HISTORY_TABLES}
+    hist = parallel({n: (lambda n=n: merge_into_store(store, n, landed[n]).select(*DATASETS[n].columns)) for n in landed})
+    return build_and_publish_star(store, hist["archive"], hist["forecast"], hist["current"], seed_dim=seed_dim)["tourism_fact"]
+
+
 def build_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Call parameters for every active location, as of the latest geocoding run date."""
     locations = read_table(spark, tables_dir, "locations")
