@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from weatherloom.operators.dedup import POS, append_batch, fold_history, history_schema, merge_history, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
@@ -32,16 +33,33 @@ UPSERT_KEYS = {
 COMPACT_AFTER = 30
 
 
+def read_changes(store: TableStore, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame], below: int | None = None) -> DataFrame | None:
+    """A table saved by :func:`save_changes` (optionally the latest version below ``below``), or None."""
+    parts = store.parts(name, below=below)
+    if not parts:
+        return None
+    rows = store.spark.read.schema(schema).parquet(*parts)
+    return rows if len(parts) == 1 else fold(rows)
+
+
+def save_changes(store: TableStore, name: str, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], version: int | None = None) -> int:
+    """Save the rows that a version adds or replaces, and return its number; readers ``fold`` all rows into the table.
+
+    Every ``COMPACT_AFTER`` versions the table is written whole.
+    """
+    saved = store.parts(name, below=version)
+    version = store.publish(changes, name, version=version, changes=bool(saved))
+    if len(saved) >= COMPACT_AFTER:
+        store.publish(read_changes(store, name, changes.schema, fold, below=version + 1), name, version=version)
+    return version
+
+
 def load_history(store: TableStore, dataset: Dataset, below: int | None = None) -> DataFrame | None:
     """The saved history of ``dataset`` (optionally the latest version below ``below``), or None.
 
     Merging is associative, so folding the saved change sets gives the history that one merge of all their rows gives.
     """
-    parts = store.parts(HISTORY_TABLES[dataset.name], below=below)
-    if not parts:
-        return None
-    rows = store.spark.read.schema(history_schema(dataset)).parquet(*parts)
-    return rows if len(parts) == 1 else fold_history(rows, dataset)
+    return read_changes(store, HISTORY_TABLES[dataset.name], history_schema(dataset), lambda rows: fold_history(rows, dataset), below)
 
 
 def history_cities(store: TableStore) -> DataFrame:
@@ -60,10 +78,7 @@ def merge_into_store(store: TableStore, dataset: str, batch: DataFrame, version:
     that version gives the same rows.  Returns the history as of that version.
     """
     ds, name = DATASETS[dataset], HISTORY_TABLES[dataset]
-    saved = store.parts(name, below=version)
-    version = store.publish(merge_history(None, batch, ds), name, version=version, changes=bool(saved))
-    if len(saved) >= COMPACT_AFTER:
-        store.publish(load_history(store, ds, below=version + 1), name, version=version)
+    version = save_changes(store, name, merge_history(None, batch, ds), lambda rows: fold_history(rows, ds), version)
     return load_history(store, ds, below=version + 1)
 
 

@@ -14,12 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weatherloom.operators.dedup import history_schema, keep_last, upsert_latest, with_position
+from weatherloom.operators.dedup import POS, history_schema, keep_last, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
 from weatherloom.operators import batches, climate, names, outlook, payloads, places, profiles, requests
 from weatherloom.operators import recommend as recommender
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
-from weatherloom.plans import daily, extract
+from weatherloom.plans import daily, extract, revisions
 from weatherloom.plans import star as star_plan
 from weatherloom.plans.history import merge_archive_history as fold_archive
 from weatherloom.plans.history import merge_current_history as fold_current
@@ -507,6 +507,17 @@ def destination_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommender.destination_calendar(archive_latest)
 
 
+def archive_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each archive day with the period in which it was current.
+
+    The files of the last landing day are merged into the versions saved from all files before it.
+    """
+    raw, store = read_raw(spark, tables_dir, "archive"), TableStore(spark, run_folder(spark, "archive_revisions"))
+    last = F.to_date("ingested_at") == F.lit(raw.agg(F.max(F.to_date("ingested_at"))).first()[0])
+    revisions.merge_revisions(store, raw.where(~last))
+    return revisions.merge_revisions(store, raw.where(last)).drop(POS)
+
+
 # Places behind drifting coordinates, and what builds on them.
 
 def _saved_places(store: TableStore, raw: dict[str, DataFrame]) -> DataFrame:
