@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import itertools
 import re
 from collections import Counter
@@ -311,3 +312,9 @@ def test_shards_give_back_every_text(spark, scratch):
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert simhash.near_duplicates(none).count() == lines.without_repeats(none).count() == rules.judge(none).count() == mixing.mix(none).count() == 0
+
+
+def test_long_runs_of_white_space_get_token_ids():
+    encoding = sequences._encoding(b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256)))
+    assert sequences.token_ids(encoding, "a" + " " * 1_300_000 + "b").tolist() == [97, *[32] * 1_300_000, 98]
+    assert sequences.token_ids(encoding, "").tolist() == []

@@ -95,3 +95,20 @@ def test_audit_finds_each_damaged_record(spark):
     assert found == {("a", 7000, "altered"), ("b", 209300, "missing"), ("e", 5, "extra"), ("d", 0, "altered")} | {("c", 700 * k, "missing") for k in range(300)}
     assert fixity.audit(sound, sound.repartition(5), range_bytes=2048).count() == 0
     assert fixity.audit(sound.limit(0), sound.limit(0)).count() == 0
+
+
+def replaced(spark, *texts: str) -> list[str]:
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in surrogates.with_surrogates(rows, "secret").orderBy("doc_id").collect()]
+
+
+def test_long_addresses_secrets_and_later_mentions(spark):
+    # Invented people and secrets, made up for this test.
+    long, secret, given, greek = replaced(
+        spark, "x@" + "a." * 100_000, "key " + "0af3" * 50, "Mrs. Anna Schmidt came. Later Anna said so.", "Mr. Νίκος Παπαδάκης"
+    )
+    assert long == "x@" + "a." * 100_000  # no address: nothing stands behind the last dot
+    assert re.fullmatch("key [0-9a-f]{200}", secret) and "0af30af3" not in secret
+    people = re.fullmatch(r"Mrs\. (\w+) (\w+) came\. Later (\w+) said so\.", given)
+    assert people[1] == people[3] != "Anna"
+    assert greek.split()[1] in surrogates.GIVEN_NAMES["his", "greek"]

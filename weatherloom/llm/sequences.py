@@ -11,6 +11,7 @@ seeking and can stop and resume anywhere.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -27,6 +28,8 @@ from weatherloom.session import work_root
 
 #: Splits a text into the pieces that byte-pair encoding works on; it belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The tokenizer cannot take much longer runs of white space in one go.
+_RUN = re.compile(r"\s{600000}")
 ROUNDS = 4
 #: Zstandard level of stored sequences.
 LEVEL = 9
@@ -52,6 +55,12 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The text's token ids; runs of white space beyond 600,000 characters are encoded in parts."""
+    cuts = [0, *(m.end() for m in _RUN.finditer(text)), len(text)]
+    return np.concatenate([np.array(encoding.encode_ordinary(text[a:b]), np.uint16) for a, b in zip(cuts, cuts[1:])])
+
+
 def permute(index: np.ndarray, total: int, key: int) -> np.ndarray:
     """Slot of every index below ``total``: a permutation of ``range(total)`` that ``key`` decides."""
     half = np.uint64(max(1, (max(total - 1, 1).bit_length() + 1) // 2))
@@ -100,7 +109,7 @@ def packed(documents: DataFrame, ranks: bytes, layout: Layout = Layout()) -> Dat
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 if (text := text.as_py()) is None:
                     continue
-                waiting = np.concatenate((waiting, np.array(encoding.encode_ordinary(text), np.uint16), np.array([layout.end], np.uint16)))
+                waiting = np.concatenate((waiting, token_ids(encoding, text), np.array([layout.end], np.uint16)))
                 ids.append((doc, len(waiting)))
                 whole = len(waiting) // layout.length * layout.length
                 for start in range(0, whole, layout.length):

@@ -33,6 +33,9 @@ GIVEN_NAMES = {
     ("his", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Максим Олег Павел Роман Семён Фёдор".split(),
     ("her", "cyrillic"): "Анна Вера Галина Дарья Елена Жанна Зоя Ирина Клара Лидия Мария Нина Ольга Полина Раиса София".split(),
     ("any", "latin"): "Alex Andrea Chris Dominique Eli Jona Kim Luca Maxime Noa Robin Sam Sascha Toni Valentine Yael".split(),
+    ("his", "greek"): "Άγγελος Βασίλης Γιώργος Δημήτρης Ευάγγελος Ηλίας Θανάσης Ιωάννης Κώστας Λεωνίδας Μανώλης Νίκος Ορέστης Πέτρος Σπύρος Φώτης".split(),
+    ("her", "greek"): "Άννα Βασιλική Γεωργία Δήμητρα Ελένη Ζωή Θεοδώρα Ιωάννα Κατερίνα Λυδία Μαρία Νίκη Ξένια Πηνελόπη Σοφία Χριστίνα".split(),
+    ("any", "greek"): "Άρτεμις Αλεξάνδρα Αλέξανδρος Βίκυ Γαβριέλα Δανάη Ερμής Ίρις Κίμων Λήδα Μέλπω Νεφέλη Ορφέας Ρέα Τάσος Φοίβος".split(),
     ("any", "cyrillic"): "Валя Витя Женя Слава Саша Паша Шура Вася Тоня Лёля Мика Ника Рина Стася Ася Яся".split(),
 }
 #: Letters that stand for each other in surrogates.
@@ -51,7 +54,7 @@ _HEX = "[0-9A-Fa-f]{1,4}"
 
 
 PATTERN = "|".join((
-    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
+    r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}][\p{L}\p{N}.-]*\.\p{L}{2,}",
     r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     r"(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)",
     r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
@@ -59,7 +62,7 @@ PATTERN = "|".join((
     rf"[A-Z]{{2}}\d\d(?<![\p{{L}}\p{{N}}][A-Z]{{2}}\d\d)(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?![\p{{L}}\p{{N}}])",
     rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\p{{L}}\p{{N}}:])",
     r"(?<![\p{L}\p{N}.])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
-    r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*\d)[A-Fa-f0-9]{32,128}(?![\p{L}\p{N}])",
+    r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*\d)[A-Fa-f0-9]{32,}+(?![\p{L}\p{N}])",
     _after(HIS),
     _after(HER),
     _after(ANY),
@@ -146,7 +149,7 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     round_ = F.when(F.contains(value, F.lit(" ")), F.floor(attempt / 16)).otherwise(attempt).cast("string")
     relatives = _like(family, F.concat_ws("/", F.lit(key), family, round_), LETTERS)
     turn = (_number(F.concat_ws("/", F.lit(key), F.substring_index(value, " ", 1)), 0) + attempt) % 16
-    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
+    script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     lists = reduce(lambda rest, g: F.when((kind == g[0][0]) & (script == g[0][1]), F.get(F.array(*map(F.lit, g[1])), turn)).otherwise(rest), GIVEN_NAMES.items(), F.lit(""))
     name = F.when(F.contains(value, F.lit(" ")), F.concat(lists, F.lit(" "), relatives)).otherwise(relatives)
     return (
@@ -186,13 +189,13 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _other_mentions(text: Column, people: Column) -> Column:
-    """``people(name, new)`` and their family names alone, longest first.
+    """``people(name, new)``, their family names and their given names alone, longest first.
 
     A single word that the text also writes small is taken for a word, not a name.
     """
     full = F.filter(people, lambda p: F.contains(p["name"], F.lit(" ")))
-    family = F.transform(full, lambda p: F.struct(F.substring_index(p["name"], " ", -1).alias("name"), F.substring_index(p["new"], " ", -1).alias("new")))
-    sure = F.filter(F.concat(people, family), lambda p: F.contains(p["name"], F.lit(" ")) | ~F.contains(text, F.concat(F.lit(" "), F.lower(p["name"]))))
+    family, given = (F.transform(full, lambda p: F.struct(F.substring_index(p["name"], " ", k).alias("name"), F.substring_index(p["new"], " ", k).alias("new"))) for k in (-1, 1))
+    sure = F.filter(F.concat(people, family, given), lambda p: F.contains(p["name"], F.lit(" ")) | ~F.contains(text, F.concat(F.lit(" "), F.lower(p["name"]))))
     return F.sort_array(F.transform(sure, lambda p: F.struct(F.length(p["name"]).alias("length"), p["name"].alias("name"), p["new"].alias("new"))), asc=False)
 
 
@@ -203,9 +206,11 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     without personal data are never shuffled.
     """
     work_root(documents.sparkSession)
-    has = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
+    # The pattern is costly, so the texts are stored with its verdict; all later steps read that.
+    marked = stored(documents.drop("n_replaced").withColumn("_has", F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))))
+    with_data = marked.where("_has").drop("_has")
     same_text = [F.xxhash64("text").alias("_text_hash"), F.length("text").alias("_text_length")]
-    found = documents.where(has).select(
+    found = with_data.select(
         *same_text, F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)).alias("all"), *[F.regexp_extract_all("text", F.lit(PATTERN), F.lit(g)).alias(n) for g, n in ((_HIS_GROUP, "his"), (_HER_GROUP, "her"))]
     ).dropDuplicates(["_text_hash", "_text_length"])  # copies of a text are looked at once
     places = found.select("_text_hash", "_text_length", F.posexplode(F.arrays_zip("all", "his", "her")).alias("place", "m"))
@@ -223,7 +228,7 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     person = F.when(F.col("kind").isin(*PEOPLE), F.struct(F.col("entity").alias("name"), "new"))
     texts = named.groupBy("_text_hash", "_text_length").agg(F.sort_array(F.collect_list(F.struct("place", "new"))).alias("_new"), F.collect_set(person).alias("_people"))
     texts = texts.select(F.struct("_text_hash", "_text_length").alias("_text_key"), "_new", "_people")
-    keyed_rows = documents.drop("n_replaced").where(has).withColumn("_text_key", F.struct(*same_text))
+    keyed_rows = with_data.withColumn("_text_key", F.struct(*same_text))
     joined = spread_join(keyed_rows, texts, "_text_key", F.col("doc_id"), how="inner")
     joined = joined.withColumn("_people", _other_mentions(F.col("text"), F.col("_people")))
     names = F.array_join(F.transform("_people", lambda p: p["name"]), "|")
@@ -239,4 +244,4 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     filled = F.zip_with(between, F.concat(F.col("_new.new"), F.array(F.lit(""))), lambda a, b: F.concat(a, b))
     changed = joined.withColumns({"text": F.array_join(filled, ""), "n_replaced": F.size("_new") + more})
     changed = changed.drop("_text_key", "_new", "_people", "_between", "_names")
-    return documents.drop("n_replaced").where(~has).withColumn("n_replaced", F.lit(0)).unionByName(changed)
+    return marked.where("not _has").drop("_has").withColumn("n_replaced", F.lit(0)).unionByName(changed)
