@@ -128,9 +128,13 @@ def load_dimension(store: TableStore, seed: DataFrame | None = None, below: int
 def save_dimension(store: TableStore, cities: DataFrame, seed: DataFrame | None = None, version: int | None = None) -> DataFrame:
     """The saved dimension extended by ``cities``; a new version is published only when it gained members."""
     dim = load_dimension(store, seed, below=version)
-    if new_dimension_members(cities, dim).isEmpty():
-        return dim
-    published = store.publish(extend_dimension(dim, cities), "dim_ville", version=version)
+    members = new_dimension_members(cities, dim).persist()
+    try:
+        if members.isEmpty():
+            return dim
+        published = store.publish(extend_dimension(dim, members), "dim_ville", version=version)
+    finally:
+        members.unpersist()
     return store.read("dim_ville", published, schema=DIM_SCHEMA)
 
 

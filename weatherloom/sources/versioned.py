@@ -128,18 +128,18 @@ class TableStore:
         """Write ``df`` as a new version of ``name`` and return its number.
 
         ``version`` defaults to one above the highest existing version.  The
-        optional CSV export (header, no index) lands under ``<table>/csv/``
-        before the Parquet version becomes visible.  With ``changes``, ``df``
+        optional CSV export (header, no index) is made from the written version
+        and lands under ``<table>/csv/``.  With ``changes``, ``df``
         holds only what the version adds to the one before.
         """
         if version is None:
             current = self.latest_version(name)
             version = 1 if current is None else current + 1
         folder = f"{'d' if changes else 'v'}{version:012d}_{uuid.uuid4().hex[:12]}"
-        if csv_export:
-            write_csv(df, f"{self.table_dir(name)}/csv/{folder}")
         self._written.add(f"{self.table_dir(name)}/{folder}")
         df.write.mode("errorifexists").parquet(f"{self.table_dir(name)}/{folder}")
+        if csv_export:
+            write_csv(self.spark.read.schema(df.schema).parquet(f"{self.table_dir(name)}/{folder}"), f"{self.table_dir(name)}/csv/{folder}")
         return version
 
     def compact(self, df: DataFrame, name: str, version: int) -> None:
