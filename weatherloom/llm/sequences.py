@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weatherloom.llm.textbytes import mix
@@ -33,6 +34,8 @@ _RUN = re.compile(r"\s{600000}")
 ROUNDS = 4
 #: Zstandard level of stored sequences.
 LEVEL = 9
+#: Spark removes a query's shuffle files as soon as it ends, not only when the driver collects garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -138,13 +141,24 @@ def unpacked(tokens: str, layout: Layout = Layout()) -> Column:
     return unpack(tokens)
 
 
-def write_shards(documents: DataFrame, ranks: bytes, folder: str, *, key: int, layout: Layout = Layout()) -> DataFrame:
+@contextmanager
+def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(CLEANUP, None)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(CLEANUP) if before is None else spark.conf.set(CLEANUP, before)
+
+
+def write_shards(documents: DataFrame, ranks: bytes, folder: str, *, key: int, layout: Layout = Layout(), passes: int = 4) -> DataFrame:
     """Write ``documents(doc_id, text)`` as shards under ``folder`` and return where every sequence is.
 
     ``folder`` must be new and reachable by all executors.  It gets ``sequences``, the packed sequences in corpus
     order, and ``shards/shard=<n>/``, one file each.  The result has ``slot``, ``shard``, ``offset`` (the record's
     first byte in its shard), ``n_tokens`` and ``doc_ids``.  Executors may be lost at any point: sequences are
-    stored before they are numbered, and each shard is written by one task from its range of slots.
+    stored before they are numbered, and each shard is written by one task from its range of slots.  The shards are
+    written in ``passes`` ranges, so that only a part of the sequences lies in shuffle files at any time.
     """
     spark = documents.sparkSession
     work_root(spark)
@@ -161,8 +175,13 @@ def write_shards(documents: DataFrame, ranks: bytes, folder: str, *, key: int, l
 
     placed = stored.join(F.broadcast(offsets), "part").withColumn("slot", slot(F.col("_first") + F.col("local")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / layout.per_shard).cast("int"))
-    dealt = placed.select("shard", "slot", "tokens").repartitionById(max(1, -(-total // layout.per_shard)), "shard")
-    ordered = dealt.withColumn("tokens", unpacked("tokens", layout)).sortWithinPartitions("shard", "slot")
-    ordered.select("shard", F.col("tokens").cast("string")).write.partitionBy("shard").text(f"{folder}/shards")
+    shards = max(1, -(-total // layout.per_shard))
+    step = -(-shards // passes)
+    with _shuffle_files_removed(spark):
+        for first in range(0, shards, step):
+            own = placed.where(F.col("shard").between(first, first + step - 1)).select("shard", "slot", "tokens")
+            dealt = own.repartitionById(min(step, shards - first), F.col("shard") - first)
+            ordered = dealt.withColumn("tokens", unpacked("tokens", layout)).sortWithinPartitions("shard", "slot")
+            ordered.select("shard", F.col("tokens").cast("string")).write.mode("append").partitionBy("shard").text(f"{folder}/shards")
     offset = (F.col("slot") % layout.per_shard * layout.record.itemsize).alias("offset")
     return placed.select("slot", "shard", offset, "n_tokens", "doc_ids")
