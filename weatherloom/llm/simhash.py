@@ -96,7 +96,7 @@ def _grouped(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
     linked = linked.select("fingerprint", "_own", F.coalesce("component", "fingerprint").alias("component"))
     first = linked.groupBy("component").agg(F.min("_own").alias("first"))
     groups = spread_join(linked, first, "component", F.col("fingerprint")).select("fingerprint", "first")
-    return marked.join(groups, "fingerprint", "left").select("doc_id", "version", "fingerprint", "first")
+    return spread_join(marked, groups, "fingerprint", F.struct("doc_id", "version")).select("doc_id", "version", "fingerprint", "first")
 
 
 def near_duplicates(documents: DataFrame, *, shingle: int = 3, distance: int = 2) -> DataFrame:
