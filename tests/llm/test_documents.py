@@ -175,18 +175,46 @@ def test_repeated_passages_stay_only_in_their_first_place(spark):
     assert lines.without_repeats(odd_documents(spark)).count() == len(ODD)
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=80, deadline=None)
 @given(st.lists(st.integers(0, 4), min_size=1, max_size=30), st.integers(1, 12))
-def test_each_window_is_known_by_all_its_lines(hashes, least):
+def test_windows_and_their_smallest_lines(hashes, least):
     h, w = np.array(hashes, np.int64), np.arange(len(hashes)) % 4
-    found = dict(zip(*(x.tolist() for x in lines.windows(h, w, least))))
-    expected = {}
-    for start in np.flatnonzero(w).tolist():
-        end = next((e for e in range(start, len(h) + 1) if w[start:e].sum() >= least), None)
-        if end:
-            expected[start] = tuple(hashes[start:end])
-    assert found.keys() == expected.keys()
-    assert all((found[a] == found[b]) == (expected[a] == expected[b]) for a in found for b in found)
+    starts, ends = lines.windows(w, least)
+    enough = [(a, b) for a in range(len(h)) for b in range(a + 1, len(h) + 1) if w[a:b].sum() >= least]
+    # Of the stretches with enough words, those that lose too many with their first or last line are the shortest.
+    shortest = {(a, b) for a, b in enough if w[a] and w[a : b - 1].sum() < least or w[b - 1] and w[a + 1 : b].sum() < least}
+    assert set(zip(starts.tolist(), ends.tolist())) == shortest
+    picks = lines.fingerprints(h, w, starts, ends).tolist()
+    assert picks == [min((k for k in range(a, b) if w[k]), key=lambda k: (h[k], k)) for a, b in zip(starts, ends)]
+
+
+def brute_cuts(texts: dict[int, list[str]], least: int) -> set[tuple[int, int]]:
+    """Lines with words in any stretch of ``least`` words that stands at an earlier place too."""
+    seen, cut = {}, set()
+    for doc in sorted(texts):
+        own = texts[doc]
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                if sum(len(x.split()) for x in own[a:b]) >= least and seen.setdefault(tuple(own[a:b]), (doc, a)) < (doc, a):
+                    cut |= {(doc, k) for k in range(a, b) if own[k]}
+    return cut
+
+
+def test_cut_lines_equal_a_brute_force(spark):
+    pick = np.random.default_rng(8)
+    pool = [" ".join(words(k, 1 + k % 5)) for k in range(6)] + [""]
+    texts = {k: [pool[i] for i in pick.integers(0, 7, pick.integers(1, 14))] for k in range(60)}
+    rows = documents(spark, [(k, "\n".join(v), "en", "a") for k, v in texts.items()])
+    found = {(r.doc_id, k) for r in lines.repeated_runs(rows, 9).collect() for k in r.lines if texts[r.doc_id][k]}
+    assert found == brute_cuts(texts, 9) and found
+
+
+def test_cutting_takes_any_further_columns(spark):
+    text = " ".join(words(3, 60))
+    rows = documents(spark, [(1, text, "en", "a"), (2, text, "en", "a")]).withColumns({c: F.lit(7) for c in ("version", "_id", "_cut", "_row", "_text", "line")})
+    found = lines.without_repeats(rows)
+    assert found.columns == [*rows.columns, "n_cut"]
+    assert {(r.doc_id, r.text, r.version, r._row, r._cut, r.n_cut) for r in found.collect()} == {(1, text, 7, 7, 7, 0), (2, "", 7, 7, 7, 1)}
 
 
 def test_passages_with_a_line_known_from_elsewhere_are_cut(spark):
