@@ -23,6 +23,11 @@ LONG = "Many words of an article that goes on for a while and says a thing or tw
     (f'<article class="post comments-open"><p>{LONG}</article>', LONG),
     (f"<form action=x><div><p>{LONG}</p><p>{LONG}</p></div></form>", f"{LONG}\n{LONG}"),
     (f"<div><p>{LONG}</p><p>{LONG}</p></div><article><a href=x>More news</a></article>", f"{LONG}\n{LONG}"),
+    (f'<article><h1>Title <svg/></h1><p>{LONG}<svg class="a>b"/><p>{LONG}</article>', f"Title\n{LONG}\n{LONG}"),
+    (f"<article><p>One <svg-icon name=x></svg-icon>two <svg><text>no</text></svg>three<p>{LONG}<title-card>{LONG}</title-card></article>", f"One two three\n{LONG}{LONG}"),
+    (f'<article><div class="entry-header"><h1>Title</h1></div><p class="share-price">{LONG}<p class="cookie-notice">We use cookies</article>', f"Title\n{LONG}"),
+    (f"<article><p>{LONG}<ul><li><a href=a>More about the rain in the town of last year</a><li><a href=b>All about snow</a><li><a href=c>Sun</a></ul><p>{LONG}</article>", f"{LONG}\n{LONG}"),
+    (f"<article><p>{LONG}<p><a href=a>The report of the year on rain</a><p>{LONG}</article>", f"{LONG}\nThe report of the year on rain\n{LONG}"),
     ("", ""),
     (None, ""),
 ])
@@ -30,6 +35,11 @@ def test_main_text(page, text):
     assert html.main_text(page) == text
 
 
+def test_a_very_long_page_is_read_whole():
+    page = "<article>" + f"<p>{LONG}</p>\n" * 30_000 + "<p>end</article>"
+    assert html.main_text(page) == f"{LONG}\n" * 30_000 + "end"
+
+
 def test_pages_keep_their_rows_and_columns(spark):
     pages = spark.createDataFrame([(1, None, "x"), (1, f"<article>{LONG}</article>", "x")], "page_id long, html string, text string")
     assert [(r.page_id, r.text) for r in html.extract_main_text(pages).collect()] == [(1, ""), (1, LONG)]

@@ -42,9 +42,14 @@ FURNITURE_WORDS = frozenset(
     " notice notices notification pager pagination popup promo promotion reader-comments related replies reply respond search"
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: With these before it, "header" means the headline of a text, as in "entry-header".
+STORY_WORDS = frozenset("article entry post story".split())
+#: Elements that hold one piece of text: their names tell what it is about, as in "share-price", unless all words mark furniture.
+TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre span strong em".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+|[^>]*)>"
     r"|<[!?/][^>]*>"
     r"|(?P<text>[^<]+|<)",
@@ -77,10 +82,19 @@ def _furniture(tag: str, more: str) -> str:
         return "likely"
     if not more or tag in ("body", "html"):
         return ""
-    found = " ".join(_MARK.findall(more))
-    # An article's class often tells what goes with it, as in "comments-open": there only whole names count.
-    marks = re.split(r"[\s\"']+", found) if tag in ARTICLE else _PART.findall(found)
-    return "" if FURNITURE_WORDS.isdisjoint(m.lower() for m in marks) else "likely"
+    for name in re.split(r"[\s\"']+", " ".join(_MARK.findall(more))):
+        words = [w.lower() for w in _PART.findall(name)]
+        if tag in ARTICLE:  # its class often tells what goes with it, as in "comments-open": only whole names count
+            words = [name.lower()]
+        marks = [w in FURNITURE_WORDS and not (w == "header" and k and words[k - 1] in STORY_WORDS) for k, w in enumerate(words)]
+        if any(marks) and (tag not in TEXT_ELEMENTS or all(marks)):
+            return "likely"
+    return ""
+
+
+def _inline(tag: str) -> bool:
+    """Whether the element leaves a line of text whole; custom elements do, like unknown ones."""
+    return tag in INLINE or "-" in tag
 
 
 def _real_furniture(marked: list[tuple[int, str]], articles: list[int], blocks: list[tuple[str, int, float, int, int]]) -> list[bool]:
@@ -137,9 +151,9 @@ def text_blocks(html: str) -> list[tuple[str, int, float, str]]:
     def end_implied(tag: str) -> None:
         """End what a new ``tag`` ends without an end tag: a paragraph, a list item before the next, a link in a link."""
         top = len(stack)
-        while top and stack[top - 1][0] in INLINE:
+        while top and _inline(stack[top - 1][0]):
             top -= 1
-        if tag in INLINE:
+        if _inline(tag):
             if tag == "a" and (open_links := [k for k in range(top, len(stack)) if stack[k][0] == "a"]):
                 del stack[open_links[0] :]
         elif top and (stack[top - 1][0] == "p" or stack[top - 1][0] == tag and tag in SIBLINGS):
@@ -154,7 +168,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, str]]:
         if (tag := token["tag"]) is None:
             continue
         tag = tag.lower()
-        if tag not in INLINE:
+        if not _inline(tag):
             close_block()
         elif tag == "br":
             pieces.append(" ")
