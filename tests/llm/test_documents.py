@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import itertools
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -158,6 +159,30 @@ def test_edited_parts_of_items_are_found_wherever_the_edits_stand(size, edited):
         assert leaks.PassageIndex([1], [item], leaks.Passage()).search(pa.array([text]))[0] == [{"item_id": 1, "edits": expected}]
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Blue whale"), (2, "whale"), (3, " blue  "), (4, "whale"), (5, "!?"), (6, "été"), (7, "a b c d")]
+    rows = [(1, "A BLUE\nWHALE.", "en", "a"), (2, "whales, bluewhale", "en", "a"), (3, "l'été a b c", "fr", "a"), (4, "whale" + "!" * 90, "en", "a"), *ODD]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+
+    def found(**how):
+        some = leaks.with_leaks(documents(spark, rows), bench, **how).where("size(leaks) > 0").collect()
+        assert all(x.short and x.edits == 0 for r in some for x in r.leaks)
+        return {r.doc_id: sorted(x.item_id for x in r.leaks) for r in some}
+
+    assert found() == found(block_bytes=12) == {1: [1, 2, 3, 4], 3: [6], 4: [2, 4]}
+    assert found(passage=leaks.Passage(least_words=2)) == {1: [1]}
+
+
+@pytest.mark.parametrize("unit", ["-", "- ", "=-=|", "| --- "])
+def test_long_repeats_take_seconds_and_hide_nothing(unit):
+    around = [" ".join(words(k, 14)) for k in (31, 32)]
+    index = leaks.PassageIndex([1], [around[0] + unit * 60 + around[1]], leaks.Passage())
+    begin = time.monotonic()
+    texts = [unit * (1_000_000 // len(unit)), around[0] + unit * 4000 + around[1], "x" + around[1]]
+    assert [[x["edits"] for x in found] for found in index.search(pa.array(texts))] == [[], [0], [0]]
+    assert time.monotonic() - begin < 20
+
+
 def test_repeated_passages_stay_only_in_their_first_place(spark):
     shared = [" ".join(words(20 + k, 20)) for k in range(4)]
     alone = [" ".join(words(40 + k, 15)) for k in range(6)]

@@ -8,12 +8,17 @@ position in the item) within ``edits`` of each other.  So q-grams are counted in
 diagonal bands that overlap by half, and places that reach the bound are kept.
 From each the alignment goes on to both sides, so that every passage of the item
 that holds the shared q-gram is verified, wherever it begins.
+
+Items too short for that are found verbatim, as whole words.  A stretch that
+repeats itself, such as a ruled line, counts only by its first few bytes: its
+length says nothing, and each of its q-grams would meet all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +27,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weatherloom.llm.textbytes import IS_SPACE, mix, slices, text_bytes
+from weatherloom.llm.joins import spread_join, stored
+from weatherloom.llm.textbytes import IS_SPACE, mix, slices, span_hashes, text_bytes
 
 Q = 10
-FOUND = "array<struct<item_id: bigint, edits: int>>"
+#: Stretches that repeat 1 to 8 bytes are shortened to about this many more.
+LONGEST_PERIOD, REPEATS = 8, 16
+FOUND = "array<struct<item_id: bigint, edits: int, short: boolean>>"
 _TABLE_BITS = 22
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[IS_SPACE] = 0x20
+_LETTER = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 
 
 @dataclass(frozen=True)
 class Passage:
-    """``length`` and ``edits`` count bytes of UTF-8; items shorter than ``shortest`` say too little to accuse a text."""
+    """``length`` and ``edits`` count bytes of UTF-8.
+
+    Items shorter than ``shortest`` must be found verbatim, and are searched for if they have ``least_words`` words.
+    """
 
     length: int = 60
     edits: int = 4
     shortest: int = 24
+    least_words: int = 1
 
     def budget(self, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For items of ``size`` bytes: passage length, edits allowed in it, and q-grams it must share."""
@@ -46,10 +59,30 @@ class Passage:
         return length, edits, length + 1 - Q * (edits + 1)
 
 
+def shortened(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts without most of the whole periods in stretches that repeat themselves, and their new offsets."""
+    for period in range(1, LONGEST_PERIOD + 1):
+        same = np.zeros(-(-len(data) // 8) * 8, bool)
+        same[period : len(data)] = data[period:] == data[:-period]
+        starts = (at[:-1, None] + np.arange(period)).ravel()
+        same[starts[starts < len(data)]] = False
+        if not (same.view(np.uint64) == 0x0101010101010101).any():  # no stretch of 15 or more
+            continue
+        begin, end = np.flatnonzero(np.diff(np.concatenate(([False], same, [False])))).reshape(-1, 2).T
+        long = end - begin >= REPEATS + period
+        begin, gone = begin[long] + REPEATS, (end - begin)[long] - REPEATS
+        edges = np.zeros(len(data) + 1, np.int8)
+        edges[begin] = 1
+        edges[begin + gone // period * period] = -1
+        drop = np.cumsum(edges, dtype=np.int8).astype(bool)
+        data, at = data[~drop[:-1]], at - np.concatenate(([0], np.cumsum(drop)))[at]
+    return data, at
+
+
 def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case bytes with every white-space character as one space, and offsets."""
+    """Lower-case bytes with every white-space character as one space and without long repeats, and offsets."""
     data, at = text_bytes(pc.utf8_lower(texts))
-    return _PLAIN[data], at
+    return shortened(_PLAIN[data], at)
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -163,41 +196,109 @@ class PassageIndex:
         return out
 
 
-def _blocks(benchmark: DataFrame, passage: Passage, most_bytes: int) -> Iterator[PassageIndex]:
+class ShortItems:
+    """Items that are found verbatim, where no letter or digit goes on before or after them."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        self.data, self.at = _plain(pa.array(texts, pa.string()))
+        size = np.diff(self.at)
+        self.by_size: dict[int, tuple[np.ndarray, list[list[int]]]] = {}
+        hashes = span_hashes(self.data, self.at[:-1], self.at[1:]) if texts else np.zeros(0, np.uint64)
+        for n in np.unique(size).tolist():
+            known, group = np.unique(hashes[size == n], return_inverse=True)
+            own: list[list[int]] = [[] for _ in known]
+            for k, item in zip(group.tolist(), np.array(ids)[size == n].tolist()):
+                own[k].append(item)
+            self.by_size[n] = known, own
+
+    def search(self, texts: pa.Array) -> list[list[int]]:
+        """The ids of the items in each text."""
+        out: list[list[int]] = [[] for _ in range(len(texts))]
+        for offset, part in slices(texts) if self.by_size else ():
+            data, at = _plain(part)
+            letter = _LETTER[data]
+            edge = np.ones(len(data) + 1, bool)
+            edge[1:-1] = ~(letter[1:] & letter[:-1])
+            edge[at] = True
+            for n, (known, own) in self.by_size.items():
+                start = np.flatnonzero(edge[: max(0, len(edge) - n)] & edge[n:])
+                row = np.searchsorted(at, start, side="right") - 1
+                inside = start + n <= at[row + 1]
+                start, row = start[inside], row[inside]
+                if len(start):
+                    hashes = span_hashes(data, start, start + n)
+                    k = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                    for r, i in np.unique(np.stack((row, k))[:, known[k] == hashes], axis=1).T.tolist():
+                        out[offset + r] += own[i]
+        return out
+
+
+@dataclass(frozen=True)
+class Block:
+    """A part of the benchmark, ready to be held against texts."""
+
+    passages: PassageIndex
+    short: ShortItems
+
+    def search(self, texts: pa.Array) -> list[list[dict]]:
+        both = zip(self.passages.search(texts), self.short.search(texts))
+        return [[x | {"short": False} for x in long] + [{"item_id": k, "edits": 0, "short": True} for k in short] for long, short in both]
+
+
+def _blocks(benchmark: DataFrame, passage: Passage, most_bytes: int) -> Iterator[Block]:
     """The benchmark in blocks of at most ``most_bytes`` of text (or one longer item), read one partition at a time."""
-    ids, texts, size = [], [], 0
+    long, short, size = [], [], 0
+
+    def block() -> Block:
+        return Block(PassageIndex([k for k, _ in long], [t for _, t in long], passage), ShortItems([k for k, _ in short], [t for _, t in short]))
+
     for item in benchmark.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator():
-        own = len(item.text.encode())
-        if own < passage.shortest:
+        text = item.text.strip()
+        data, _ = _plain(pa.array([item.text]))
+        if len(data) < passage.shortest and (len(text.split()) < passage.least_words or not _LETTER[data].any()):
             continue
-        if texts and size + own > most_bytes:
-            yield PassageIndex(ids, texts, passage)
-            ids, texts, size = [], [], 0
-        ids.append(item.item_id)
-        texts.append(item.text)
-        size += own
-    if texts:
-        yield PassageIndex(ids, texts, passage)
+        if size and size + len(data) > most_bytes:
+            yield block()
+            long, short, size = [], [], 0
+        (short if len(data) < passage.shortest else long).append((item.item_id, text if len(data) < passage.shortest else item.text))
+        size += len(data)
+    if size:
+        yield block()
 
 
-def _search_udf(index: Broadcast):
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+def _search_udf(block: Broadcast):
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()), ("short", pa.bool_())]))
 
     @F.arrow_udf(FOUND)
     def leaks(texts: pa.Array) -> pa.Array:
-        return pa.array(index.value.search(texts), kind)
+        return pa.array(block.value.search(texts), kind)
 
-    return leaks
+    return leaks(F.coalesce("text", F.lit("")))
 
 
 def with_leaks(documents: DataFrame, benchmark: DataFrame, passage: Passage = Passage(), *, column: str = "leaks", block_bytes: int = 4 << 20) -> DataFrame:
-    """``documents`` with the benchmark items that leak into each whole text, as ``array<struct<item_id, edits>>``.
+    """``documents`` with the benchmark items that leak into each whole text, as ``array<struct<item_id, edits, short>>``.
 
-    The benchmark is a query set: each block of at most ``block_bytes`` is broadcast and held against all
-    documents.  Clean, null and empty texts get an empty array.  Items without id or text are ignored, and so are
-    items shorter than ``passage.shortest``.  Repeated items are all reported.  A column of that name is replaced.
+    The benchmark is a query set, held against all documents in blocks of at most ``block_bytes``.  A benchmark of
+    several blocks takes one pass over the documents for each; only the leaks found are stored between the passes, and
+    executors hold one block at a time.  ``short`` marks items shorter than ``passage.shortest``, found verbatim as whole
+    words.  Clean, null and empty texts get an empty array.  Items without id, or without a letter or digit, are ignored.
+    Repeated items are all reported.  A column of that name is replaced.
     """
-    found = F.array().cast(FOUND)
-    for index in _blocks(benchmark, passage, block_bytes):
-        found = F.concat(found, _search_udf(documents.sparkSession.sparkContext.broadcast(index))(F.coalesce("text", F.lit(""))))
-    return documents.withColumn(column, found)
+    share = documents.sparkSession.sparkContext.broadcast
+    blocks = _blocks(benchmark, passage, block_bytes)
+    block, further = next(blocks, None), next(blocks, None)
+    if further is None:
+        return documents.withColumn(column, _search_udf(share(block)) if block else F.array().cast(FOUND))
+    passes = []
+    while block:
+        shared = share(block)
+        found = documents.select(F.md5("text").alias("_key"), _search_udf(shared).alias("_found")).where(F.size("_found") > 0)
+        passes.append(stored(found.dropDuplicates(["_key"])))
+        shared.destroy()
+        block, further = further, next(blocks, None)
+    every = reduce(DataFrame.union, passes).groupBy("_key").agg(F.array_sort(F.flatten(F.collect_list("_found"))).alias("_found"))
+    rows = documents.drop(column).select(F.struct("*").alias("_row"), F.md5("text").alias("_key"))
+    joined = spread_join(rows, every, "_key", F.col("_row")).select("_row", F.coalesce("_found", F.array().cast(FOUND)).alias("_found"))
+    columns = [F.col("_found" if c == column else f"_row.`{c}`").alias(c) for c in documents.columns]
+    return joined.select(*columns, *([] if column in documents.columns else [F.col("_found").alias(column)]))

@@ -34,9 +34,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document and benchmark item of which the document holds a passage, with the edits in the closest place."""
+    """Every document and benchmark item of which the document holds a passage, with the edits in the closest place; ``short`` items are held whole."""
     found = leaks.with_leaks(read(spark, tables_dir, "documents").select("doc_id", "text"), read(spark, tables_dir, "benchmark"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
 def private_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
