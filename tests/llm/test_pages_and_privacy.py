@@ -122,3 +122,25 @@ def test_long_addresses_secrets_and_later_mentions(spark):
     people = re.fullmatch(r"Mrs\. (\w+) (\w+) came\. Later (\w+) said so\.", given)
     assert people[1] == people[3] != "Anna"
     assert greek.split()[1] in surrogates.GIVEN_NAMES["his", "greek"]
+
+
+def test_names_without_a_title(spark):
+    # Invented people, made up for this test.
+    alone, both, place = replaced(spark, "John Smith lives here. Smith likes it.", "María Smith met Mr. John Smith.", "The John of old; Johnson Road")
+    first = re.fullmatch(r"(\w+) (\w+) lives here\. (\w+) likes it\.", alone)
+    assert first and first[2] == first[3] != "Smith" and first[1] in surrogates.GIVEN_NAMES["his", "latin"]
+    second = re.fullmatch(r"(\w+) (\w+) met Mr\. (\w+) (\w+)\.", both)
+    assert second.groups()[1:] == (first[2], first[1], first[2]) and second[1] in surrogates.GIVEN_NAMES["her", "latin"]
+    assert place == "The John of old; Johnson Road"
+
+
+def test_families_stay_apart_when_mentioned_alone(spark):
+    # Invented people: short family names, many relatives, and letters of a script without a list of names.
+    short = [f"{a}{b}" for a in "BCDFGHKLMNPR" for b in "aeiou"]
+    texts = [f"Mr. Jon {name} came. {name} left." for name in short] + [f"Mrs. {chr(65 + k % 26)}{chr(97 + k // 26)}x Moor" for k in range(60)] + ["Mr. Խան"]
+    found = replaced(spark, *texts)
+    families = [re.fullmatch(r"Mr\. [\w-]+ (\w+) came\. (\w+) left\.", text).groups() for text in found[:60]]
+    assert all(a == b for a, b in families) and len({a for a, _ in families}) == 60 and not {a for a, _ in families} & set(short)
+    relatives = [text.split(" ")[1:] for text in found[60:120]]
+    assert len({given for given, _ in relatives}) == 60 and len({family for _, family in relatives}) == 1
+    assert re.fullmatch(r"Mr\. [A-Z][a-z]+", found[120])

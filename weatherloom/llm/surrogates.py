@@ -2,13 +2,16 @@
 
 Found are e-mail addresses, phone numbers, IP addresses, card, bank account and
 social security numbers, long hexadecimal secrets, and names behind a form of
-address, with all other mentions of such a name in its text.  A surrogate depends on
+address or with a common given name, with all other mentions of such a name in its
+text.  A surrogate depends on
 a secret key and the entity alone, so an entity gets the same one everywhere.  It
 has the entity's type and format: digits stay digits, letters stay letters of
 their script, a card number keeps its checksum's verdict, and a given name comes
 from the list of its gender and script.  All entities of the corpus are then
 compared: where two share a surrogate, or one is another's real value, the later
-one is drawn again until all differ.  Everything runs as Spark SQL expressions.
+one is drawn again until all differ.  Family names are compared by themselves and
+given names within their family, so relatives stay relatives and strangers stay
+strangers.  Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -26,6 +29,17 @@ HER = r"Mrs|Ms|Miss|Madam|Frau|Mme|Madame|Mlle|Señora|Sra|Doña|Госпожа|
 #: Titles that do not tell the gender; they may follow another form of address.
 ANY = r"Dr|Prof|Professor|Doctor|Docteur|Doktor|Доктор|Профессор"
 PEOPLE = ("his", "her", "any")
+#: Given names that tell a person without a title; names that are also common words or places are left out.
+KNOWN_HIS = (
+    "Ahmed|Alexander|Andreas|Andrew|Anthony|Antonio|Benjamin|Brian|Carlos|Charles|Christopher|Daniel|David|Edward|Eric|Fernando|François|"
+    "George|Hans|Henry|Jacques|James|Javier|Jean|John|José|Joseph|Juan|Jürgen|Kevin|Klaus|Luis|Manuel|Matthew|Michael|Miguel|Mohammed|"
+    "Nicolas|Olivier|Pablo|Patrick|Paul|Pedro|Peter|Philippe|Pierre|Richard|Robert|Stefan|Stephen|Steven|Thomas|Timothy|William|Wolfgang"
+)
+KNOWN_HER = (
+    "Alice|Amanda|Ana|Angela|Anna|Anne|Barbara|Beatriz|Brigitte|Camille|Carmen|Carol|Catherine|Christine|Claudia|Deborah|Elena|Elizabeth|"
+    "Emily|Emma|Fatima|Françoise|Ingrid|Isabel|Isabelle|Jennifer|Jessica|Julia|Karen|Katharina|Laura|Linda|Lisa|Lucía|Margaret|María|Maria|"
+    "Marie|Mary|Michelle|Monika|Nancy|Nathalie|Nicole|Patricia|Petra|Rachel|Rebecca|Sabine|Sandra|Sarah|Sophie|Susan|Susanne|Ursula"
+)
 #: Given names by gender and script.
 GIVEN_NAMES = {
     ("his", "latin"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leo Martin Nico Oscar Paul".split(),
@@ -42,10 +56,12 @@ GIVEN_NAMES = {
 LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ")
 
 
-def _after(titles: str) -> str:
+def _person(titles: str, known: str = "") -> str:
+    """A group that takes a name behind one of ``titles``, or a full name that begins with a ``known`` given name."""
     more = rf"(?: (?:{ANY})\.?)?"
     before = rf"(?<=(?<!\p{{L}})(?:{titles})\.?{more}{more} \p{{Lu}})"
-    return rf"((?!(?:{ANY})(?!\p{{L}}))\p{{Lu}}{before}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?)"
+    full = rf"|(?=\p{{Lu}})(?<!\p{{L}})(?:{known}) \p{{Lu}}[\p{{L}}'-]+" if known else ""
+    return rf"((?!(?:{ANY})(?!\p{{L}}))\p{{Lu}}{before}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?{full})"
 
 
 _ALONE = r"(?<![\p{L}\p{N}.+-])"
@@ -63,9 +79,9 @@ PATTERN = "|".join((
     rf"(?<![\p{{L}}\p{{N}}:.])(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\p{{L}}\p{{N}}:])",
     r"(?<![\p{L}\p{N}.])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*\d)[A-Fa-f0-9]{32,}+(?![\p{L}\p{N}])",
-    _after(HIS),
-    _after(HER),
-    _after(ANY),
+    _person(HIS, KNOWN_HIS),
+    _person(HER, KNOWN_HER),
+    _person(ANY),
 ))
 _HIS_GROUP, _HER_GROUP = 1, 2
 
@@ -107,11 +123,15 @@ def _pick(letters: str, number: Column) -> Column:
 
 
 def _like(value: Column, seed: Column, classes: tuple[str, ...]) -> Column:
-    """``value`` with each character replaced by one of its class; the rest stay."""
+    """``value`` with each character replaced by one of its class; the rest stay.
+
+    Where the classes are those of letters, a letter of any other script becomes a Latin one, so that none stays in clear.
+    """
 
     def other(c: Column, k: Column) -> Column:
+        rest = F.when(c.rlike(r"\p{L}"), _pick(LETTERS[0] + LETTERS[1], _number(seed, k))).otherwise(c) if LETTERS[0] in classes else c
         plain = F.translate(F.lower(c), "àáâãäåèéêëìíîïòóôõöøùúûüñç", "aaaaaaeeeeiiiioooooouuuunc")
-        found = reduce(lambda rest, s: F.when(F.contains(F.lit(s), plain), _pick(s, _number(seed, k))).otherwise(rest), reversed(classes), c)
+        found = reduce(lambda found, s: F.when(F.contains(F.lit(s), plain), _pick(s, _number(seed, k))).otherwise(found), reversed(classes), rest)
         return F.when(c == F.lower(c), found).otherwise(F.upper(found))
 
     return F.array_join(F.transform(F.split(value, ""), other), "")
@@ -144,18 +164,16 @@ def _draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     last = F.pmod(_check_sum(value) - _check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
     more = F.when(attempt > 9, attempt.cast("string")).otherwise("")  # short addresses run out of letters
     email = F.concat(more, _like(F.regexp_replace(value, r"\.[^.]*$", ""), seed, (*LETTERS, *digits)), F.regexp_extract(value, r"\.[^.]*$", 0))
-    # A family name depends on itself alone, so relatives and short mentions still agree; new attempts change the given name first.
-    family = F.substring_index(value, " ", -1)
-    round_ = F.when(F.contains(value, F.lit(" ")), F.floor(attempt / 16)).otherwise(attempt).cast("string")
-    relatives = _like(family, F.concat_ws("/", F.lit(key), family, round_), LETTERS)
-    turn = (_number(F.concat_ws("/", F.lit(key), F.substring_index(value, " ", 1)), 0) + attempt) % 16
+    # Every fourth attempt adds a letter to a family name and a further given name, so that short and frequent names don't run out.
+    longer = F.floor(attempt / 4).cast("int")
+    family = _like(F.concat(value, F.repeat(F.lower(F.substr(value, F.lit(1), F.lit(1))), longer)), seed, LETTERS)
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
-    lists = reduce(lambda rest, g: F.when((kind == g[0][0]) & (script == g[0][1]), F.get(F.array(*map(F.lit, g[1])), turn)).otherwise(rest), GIVEN_NAMES.items(), F.lit(""))
-    name = F.when(F.contains(value, F.lit(" ")), F.concat(lists, F.lit(" "), relatives)).otherwise(relatives)
+    names = reduce(lambda rest, g: F.when((kind == g[0][0]) & (script == g[0][1]), F.array(*map(F.lit, g[1]))).otherwise(rest), GIVEN_NAMES.items(), F.array(F.lit("")))
+    given = F.array_join(F.transform(F.sequence(F.lit(0), longer), lambda k: F.get(names, _number(seed, k) % 16)), "-")
     return (
         F.when(kind == "email", email).when(kind == "phone", phone).when(kind == "ip", octets).when(kind == "card", F.concat(body, last))
         .when(kind.isin("secret", "ip6"), _like(value, seed, ("abcdef", *digits))).when(kind == "social", _like(value, seed, digits))
-        .when(kind == "account", _account(value, seed)).otherwise(name)
+        .when(kind == "account", _account(value, seed)).when(kind == "family", family).otherwise(given)
     )
 
 
@@ -174,18 +192,35 @@ def _written(entity: Column, kind: Column, surrogate: Column) -> Column:
 
 
 def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``entities(kind, value)`` with a ``surrogate`` that no other entity of the kind has as surrogate or value."""
-    drawn = entities.withColumn("attempt", F.lit(0))
+    """``entities(kind, scope, value)`` with a ``surrogate`` that no other entity of the kind and scope has as surrogate or value."""
+    drawn, among = entities.withColumn("attempt", F.lit(0)), ["kind", "scope", "surrogate"]
     while True:
         drawn = drawn.withColumn("surrogate", _draw(F.col("kind"), F.col("value"), F.col("attempt"), key)).checkpoint()
-        shared = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("_owner"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-        real = drawn.select("kind", F.col("value").alias("surrogate"), F.lit(True).alias("_real"))
-        judged = drawn.join(shared, ["kind", "surrogate"], "left").join(real, ["kind", "surrogate"], "left")
+        shared = drawn.groupBy(*among).agg(F.min("value").alias("_owner"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+        real = drawn.select("kind", "scope", F.col("value").alias("surrogate"), F.lit(True).alias("_real"))
+        judged = drawn.join(shared, among, "left").join(real, among, "left")
         again = F.coalesce("_real", F.lit(False)) | F.coalesce(F.col("_owner") != F.col("value"), F.lit(False))
-        judged = stored(judged.select("kind", "value", "surrogate", "attempt", again.alias("_again")))
+        judged = stored(judged.select("kind", "scope", "value", "surrogate", "attempt", again.alias("_again")))
         if not judged.where("_again").limit(1).count():
-            return judged.select("kind", "value", "surrogate")
-        drawn = judged.select("kind", "value", (F.col("attempt") + F.col("_again").cast("int")).alias("attempt"))
+            return judged.select("kind", "scope", "value", "surrogate")
+        drawn = judged.select("kind", "scope", "value", (F.col("attempt") + F.col("_again").cast("int")).alias("attempt"))
+
+
+def _surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """``entities(kind, value)`` with their ``surrogate``; a full name's is put together from those of its two parts."""
+    person = F.col("kind").isin(*PEOPLE)
+    whole = entities.where(~person).select("kind", F.lit("").alias("scope"), "value")
+    given = F.when(F.contains("value", F.lit(" ")), F.substring_index("value", " ", 1)).alias("given")
+    people = entities.where(person).select("kind", "value", given, F.substring_index("value", " ", -1).alias("scope"))
+    families = people.select(F.lit("family").alias("kind"), F.lit("").alias("scope"), F.col("scope").alias("value"))
+    first = people.where("given is not null").select("kind", "scope", F.col("given").alias("value"))
+    drawn = _distinct_surrogates(whole.union(families).union(first).distinct(), key)
+    by_family = drawn.where("kind = 'family'").select(F.col("value").alias("scope"), F.col("surrogate").alias("_family"))
+    by_given = drawn.where(person).select("kind", "scope", F.col("value").alias("given"), F.col("surrogate").alias("_given"))
+    named = spread_join(people, by_family, "scope", F.col("value"), how="inner").join(by_given, ["kind", "scope", "given"], "left")
+    return drawn.where(~person & (F.col("kind") != "family")).select("kind", "value", "surrogate").union(
+        named.select("kind", "value", F.concat_ws(" ", "_given", "_family").alias("surrogate"))
+    )
 
 
 def _other_mentions(text: Column, people: Column) -> Column:
@@ -195,7 +230,12 @@ def _other_mentions(text: Column, people: Column) -> Column:
     """
     full = F.filter(people, lambda p: F.contains(p["name"], F.lit(" ")))
     family, given = (F.transform(full, lambda p: F.struct(F.substring_index(p["name"], " ", k).alias("name"), F.substring_index(p["new"], " ", k).alias("new"))) for k in (-1, 1))
-    sure = F.filter(F.concat(people, family, given), lambda p: F.contains(p["name"], F.lit(" ")) | ~F.contains(text, F.concat(F.lit(" "), F.lower(p["name"]))))
+
+    def is_word(name: Column) -> Column:
+        small = F.concat(F.lit(" "), F.lower(name))
+        return F.contains(text, small) & F.regexp_like(text, F.concat(small, F.lit(r"(?![\p{L}\p{N}])")))
+
+    sure = F.filter(F.concat(people, family, given), lambda p: F.contains(p["name"], F.lit(" ")) | ~is_word(p["name"]))
     return F.sort_array(F.transform(sure, lambda p: F.struct(F.length(p["name"]).alias("length"), p["name"].alias("name"), p["new"].alias("new"))), asc=False)
 
 
@@ -221,7 +261,7 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     known = places.where(F.col("kind").isin("his", "her")).groupBy("value").agg(F.min("kind").alias("_known"))
     titled = spread_join(places.where("kind = 'any'"), known, "value", F.col("_text_hash")).withColumn("kind", F.coalesce("_known", "kind")).drop("_known")
     places = places.where("kind <> 'any'").unionByName(titled).checkpoint()
-    surrogates = _distinct_surrogates(places.select("kind", "value").distinct(), key)
+    surrogates = _surrogates(places.select("kind", "value").distinct(), key)
     keyed = F.concat_ws("/", "kind", "value").alias("_entity")
     named = spread_join(places.withColumn("_entity", keyed), surrogates.select(keyed, "surrogate"), "_entity", F.col("_text_hash"), how="inner")
     named = named.withColumn("new", _written(F.col("entity"), F.col("kind"), F.col("surrogate")))
