@@ -69,17 +69,18 @@ def geocode_params(locations: DataFrame, keys: list[str]) -> DataFrame:
 def _coordinates(located: DataFrame, keys: list[str]) -> DataFrame:
     python_workers_can_import(located.sparkSession)
     return located.select(
-        *keys, *[c for c in ("end_date",) if c in located.columns],
+        *keys, *[c for c in ("start_date", "end_date") if c in located.columns and c not in keys],
         shortest_decimal("latitude").alias("lat"), shortest_decimal("longitude").alias("lon"),
     )
 
 
 def archive_params(located: DataFrame, keys: list[str]) -> DataFrame:
-    """Daily-archive call parameters from 2023-01-01 to ``end_date`` at each row's coordinates."""
+    """Daily-archive call parameters from ``start_date``, or 2023-01-01 without that column, to ``end_date`` at each row's coordinates."""
+    start = F.date_format("start_date", "yyyy-MM-dd") if "start_date" in located.columns else F.lit(ARCHIVE_START)
     return _rows(_coordinates(located, keys), "archive", [
         _param("latitude", F.col("lat")),
         _param("longitude", F.col("lon")),
-        _param("start_date", F.lit(ARCHIVE_START)),
+        _param("start_date", start),
         _param("end_date", F.date_format("end_date", "yyyy-MM-dd")),
         _param("daily", F.lit(ARCHIVE_DAILY)),
         _param("timezone", F.lit(TIMEZONE)),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import POS, history_schema, keep_last, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
-from weatherloom.operators import batches, climate, names, outlook, payloads, places, profiles, requests
+from weatherloom.operators import batches, climate, dry_places, names, outlook, payloads, places, profiles, refill, requests
 from weatherloom.operators import recommend as recommender
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
 from weatherloom.plans import daily, extract, revisions
@@ -556,3 +556,21 @@ def calibrate_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, archive, forecast = _at_places(spark, tables_dir, "calibrate_forecast")
     store.publish(climate.lead_corrections(forecast, archive), "lead_corrections")
     return climate.calibrated(climate.daily_maxima(forecast), store.read("lead_corrections"))
+
+
+def plan_archive_refill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of days that the archive lacks for each place as of the latest run; their archive calls are saved too."""
+    raw, store = _raw(spark, tables_dir), TableStore(spark, run_folder(spark, "plan_archive_refill"))
+    known = _saved_places(store, raw)
+    runs = [df.agg(F.max("run_date")).first()[0] for df in raw.values()]
+    as_of = max((d for d in runs if d), default=dt.date.min + dt.timedelta(days=1))  # nothing landed: nothing is due
+    store.publish(refill.missing_stretches(known, places.at_places(raw["archive"], known), as_of), "archive_refill")
+    due = store.read("archive_refill")
+    store.publish(refill.refill_calls(due), "archive_refill_calls")
+    return due
+
+
+def nearest_dry_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every place and wet forecast day, the nearest place that is expected to stay dry."""
+    _, _, forecast = _at_places(spark, tables_dir, "nearest_dry_place")
+    return dry_places.nearest_dry_place(dry_places.daily_rain(forecast))
