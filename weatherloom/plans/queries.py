@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weatherloom.operators.dedup import POS, history_schema, keep_last, upsert_latest, with_position
 from weatherloom.operators.dimension import extend_dimension, new_dimension_members
-from weatherloom.operators import batches, climate, dry_places, names, outlook, payloads, places, profiles, refill, requests
+from weatherloom.operators import batches, climate, dry_places, names, outlook, payloads, places, profiles, rain_chance, refill, requests
 from weatherloom.operators import recommend as recommender
 from weatherloom.operators.medians import APPROX_ACCURACY, approx_grouped_medians
 from weatherloom.plans import daily, extract, revisions
@@ -574,3 +574,11 @@ def nearest_dry_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every place and wet forecast day, the nearest place that is expected to stay dry."""
     _, _, forecast = _at_places(spark, tables_dir, "nearest_dry_place")
     return dry_places.nearest_dry_place(dry_places.daily_rain(forecast))
+
+
+def chance_of_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely rain is on each day that a run forecast; what was learned is saved."""
+    store, archive, forecast = _at_places(spark, tables_dir, "chance_of_rain")
+    store.publish(rain_chance.rain_shares(forecast, archive), "rain_shares")
+    store.publish(rain_chance.wet_days(forecast, archive), "wet_days")
+    return rain_chance.chance_of_rain(forecast, store.read("rain_shares"), store.read("wet_days"))
