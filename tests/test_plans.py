@@ -8,6 +8,8 @@ import re
 import pytest
 
 from weatherloom.plans import queries as q
+from weatherloom.plans import revisions
+from weatherloom.sources.raw import read_raw
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -45,3 +47,11 @@ def test_run_date_filter_reaches_the_scan(spark):
 def test_dimension_join_is_broadcast_while_small(spark):
     plan = plan_of(q.forecast_fact_weather(spark, tables()))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan, plan
+
+
+@pytest.mark.parametrize("merged_into_saved", [False, True])
+def test_archive_versions_shuffle_the_landed_rows_once(spark, merged_into_saved):
+    rows = read_raw(spark, tables(), "archive")
+    saved = spark.createDataFrame([], revisions.revised(rows).schema) if merged_into_saved else None
+    plan = plan_of(revisions.revised(rows, saved))
+    assert len(re.findall(r"Exchange (?:hash|range|round|single)", plan, re.IGNORECASE)) == 1, plan

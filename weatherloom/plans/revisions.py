@@ -32,22 +32,27 @@ def revised(rows: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     Rows are applied in landing order.  A row that is not after the last one taken in for its place-day, as in a file
     that is applied again, changes nothing.
     """
-    version = F.struct(POS, F.struct(*VALUES).alias("values")).alias("version")
-    events = with_position(rows.select(*ARCHIVE.columns, *FILE_ORDER_COLUMNS)).select(*KEY, F.col(f"{POS}.ingested_at").alias("at"), version, F.lit(False).alias("saved"))
+    # Coordinates as text: Spark partitions windows and groups over doubles differently, and each step would shuffle all rows.
+    place_day = {"city": F.col("city"), "_latitude": F.col("latitude").cast("string"), "_longitude": F.col("longitude").cast("string"), "date": F.col("date")}
+    day = [column.alias(name) for name, column in place_day.items()]
+    version = F.struct(POS, F.struct("latitude", "longitude", *VALUES).alias("values")).alias("version")
+    whole, upward = Window.partitionBy(*place_day), Window.partitionBy(*place_day).orderBy("at")
+    new = with_position(rows.select(*ARCHIVE.columns, *FILE_ORDER_COLUMNS)).select(*day, F.col(f"{POS}.ingested_at").alias("at"), version, F.lit(False).alias("saved"))
     if saved is not None:
-        events = events.union(saved.where("valid_to is null").select(*KEY, F.col("valid_from").alias("at"), version, F.lit(True).alias("saved")))
-    whole, upward = Window.partitionBy(*KEY), Window.partitionBy(*KEY).orderBy("at")
-    taken = F.max(F.when(F.col("saved"), F.struct(f"version.{POS}", "at"))).over(whole)
-    events = events.repartition(*KEY).withColumn("taken", taken)  # one exchange serves all steps below
-    new = events.where(F.col("saved") | F.col("taken").isNull() | (F.col(f"version.{POS}") > F.col(f"taken.{POS}")))
-    landings = new.groupBy(*KEY, F.greatest("at", "taken.at").alias("at")).agg(F.max("version").alias("version"), F.min("saved").alias("saved"))
+        events = new.union(saved.where("valid_to is null").select(*day, F.col("valid_from").alias("at"), version, F.lit(True).alias("saved")))
+        events = events.withColumn("taken", F.max(F.when(F.col("saved"), F.struct(f"version.{POS}", "at"))).over(whole))
+        new = events.where(F.col("saved") | F.col("taken").isNull() | (F.col(f"version.{POS}") > F.col(f"taken.{POS}"))).withColumn("at", F.greatest("at", "taken.at"))
+    else:
+        new = new.repartition(*place_day)  # the exchange that all steps below share
+    landings = new.groupBy(*place_day, "at").agg(F.max("version").alias("version"), F.min("saved").alias("saved"))
     states = landings.select(
-        *KEY, "at", F.max("version").over(upward.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+        *place_day, "at", F.max("version").over(upward.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
         F.max(f"version.{POS}").over(whole).alias(POS), F.min("saved").over(whole).alias("untouched"),
     ).where("not untouched")
     before = F.lag(F.struct("now.values")).over(upward)
     begun = states.withColumn("begins", before.isNull() | ~before["values"].eqNullSafe(F.col("now.values"))).where("begins")
-    return begun.select(*KEY, *[F.col(f"now.values.{c}").alias(c) for c in VALUES], F.col("at").alias("valid_from"), F.lead("at").over(upward).alias("valid_to"), POS)
+    own = {c: F.col(c if c in place_day else f"now.values.{c}").alias(c) for c in [*KEY, *VALUES]}
+    return begun.select(*own.values(), F.col("at").alias("valid_from"), F.lead("at").over(upward).alias("valid_to"), POS)
 
 
 def merge_revisions(store: TableStore, rows: DataFrame, version: int | None = None) -> DataFrame:
