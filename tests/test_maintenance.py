@@ -94,3 +94,15 @@ def test_an_incomplete_version_cannot_become_the_oldest(spark, scratch):
         jobs.merge_into_store(store, "forecast", day(spark, k, 3))
     with pytest.raises(ValueError, match="compact"):
         store.keep_latest(NAME, 1)
+
+
+def test_compaction_folds_in_many_tasks(spark, scratch, monkeypatch):
+    store, written = TableStore(spark, scratch), []
+    for k in range(3):
+        jobs.merge_into_store(store, "forecast", day(spark, k), version=k + 1)
+    publish = store.publish
+    monkeypatch.setattr(store, "publish", lambda df, *args, **kw: written.append(df) or publish(df, *args, **kw))
+    jobs.maintain_history(store, "forecast", keep=1)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and "Exchange SinglePartition" in plan, plan
+    assert len(store.parts(NAME)) == 1 and rows_of(jobs.load_history(store, FORECAST)) == folded(spark, 3)

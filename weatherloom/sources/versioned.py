@@ -143,10 +143,13 @@ class TableStore:
         return version
 
     def compact(self, df: DataFrame, name: str, version: int) -> None:
-        """Write all rows of ``version`` in one folder, in files of about ``FILE_BYTES``; earlier folders of it go out of use."""
+        """Write all rows of ``version`` in one folder, in files of about ``FILE_BYTES``; earlier folders of it go out of use.
+
+        The rows are computed in as many tasks as usual and then dealt over the files, so no task holds more for having few files.
+        """
         before = [(v, kind, folder) for v, kind, folder in self._folders(name) if v == version]
         size = sum(_fs(self.spark, path)[0].getContentSummary(_fs(self.spark, path)[1]).getLength() for path in self.parts(name, below=version + 1))
-        self.publish(df.coalesce(max(1, -(-size // FILE_BYTES))), name, version=version)
+        self.publish(df.repartition(max(1, -(-size // FILE_BYTES))), name, version=version)
         self._retire(name, before)
 
     def keep_latest(self, name: str, keep: int) -> list[str]:
