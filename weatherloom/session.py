@@ -25,6 +25,8 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+SPLIT = "16MB"
+
 
 def build_session(master: str | None = None, app_name: str = "weatherloom", **conf: str) -> SparkSession:
     """Session with the job's defaults; extra settings override them."""
@@ -56,6 +58,16 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/weatherloom/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def read_small_splits(spark: SparkSession) -> None:
+    """Let a task read at most ``SPLIT`` of a file, unless the session has a setting of its own.
+
+    Landed rows repeat so much that a file is many times smaller than its rows in memory: a task that sorts the rows
+    of Spark's usual 128 MB needs several GB.
+    """
+    if spark.conf.get("spark.sql.files.maxPartitionBytes") in ("134217728b", "128MB"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", SPLIT)
+
+
 def python_workers_can_import(spark: SparkSession) -> None:
     """Let a local session's Python workers import this package (and its siblings).
 

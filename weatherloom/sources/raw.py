@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weatherloom.functions.cleaning import clean_doubles
 from weatherloom.schemas import DATASETS
+from weatherloom.session import read_small_splits
 
 
 def table_path(root: str, name: str) -> str:
@@ -33,4 +34,5 @@ def clean_raw(df: DataFrame, dataset: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     """Read ``raw_<dataset>`` under ``root`` as cleaned rows with file order."""
+    read_small_splits(spark)
     return clean_raw(read_table(spark, root, f"raw_{dataset}"), dataset)
