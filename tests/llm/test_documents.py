@@ -371,3 +371,10 @@ def test_long_runs_of_white_space_get_token_ids():
     encoding = sequences._encoding(b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256)))
     assert sequences.token_ids(encoding, "a" + " " * 1_300_000 + "b").tolist() == [97, *[32] * 1_300_000, 98]
     assert sequences.token_ids(encoding, "").tolist() == []
+
+
+def test_shards_are_found_with_one_computation_of_the_slots(spark, scratch):
+    ranks = b"\n".join(base64.b64encode(bytes([b])) + b" %d" % b for b in range(256))
+    where = sequences.write_shards(documents(spark, [(1, "a text", "en", "a")]), ranks, f"{scratch}/out", key=3, layout=sequences.Layout(length=4, per_shard=2, end=256))
+    plan = where.where("shard = 0")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and where.where("shard = 0").count() == 2

@@ -34,8 +34,9 @@ _RUN = re.compile(r"\s{600000}")
 ROUNDS = 4
 #: Zstandard level of stored sequences.
 LEVEL = 9
-#: Spark removes a query's shuffle files as soon as it ends, not only when the driver collects garbage.
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: While shards are written, Spark removes a query's shuffle files as soon as it ends, not only when the driver collects
+#: garbage, and hands sequences to Python in batches of about 2 MB; its usual 10,000 rows are 20 MB, held several times over.
+SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
 
 
 @dataclass(frozen=True)
@@ -142,13 +143,15 @@ def unpacked(tokens: str, layout: Layout = Layout()) -> Column:
 
 
 @contextmanager
-def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(CLEANUP, None)
-    spark.conf.set(CLEANUP, "true")
+def _settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in SETTINGS}
+    for name, value in SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(CLEANUP) if before is None else spark.conf.set(CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def write_shards(documents: DataFrame, ranks: bytes, folder: str, *, key: int, layout: Layout = Layout(), passes: int = 4) -> DataFrame:
@@ -162,7 +165,8 @@ def write_shards(documents: DataFrame, ranks: bytes, folder: str, *, key: int, l
     """
     spark = documents.sparkSession
     work_root(spark)
-    packed(documents, ranks, layout).write.option("compression", "zstd").parquet(f"{folder}/sequences")
+    with _settings(spark):
+        packed(documents, ranks, layout).write.option("compression", "zstd").parquet(f"{folder}/sequences")
     stored = spark.read.parquet(f"{folder}/sequences")
     sizes = stored.groupBy("part").agg(F.count("*").alias("n"))  # one row for each partition of the corpus
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -173,11 +177,13 @@ def write_shards(documents: DataFrame, ranks: bytes, folder: str, *, key: int, l
     def slot(index: pa.Array) -> pa.Array:
         return pa.array(permute(index.to_numpy(), total, key))
 
-    placed = stored.join(F.broadcast(offsets), "part").withColumn("slot", slot(F.col("_first") + F.col("local")))
+    # Spark would compute a deterministic column once for a filter on it and once more for the result, in two Python workers.
+    once = slot.asNondeterministic()
+    placed = stored.join(F.broadcast(offsets), "part").withColumn("slot", once(F.col("_first") + F.col("local")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / layout.per_shard).cast("int"))
     shards = max(1, -(-total // layout.per_shard))
     step = -(-shards // passes)
-    with _shuffle_files_removed(spark):
+    with _settings(spark):
         for first in range(0, shards, step):
             own = placed.where(F.col("shard").between(first, first + step - 1)).select("shard", "slot", "tokens")
             dealt = own.repartitionById(min(step, shards - first), F.col("shard") - first)
