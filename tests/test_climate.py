@@ -67,6 +67,11 @@ def test_profiles_are_scaled_and_complete(spark):
     assert found == {"Bree": [5.0] * 12, "Dale": [7.0] * 12}  # rain is the same everywhere
 
 
+def test_profiles_fold_the_archive_once(spark):
+    rows = {("Bree", dt.date(2025, m, 5)): (10.0, 1.0) for m in range(1, 13)}
+    assert "Aggregate" not in climate.climate_profiles(archive(spark, rows))._jdf.queryExecution().executedPlan().toString()
+
+
 def test_corrections_learn_only_from_the_past(spark):
     tables_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     _, archive_rows, forecast_rows = q._at_places(spark, tables_dir, "test_corrections")

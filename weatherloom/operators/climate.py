@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from weatherloom.operators.dedup import POS, keep_last, upsert_latest, with_position
 from weatherloom.operators.places import POSITION
 from weatherloom.schemas import ARCHIVE, FORECAST
+from weatherloom.session import work_root
 
 SEASON_DAYS = 7
 
 
-def latest_archive(archive: DataFrame) -> DataFrame:
-    """The last landed row of each place and date."""
-    return upsert_latest(archive, [*POSITION, "date"], ARCHIVE.columns)
+def latest_archive(archive: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """The last landed row of each place and date, with all columns or only ``measures``, which then alone are shuffled."""
+    key = [*POSITION, "date"]
+    return upsert_latest(archive, key, ARCHIVE.columns if measures is None else [*key, *measures])
 
 
 def outlook_vs_normal(forecast: DataFrame, archive: DataFrame) -> DataFrame:
@@ -51,10 +53,11 @@ def climate_profiles(archive: DataFrame) -> DataFrame:
 
     Each number is divided by its standard deviation over all places.  Places that lack one are left out.
     """
-    rows = latest_archive(archive)
+    rows = latest_archive(archive, ["temperature_2m_max", "rain_sum"])
     months = [F.month("date") == m for m in range(1, 13)]
     means = [F.avg(F.when(m, F.col(c))).alias(f"{c}_{i}") for c in ("temperature_2m_max", "rain_sum") for i, m in enumerate(months, 1)]
-    profiles = rows.groupBy(*POSITION).agg(*means).dropna()
+    work_root(archive.sparkSession)
+    profiles = rows.groupBy(*POSITION).agg(*means).dropna().checkpoint()  # read twice below; the archive only once
     names = [c for c in profiles.columns if c not in POSITION]
     spread = profiles.agg(*[F.struct(F.stddev_pop(c).alias("s"), (F.min(c) < F.max(c)).alias("varies")).alias(c) for c in names]).first()
     scaled = [F.col(c) / F.lit(spread[c].s) for c in names if spread[c].varies]
