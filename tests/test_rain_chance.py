@@ -35,6 +35,16 @@ def test_chances_count_what_was_known_before_the_run(spark):
     assert len(found) == 6 and rain_chance.rain_shares(forecast.limit(0), archive).count() == 0
 
 
+def test_saved_observations_stand_in_for_the_archive(spark):
+    rows = [("Bree", 1.0, 2.0, START, None, None, 2.0, 0.0, 0.0, 9.0, START, dt.datetime.combine(START, dt.time(6)), "a.csv", 1)]
+    hours = [("Bree", 1.0, 2.0, dt.datetime.combine(run, dt.time(3)), 1, 1.0, 9.0, 5, run, dt.datetime.combine(run, dt.time(6)), "f.csv", 1) for run in (START, START + DAY)]
+    archive, forecast = spark.createDataFrame(rows, RAW_ARCHIVE_SCHEMA), spark.createDataFrame(hours, RAW_FORECAST_SCHEMA)
+    seen, nothing = rain_chance.first_observed(archive), archive.limit(0)
+    for learn in (rain_chance.rain_shares, rain_chance.wet_days):
+        found = sorted(learn(forecast, nothing, seen).collect())
+        assert found == sorted(learn(forecast, archive).collect()) != sorted(learn(forecast, nothing).collect())
+
+
 def test_chances_beat_the_share_of_wet_days(spark):
     tables_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     found = q.chance_of_rain(spark, tables_dir)

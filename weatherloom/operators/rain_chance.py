@@ -46,21 +46,22 @@ def _totals_before(counts: DataFrame, runs: DataFrame, keys: list[str]) -> DataF
     return both.select(*keys, "day", "asks", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("wet", "n")]).where("asks").drop("asks")
 
 
-def _first_observed(archive: DataFrame) -> DataFrame:
+def first_observed(archive: DataFrame) -> DataFrame:
     """``(city, latitude, longitude, date, seen, wet)``: whether each day was wet by its first landed amount, and when that landed."""
     first = F.min(F.struct("ingested_at", "run_date", "source_file", "line", "rain_sum")).alias("first")
     days = archive.where("rain_sum is not null").groupBy(*POSITION, "date").agg(first)
     return days.select(*POSITION, "date", F.col("first.ingested_at").alias("seen"), (F.col("first.rain_sum") >= WET_FROM).cast("int").alias("wet"))
 
 
-def rain_shares(forecast: DataFrame, archive: DataFrame) -> DataFrame:
+def rain_shares(forecast: DataFrame, archive: DataFrame, observed: DataFrame | None = None) -> DataFrame:
     """``(run_date, lead, amount, share, overall)``: the share of wet days after alike and after all forecasts, as known before each run.
 
     Both sides are taken as they first landed and count from the day after both were known, so nothing that lands later
-    changes what a run could have learned.  Without any experience the shares are one half.
+    changes what a run could have learned.  Without any experience the shares are one half.  ``observed`` may hold the
+    result of :func:`first_observed`; the archive is not read then.
     """
     run = run_rain(keep_first(forecast, [*POSITION, "run_date"]))
-    followed = run.join(_first_observed(archive), [*POSITION, "date"]).select(*_alike(), F.to_date(F.greatest("known", "seen")).alias("day"), "wet")
+    followed = run.join(first_observed(archive) if observed is None else observed, [*POSITION, "date"]).select(*_alike(), F.to_date(F.greatest("known", "seen")).alias("day"), "wet")
     by_day = followed.groupBy("lead", "amount", "day").agg(F.sum("wet").alias("wet"), F.count("*").alias("n"))
     every = F.explode(F.sequence(F.lit(0), F.lit(len(AMOUNTS)))).alias("amount")
     runs = forecast.select(F.datediff(F.to_date("time"), "run_date").alias("lead"), F.col("run_date").alias("day")).distinct().select("lead", every, "day")
@@ -70,9 +71,12 @@ def rain_shares(forecast: DataFrame, archive: DataFrame) -> DataFrame:
     return _totals_before(by_day, runs, ["lead", "amount"]).select(F.col("day").alias("run_date"), "lead", "amount", share.alias("share"), overall.alias("overall"))
 
 
-def wet_days(forecast: DataFrame, archive: DataFrame) -> DataFrame:
-    """``(city, latitude, longitude, run_date, wet, n)``: each place's wet and observed days, as known before each of its runs."""
-    by_day = _first_observed(archive).groupBy(*POSITION, F.to_date("seen").alias("day")).agg(F.sum("wet").alias("wet"), F.count("*").alias("n"))
+def wet_days(forecast: DataFrame, archive: DataFrame, observed: DataFrame | None = None) -> DataFrame:
+    """``(city, latitude, longitude, run_date, wet, n)``: each place's wet and observed days, as known before each of its runs.
+
+    ``observed`` is as in :func:`rain_shares`.
+    """
+    by_day = (first_observed(archive) if observed is None else observed).groupBy(*POSITION, F.to_date("seen").alias("day")).agg(F.sum("wet").alias("wet"), F.count("*").alias("n"))
     runs = forecast.select(*POSITION, F.col("run_date").alias("day")).distinct()
     return _totals_before(by_day, runs, POSITION).withColumnRenamed("day", "run_date")
 

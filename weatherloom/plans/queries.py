@@ -579,6 +579,8 @@ def nearest_dry_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chance_of_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely rain is on each day that a run forecast; what was learned is saved."""
     store, archive, forecast = _at_places(spark, tables_dir, "chance_of_rain")
-    store.publish(rain_chance.rain_shares(forecast, archive), "rain_shares")
-    store.publish(rain_chance.wet_days(forecast, archive), "wet_days")
+    store.publish(rain_chance.first_observed(archive), "first_observed")  # both steps need it, and the archive is large
+    observed = store.read("first_observed")
+    store.publish(rain_chance.rain_shares(forecast, archive, observed), "rain_shares")
+    store.publish(rain_chance.wet_days(forecast, archive, observed), "wet_days")
     return rain_chance.chance_of_rain(forecast, store.read("rain_shares"), store.read("wet_days"))
