@@ -104,3 +104,8 @@ def test_alerts_follow_a_stream_of_files(spark, scratch):
         spark.createDataFrame(part, RAW_FORECAST_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/{k}")
         found = alerts.stream_rain_alerts(spark, f"{scratch}/landing", TableStore(spark, f"{scratch}/store"), f"{scratch}/progress")
     assert sorted(map(tuple, found.collect())) == brute_force(rows)
+
+
+def test_daily_rain_shuffles_lines_once(spark):
+    rows = clean_raw(spark.createDataFrame(landed_forecasts(spark), RAW_FORECAST_SCHEMA), "forecast")
+    assert alerts.daily_rain(rows)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

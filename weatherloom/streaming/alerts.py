@@ -19,15 +19,20 @@ from weatherloom.streaming.incremental import _run, landed_stream
 
 WET = 1.0  # mm a day
 KEY = ["city", "latitude", "longitude", "day"]
-SEEN, ALERTS = "rain_seen", "rain_alerts"
+LANDED, SEEN, ALERTS = "rain_landed", "rain_seen", "rain_alerts"
 
 
 def daily_rain(rows: DataFrame) -> DataFrame:
-    """``(place, day, file, rain)``: the rain that each landed file forecasts for each day; days without values are left out."""
-    places = {c: clean_double(F.round(c, 2)) for c in ("latitude", "longitude")}
-    lines = rows.dropDuplicates(FILE_ORDER_COLUMNS).withColumns({**places, "day": F.to_date("time")})
+    """``(place, day, file, rain)``: the rain that each landed file forecasts for each day; days without values are left out.
+
+    One shuffle brings a file's lines for a place and day together, for counting each line once and for the sum.
+    """
+    places = [clean_double(F.round(c, 2)).alias(c) for c in ("latitude", "longitude")]
+    file = F.struct("run_date", "ingested_at", "source_file").alias("file")
+    lines = rows.select("city", *places, F.to_date("time").alias("day"), file, "line", "rain").repartition(*KEY, "file")
+    once = lines.groupBy(*KEY, "file", "line").agg(F.first("rain").alias("rain"))
     total = F.round(F.sum(F.col("rain").cast("decimal(18,6)")), 1).cast("double").alias("rain")
-    return lines.groupBy(*KEY, F.struct("run_date", "ingested_at", "source_file").alias("file")).agg(total).dropna(subset="rain")
+    return once.groupBy(*KEY, "file").agg(total).dropna(subset="rain")
 
 
 def turns(told: DataFrame) -> DataFrame:
@@ -49,20 +54,22 @@ def fold_seen(rows: DataFrame) -> DataFrame:
 
 
 def take_in(store: TableStore, rows: DataFrame, version: int) -> None:
-    """Save the alerts of newly landed cleaned forecast rows, and what each place and day was told last."""
-    landed = daily_rain(rows).persist()
-    try:
-        first = landed.agg(F.min("day")).first()[0]
-        if first is None:
-            return
+    """Save the alerts of newly landed cleaned forecast rows, and what each place and day was told last.
+
+    The daily rain of the new files is saved first, since all that follows reads it; only the last version of it is kept.
+    """
+    rain = daily_rain(rows)
+    store.publish(rain, LANDED, version=version)
+    landed = store.read(LANDED, version, schema=rain.schema)
+    first = landed.agg(F.min("day")).first()[0]
+    if first is not None:
         seen = read_changes(store, SEEN, landed.schema, fold_seen, below=version)
         told = landed.withColumn("new", F.lit(True))
         if seen is not None:
             told = told.union(seen.where(F.col("day") >= F.lit(first)).join(landed.select(*KEY).distinct(), KEY, "left_semi").select(*landed.columns, F.lit(False)))
         save_changes(store, ALERTS, turns(told), lambda alerts: alerts, version)
         save_changes(store, SEEN, fold_seen(landed), fold_seen, version)
-    finally:
-        landed.unpersist()
+    store.keep_latest(LANDED, 1)
 
 
 def stream_rain_alerts(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
