@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from weatherloom.schemas import RAW_FORECAST_SCHEMA
 from weatherloom.session import SPLIT, shuffle_small_parts
+from weatherloom.sources import landing
 from weatherloom.sources.raw import read_raw
 
 KEY = "spark.sql.files.maxPartitionBytes"
@@ -31,3 +35,19 @@ def test_shuffles_are_read_in_small_parts(spark):
             assert spark.conf.get(key) == used
     finally:
         spark.conf.set(key, before)
+
+
+def test_a_task_reads_many_small_landed_files(spark, scratch):
+    costs = {KEY: SPLIT, "spark.sql.files.openCostInBytes": "4MB"}
+    before = {key: spark.conf.get(key) for key in costs}
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_FORECAST_SCHEMA if f.name not in ("city", "run_date")]
+    rows = spark.range(60).select(F.concat(F.lit("City "), "id").alias("city"), F.lit("2026-02-02").cast("date").alias("run_date"), *empty)
+    landing.write_raw(rows, scratch, "forecast")
+    try:
+        for key, value in costs.items():
+            spark.conf.set(key, value)
+        landed = landing.read_landed(spark, scratch, "forecast")
+        assert landed.count() == 60 and landed.rdd.getNumPartitions() <= 6
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
